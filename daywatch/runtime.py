@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -48,9 +49,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Default home of a job's stored tables under the shared folder."""
-    return f"{shared_dir(spark)}/daywatch/{job}"
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Default home of a job's stored tables under the shared folder.  Stored
+    state belongs to one source, so the source location is part of the name."""
+    base = f"{shared_dir(spark)}/daywatch/{job}"
+    if source is None:
+        return base
+    return f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
