@@ -6,22 +6,12 @@ number of active days, however many events a hot entity has.
 
 from __future__ import annotations
 
-from fractions import Fraction
-from math import sqrt
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-)
 
 from daywatch.functions import moments as M
 from daywatch.operators.scoring import COUNT, DATE
+from daywatch.runtime import materialize
 
 # Scale factor that turns a median absolute deviation into a standard-deviation
 # estimate for normally distributed data.
@@ -132,42 +122,19 @@ def amount_scores(
     )
 
 
-def _trim_group(counts: list[int], z: float, min_days: int, min_count: int) -> list[tuple[int, int, float | None, float | None, int, float | None]]:
-    """Iteratively flag one entity's days.  Returns, per flagged day index,
-    (index, round, mean, std, n, z) against the final baseline of unflagged days.
-    Integer arithmetic keeps the threshold test exact."""
-    t2 = Fraction(z) * Fraction(z)
-    rounds: dict[int, int] = {}
-    r = 0
-    while True:
-        idx = [i for i in range(len(counts)) if i not in rounds]
-        n = len(idx)
-        s = sum(counts[i] for i in idx)
-        q = sum(counts[i] * counts[i] for i in idx)
-        v = n * q - s * s
-        new = [
-            i
-            for i in idx
-            if n >= min_days and counts[i] >= min_count and v > 0 and (n * counts[i] - s) ** 2 >= t2 * v
-        ]
-        if not new:
-            break
-        for i in new:
-            rounds[i] = r
-        r += 1
-    idx = [i for i in range(len(counts)) if i not in rounds]
-    n = len(idx)
-    s = sum(counts[i] for i in idx)
-    q = sum(counts[i] * counts[i] for i in idx)
-    v = n * q - s * s
-    out = []
-    for i, rd in sorted(rounds.items()):
-        if n == 0:
-            out.append((i, rd, None, None, 0, None))
-            continue
-        zz = 0.0 if v == 0 else (n * counts[i] - s) / sqrt(v)
-        out.append((i, rd, s / n, sqrt(v) / n, n, zz))
-    return out
+def _unflagged_moments(state: DataFrame, entity: str) -> DataFrame:
+    """Per entity, ``n``, ``S`` and ``Q`` over its not-yet-flagged days, with the
+    exact deviation and spread of every day against that baseline."""
+    w = Window.partitionBy(entity)
+    free = F.col("round").isNull()
+    c = F.col(COUNT)
+    m = (
+        state.withColumn("_n", F.sum(F.when(free, F.lit(1)).otherwise(F.lit(0))).over(w))
+        .withColumn("_s", F.sum(F.when(free, c).otherwise(F.lit(0))).over(w))
+        .withColumn("_q", F.sum(F.when(free, M.exact(c) * M.exact(c)).otherwise(F.lit(0))).over(w))
+    )
+    n, s = F.col("_n"), F.col("_s")
+    return m.withColumn("_var", M.spread(n, s, F.col("_q"))).withColumn("_dev", M.deviation(n, s, c))
 
 
 def trimmed(
@@ -181,41 +148,49 @@ def trimmed(
     """Flagged days leave the baseline and the rest are rescored until no new
     day is flagged; flags are never withdrawn.
 
-    The rounds depend on each other, so each entity's days are processed as one
-    pandas group.  A group holds one row per active day of one entity, which the
-    daily count has already bounded, so no group grows with the event volume.
+    Each round is one window pass over the entity's days that sums only the
+    unflagged ones.  Only entities that gained a flag in a round can change in
+    the next, so each round works on those alone and the others are set aside
+    as settled.  The live set is checkpointed between rounds, which keeps the
+    plan short and the entity partitioning of the first shuffle; the loop ends
+    when no entity gained a flag, after at most as many rounds as an entity has
+    days.  ``round`` is the round that flagged a day; its statistics
+    are against the final baseline of unflagged days.
     """
-    key_type = daily.schema[entity].dataType
-    schema = StructType(
-        [
-            StructField(entity, key_type),
-            StructField(date_col, daily.schema[date_col].dataType),
-            StructField(COUNT, LongType()),
-            StructField("mean_count", DoubleType()),
-            StructField("std_count", DoubleType()),
-            StructField("days_observed", LongType()),
-            StructField("z_score", DoubleType()),
-            StructField("round", IntegerType()),
-        ]
-    )
-
-    def per_entity(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = [int(x) for x in pdf[COUNT].tolist()]
-        rows = _trim_group(counts, z, min_days, min_count)
-        if not rows:
-            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in schema.fields})
-        take = [i for i, *_ in rows]
-        return pd.DataFrame(
-            {
-                entity: pdf[entity].iloc[take].tolist(),
-                date_col: pdf[date_col].iloc[take].tolist(),
-                COUNT: [counts[i] for i in take],
-                "mean_count": [r[2] for r in rows],
-                "std_count": [r[3] for r in rows],
-                "days_observed": [r[4] for r in rows],
-                "z_score": [r[5] for r in rows],
-                "round": [r[1] for r in rows],
-            }
+    c = F.col(COUNT)
+    cols = [entity, date_col, COUNT, "round"]
+    w = Window.partitionBy(entity)
+    live = materialize(daily.select(entity, date_col, COUNT).withColumn("round", F.lit(None).cast("int")))
+    settled = []
+    r = 0
+    while True:
+        m = _unflagged_moments(live, entity)
+        new = (
+            F.col("round").isNull()
+            & (F.col("_n") >= min_days)
+            & (c >= min_count)
+            & M.reaches(F.col("_dev"), F.col("_var"), z)
         )
-
-    return daily.select(entity, date_col, COUNT).groupBy(entity).applyInPandas(per_entity, schema)
+        step = m.withColumn("_new", new).withColumn("round", F.when(F.col("_new"), F.lit(r)).otherwise(F.col("round")))
+        step = materialize(step.withColumn("_moved", F.max(F.col("_new").cast("int")).over(w)).select(*cols, "_moved"))
+        # An entity with no new flag keeps its baseline, so it cannot change again.
+        settled.append(step.where(F.col("_moved") == 0).drop("_moved"))
+        live = step.where(F.col("_moved") == 1).drop("_moved")
+        if live.isEmpty():
+            break
+        r += 1
+    state = settled[0]
+    for part in settled[1:]:
+        state = state.unionByName(part)
+    m = _unflagged_moments(state, entity)
+    n = F.col("_n")
+    return m.where(F.col("round").isNotNull()).select(
+        entity,
+        date_col,
+        COUNT,
+        F.when(n > 0, M.mean_of(n, F.col("_s"))).alias("mean_count"),
+        F.when(n > 0, M.std_of(n, F.col("_var"))).alias("std_count"),
+        n.cast("bigint").alias("days_observed"),
+        F.when(n > 0, M.z_of(F.col("_dev"), F.col("_var"))).alias("z_score"),
+        F.col("round").cast("int").alias("round"),
+    )

@@ -107,7 +107,9 @@ def nightly_scan(spark: SparkSession, data_dir: str, out: str | None = None, t:
     readable, bad = split_malformed(raw)
     quarantine_view(bad).write.mode("overwrite").parquet(f"{out}/quarantine")
     anomalies = detect(scope.between_dates(prepare_events(readable)), ENTITY, t)
-    _write_by_day(anomalies, f"{out}/anomalies")
+    # Flagged days are few per day (at most one per entity), so each day's rows
+    # are gathered into one task and written as one file.
+    _write_by_day(anomalies.repartition(DATE), f"{out}/anomalies")
     return _read_back(spark, f"{out}/anomalies", anomalies)
 
 
