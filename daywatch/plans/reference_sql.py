@@ -379,3 +379,18 @@ SELECT s.setting_id, CAST(coalesce(tp, 0) AS BIGINT) AS tp, CAST(coalesce(fp, 0)
 FROM detector_settings s LEFT JOIN cm USING (setting_id)"""
 
 CURATED_ROWS = f"WITH {EV} SELECT * FROM ev WHERE transaction_date IS NOT NULL"
+
+
+def _shared(table: str, key: str, ts: str, z: float = 3.0) -> str:
+    return f"""WITH daily AS (
+  SELECT {key}, CAST({ts} AS DATE) AS transaction_date, COUNT(*) AS txn_count FROM {table}
+  WHERE {ts} IS NOT NULL GROUP BY ALL),
+{_scored("daily", key)}
+SELECT {ANOMALY_COLS.format(k=key)} FROM sc
+WHERE days_observed >= 10 AND txn_count >= 1 AND {_reach(z)}"""
+
+
+SUPPLIER_SHIPMENT_ANOMALIES = _shared("lineitem", "l_suppkey", "l_shipdate")
+CUSTOMER_ORDER_ANOMALIES = _shared("orders", "o_custkey", "o_orderdate")
+EVENT_TYPE_ANOMALIES = _shared("events", "event_type", "ts", z=2.0)
+USER_EVENT_ANOMALIES = _shared("events", "user_id", "ts")

@@ -17,6 +17,9 @@ FEED_TABLES = (
     "legacy_service_txns",
     "case_reviews",
     "detector_settings",
+    "lineitem",
+    "orders",
+    "events",
 )
 
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from daywatch.plans import detector, feed, jobs, sweeps
+from daywatch.plans import detector, feed, jobs, shared_tables, sweeps
 from daywatch.plans import reference_sql as R
 from tests.compare import duck, same_rows, spark_rows
 
@@ -67,6 +67,10 @@ CASES = [
     (sweeps.settings_sweep, R.SETTINGS_SWEEP),
     (sweeps.settings_metrics, R.SETTINGS_METRICS),
     (sweeps.review_agreement, R.REVIEW_AGREEMENT),
+    (shared_tables.supplier_shipment_anomalies, R.SUPPLIER_SHIPMENT_ANOMALIES),
+    (shared_tables.customer_order_anomalies, R.CUSTOMER_ORDER_ANOMALIES),
+    (shared_tables.event_type_anomalies, R.EVENT_TYPE_ANOMALIES),
+    (shared_tables.user_event_anomalies, R.USER_EVENT_ANOMALIES),
 ]
 
 if hasattr(jobs, "curated_load"):
