@@ -54,11 +54,40 @@ def spark_rows(df: DataFrame) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def same_rows(got: list[tuple], want: list[tuple], digits: int = 10) -> tuple[bool, str]:
-    g = Counter(tuple(_norm(v, digits) for v in r) for r in got)
-    w = Counter(tuple(_norm(v, digits) for v in r) for r in want)
-    if g == w:
-        return True, ""
-    extra = list((g - w).elements())[:5]
-    missing = list((w - g).elements())[:5]
-    return False, f"{len(got)} vs {len(want)} rows; only in Spark: {extra}; only in SQL: {missing}"
+def _parts(row: tuple) -> tuple[tuple, tuple]:
+    exact, approx = [], []
+    for v in row:
+        if isinstance(v, (float, Decimal)):
+            exact.append("<num>")
+            approx.append(float(v))
+        else:
+            exact.append(_norm(v, 17))
+            approx.append(None)
+    return tuple(exact), tuple(approx)
+
+
+def _sort_key(row: tuple):
+    exact, approx = _parts(row)
+    return repr(exact), tuple(float("-inf") if a is None else a for a in approx)
+
+
+def _close(a: float | None, b: float | None, rel: float) -> bool:
+    if a is None or b is None:
+        return a is b
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+
+
+def same_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9) -> tuple[bool, str]:
+    """Equal as multisets: non-numeric values exactly, numbers within ``rel``."""
+    if len(got) != len(want):
+        g = Counter(_parts(r)[0] for r in got)
+        w = Counter(_parts(r)[0] for r in want)
+        return False, f"{len(got)} vs {len(want)} rows; only in Spark: {list((g - w).elements())[:5]}; only in SQL: {list((w - g).elements())[:5]}"
+    for a, b in zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)):
+        ea, fa = _parts(a)
+        eb, fb = _parts(b)
+        if ea != eb or not all(_close(x, y, rel) for x, y in zip(fa, fb)):
+            return False, f"first difference: Spark {a} vs SQL {b}"
+    return True, ""
