@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daywatch.runtime import materialize
+
 
 def latest_labels(reviews: DataFrame) -> DataFrame:
     """One current verdict per reviewed (order, day): the latest non-pending
@@ -43,12 +45,10 @@ def agreement(flags: DataFrame, labels: DataFrame, settings: DataFrame) -> DataF
     """Confusion counts of each setting's flags against binary labels.
 
     Only labelled days that a setting flagged need a join; the misses follow
-    from the label totals, so labels are never paired with every setting.
+    from the two label totals, so labels are never paired with every setting.
     """
-    lab = binary_labels(labels)
-    totals = lab.agg(
-        F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") == 0).alias("_neg")
-    )
+    lab = materialize(binary_labels(labels))
+    pos, neg = lab.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).collect()[0]
     hits = flags.join(
         lab,
         (flags["orderservice"] == lab["orderservice"]) & (flags["transaction_date"] == lab["service_date"]),
@@ -56,11 +56,11 @@ def agreement(flags: DataFrame, labels: DataFrame, settings: DataFrame) -> DataF
     per = hits.groupBy("setting_id").agg(
         F.count_if(F.col("label") == 1).alias("tp"), F.count_if(F.col("label") == 0).alias("fp")
     )
-    base = settings.select("setting_id").join(per, "setting_id", "left").join(F.broadcast(totals), how="inner")
+    base = settings.select("setting_id").join(per, "setting_id", "left")
     tp = F.coalesce(F.col("tp"), F.lit(0)).cast("bigint")
     fp = F.coalesce(F.col("fp"), F.lit(0)).cast("bigint")
-    fn = (F.col("_pos") - tp).cast("bigint")
-    tn = (F.col("_neg") - fp).cast("bigint")
+    fn = (F.lit(pos) - tp).cast("bigint")
+    tn = (F.lit(neg) - fp).cast("bigint")
 
     def ratio(a, b):
         return F.when(b == 0, F.lit(None).cast("double")).otherwise(a.cast("double") / b.cast("double"))

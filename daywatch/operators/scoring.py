@@ -122,3 +122,42 @@ def scored_events(events: DataFrame, entity: str, date_col: str = DATE) -> DataF
     """Every active day scored, with exact helpers kept, for reports that need
     both the flagged and the unflagged days."""
     return score_days(daily_counts(events, entity, date_col), entity, keep_exact=True)
+
+
+def _scores_from(count: Column, active: Column, w: Window) -> tuple[Column, Column, Column]:
+    """Exact (n, deviation, spread) of ``count`` over the entity's active days."""
+    one = F.when(active, F.lit(1)).otherwise(F.lit(0))
+    n = F.sum(one).over(w)
+    s = F.sum(F.when(active, count).otherwise(F.lit(0))).over(w)
+    q = F.sum(F.when(active, M.exact(count) * M.exact(count)).otherwise(F.lit(0))).over(w)
+    return n, M.deviation(n, s, count), M.spread(n, s, q)
+
+
+def flag_changes(
+    events: DataFrame,
+    entity: str,
+    earlier: Column,
+    t: Thresholds = DEFAULT,
+    date_col: str = DATE,
+) -> DataFrame:
+    """Days whose flag differs between the rows matching ``earlier`` and all rows.
+
+    Both runs come from one scan and one aggregate: each (entity, day) gets its
+    count over all rows and over the earlier rows, and one window per entity
+    scores both side by side (a day with no earlier rows is not active in the
+    earlier run).  Output: entity, day, ``then_count``, ``now_count``,
+    ``flag_then``, ``flag_now`` for the days where the flags differ.
+    """
+    daily = events.groupBy(entity, date_col).agg(
+        F.count(F.lit(1)).alias("now_count"),
+        F.count_if(earlier).cast("bigint").alias("then_count"),
+    )
+    w = Window.partitionBy(entity)
+
+    def flagged(count: Column, active: Column) -> Column:
+        n, dev, var = _scores_from(count, active, w)
+        return active & (n >= t.min_days) & (count >= t.min_count) & M.reaches(dev, var, t.z)
+
+    now, then = F.col("now_count"), F.col("then_count")
+    scored = daily.withColumn("flag_now", flagged(now, now > 0)).withColumn("flag_then", flagged(then, then > 0))
+    return scored.where(F.col("flag_now") != F.col("flag_then"))

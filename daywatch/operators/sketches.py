@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.operators.scoring import COUNT
+from daywatch.runtime import materialize
 
 
 def approx_distinct(events: DataFrame, entity: str, rsd: float = 0.01) -> DataFrame:
@@ -32,18 +33,16 @@ def approx_count_quantiles(
 def heavy_entities(events: DataFrame, entity: str, share: float = 0.01) -> DataFrame:
     """Entities carrying at least ``share`` of all rows, with their volume.
 
-    One scan: a partial aggregate per task folds each entity's rows before the
-    shuffle, the total is the sum of those per-entity counts, and the one-row
-    total is attached to the (few) surviving candidates.
+    One scan of the events: a partial aggregate per task folds each entity's
+    rows before the shuffle, and the per-entity counts are materialized.  The
+    total is the sum of those counts (read from the materialized result, not
+    from the events), and the threshold is applied as a literal.
     """
-    per = events.groupBy(entity).agg(F.count(F.lit(1)).alias("_c"))
-    total = per.agg(F.sum("_c").alias("_n"))
-    # Any heavy entity has at least share * N rows, so at most 1/share of them
-    # exist; the candidates are filtered against the one-row total.
-    joined = per.join(F.broadcast(total), how="inner")
-    heavy = joined.where(F.col(entity).isNotNull() & (F.col("_c") >= F.lit(share) * F.col("_n")))
+    per = materialize(events.groupBy(entity).agg(F.count(F.lit(1)).alias("_c")))
+    total = per.agg(F.sum("_c")).collect()[0][0] or 0
+    heavy = per.where(F.col(entity).isNotNull() & (F.col("_c") >= F.lit(share * total)))
     return heavy.select(
         entity,
         F.col("_c").cast("double").alias("approx_txns"),
-        (F.col("_c") / F.col("_n")).alias("share"),
+        (F.col("_c") / F.lit(float(total) if total else 1.0)).alias("share"),
     )

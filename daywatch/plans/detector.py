@@ -14,7 +14,7 @@ from daywatch.operators.scoring import (
     Thresholds,
     daily_counts,
     detect,
-    flag_condition,
+    flag_changes,
     flag_days,
     score_days,
     scored_events,
@@ -309,32 +309,15 @@ def anomalies_as_of(spark: SparkSession, data_dir: str, cutoff: str = AS_OF) ->
 
 
 def restatements(spark: SparkSession, data_dir: str, cutoff: str = AS_OF) -> DataFrame:
-    """Order-days whose flag changed once late rows arrived.
-
-    Both runs are scored; a full outer join on (order, day), with NULL orders
-    matching each other, lines them up, and days flagged in exactly one run
-    before the cutoff day are kept.
-    """
-    flag = flag_condition()
-    then = scored_events(feed.ingested_by(spark, data_dir, cutoff), ENTITY).select(
-        F.col(ENTITY).alias("_os_t"), F.col("transaction_date").alias("_d_t"),
-        F.col(COUNT).alias("txn_count_then"), flag.alias("_f_t"),
-    )
-    now = scored_events(feed.dated_events(spark, data_dir), ENTITY).select(
-        F.col(ENTITY).alias("_os_n"), F.col("transaction_date").alias("_d_n"),
-        F.col(COUNT).alias("txn_count_now"), flag.alias("_f_n"),
-    )
-    cond = then["_os_t"].eqNullSafe(now["_os_n"]) & (then["_d_t"] == now["_d_n"])
-    both = then.join(now, cond, "full_outer")
-    f_t = F.coalesce(F.col("_f_t"), F.lit(False))
-    f_n = F.coalesce(F.col("_f_n"), F.lit(False))
-    day = F.coalesce(F.col("_d_t"), F.col("_d_n"))
-    cutoff_day = F.to_date(F.to_timestamp(F.lit(cutoff)))
-    changed = both.where((f_t != f_n) & (day < cutoff_day))
-    return changed.select(
-        F.when(F.col("_d_t").isNotNull(), F.col("_os_t")).otherwise(F.col("_os_n")).alias(ENTITY),
-        day.alias("transaction_date"),
-        F.when(f_t, F.lit("withdrawn")).otherwise(F.lit("added")).alias("change"),
-        F.coalesce(F.col("txn_count_then"), F.lit(0)).cast("bigint").alias("txn_count_then"),
-        F.coalesce(F.col("txn_count_now"), F.lit(0)).cast("bigint").alias("txn_count_now"),
+    """Order-days whose flag changed once late rows arrived: flagged using only
+    rows ingested by ``cutoff`` but not with all rows ('withdrawn'), or the
+    reverse ('added'), for days before the cutoff day.  One scan scores both."""
+    moment = F.to_timestamp(F.lit(cutoff))
+    changed = flag_changes(feed.dated_events(spark, data_dir), ENTITY, F.col("ingested_at") <= moment)
+    return changed.where(F.col("transaction_date") < F.to_date(moment)).select(
+        ENTITY,
+        "transaction_date",
+        F.when(F.col("flag_then"), F.lit("withdrawn")).otherwise(F.lit("added")).alias("change"),
+        F.col("then_count").alias("txn_count_then"),
+        F.col("now_count").alias("txn_count_now"),
     )
