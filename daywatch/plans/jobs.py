@@ -19,7 +19,7 @@ from daywatch.operators.scoring import DEFAULT, Thresholds, daily_counts, detect
 from daywatch.plans import feed
 from daywatch.plans.feed import ENTITY, FEED
 from daywatch.runtime import job_dir, materialize, use_utc
-from daywatch.sources.batchlog import BatchLog, semi_join_null_safe
+from daywatch.sources.batchlog import BatchLog, due_for_snapshot, semi_join_null_safe
 from daywatch.sources.catalog import require_columns
 from daywatch.sources.normalise import prepare_events, quarantine_view, split_malformed
 from daywatch.sources.tables import SERVICE_TXNS_SCHEMA, read_declared, table_path
@@ -162,7 +162,14 @@ def _next_rows(raw: DataFrame, high_water, until) -> DataFrame:
     return raw.where(cond)
 
 
-def refresh_once(raw: DataFrame, root: str, until=None, entity: str = ENTITY, t: Thresholds = DEFAULT) -> bool:
+def refresh_once(
+    raw: DataFrame,
+    root: str,
+    until=None,
+    entity: str = ENTITY,
+    t: Thresholds = DEFAULT,
+    snapshot_every: int | None = 8,
+) -> bool:
     """Fold rows ingested after the last committed high-water mark (and up to
     ``until``) into the stored daily counts, rescore the entities whose counts
     changed and replace their rows of the stored anomalies.
@@ -186,9 +193,24 @@ def refresh_once(raw: DataFrame, root: str, until=None, entity: str = ENTITY, t:
     counts = log.write("counts", counts, batch)
     log.write("anomalies", flag_days(score_days(counts, entity, keep_exact=True), t), batch)
     log.commit(batch, bound)
+    if due_for_snapshot(log, snapshot_every):
+        _snapshot_counts(log, entity, batch + 1, bound)
     return True
 
 
+def _snapshot_counts(log: BatchLog, entity: str, batch: int, high_water) -> None:
+    """Write the current counts and anomalies of every entity as one batch and
+    make it the base readers start from."""
+    last, _ = log.last_commit()
+    counts = log.current("counts", "touched", [entity], last)
+    anomalies = log.current("anomalies", "touched", [entity], last)
+    touched = log.batches("touched", last).select(entity).distinct()
+    log.write("touched", touched, batch)
+    log.write("counts", counts, batch)
+    log.write("anomalies", anomalies, batch)
+    log.commit(batch, high_water, base=batch)
+
+
 def stored_anomalies(spark: SparkSession, root: str, entity: str = ENTITY) -> DataFrame | None:
     log = BatchLog(spark, root)
     last, _ = log.last_commit()
@@ -219,7 +241,14 @@ def incremental_refresh(spark: SparkSession, data_dir: str, out: str | None = No
 # -- transaction state merge ---------------------------------------------------
 
 
-def merge_once(raw: DataFrame, root: str, until=None, key: str = "txn_id", version: str = "revision") -> bool:
+def merge_once(
+    raw: DataFrame,
+    root: str,
+    until=None,
+    key: str = "txn_id",
+    version: str = "revision",
+    snapshot_every: int | None = 8,
+) -> bool:
     """Upsert the next ingested batch into the stored current-state table: a row
     replaces the stored one only with a greater revision; new keys are inserted.
     Only changed keys are written, as a new committed batch."""
@@ -239,6 +268,10 @@ def merge_once(raw: DataFrame, root: str, until=None, key: str = "txn_id", versi
         incoming = joined.where(F.col("_v").isNull() | (F.col(version) > F.col("_v"))).drop("_k", "_v")
     log.write("state", incoming, batch)
     log.commit(batch, bound)
+    if due_for_snapshot(log, snapshot_every):
+        current = log.latest_row("state", [key], batch)
+        log.write("state", current, batch + 1)
+        log.commit(batch + 1, bound, base=batch + 1)
     return True
 
 

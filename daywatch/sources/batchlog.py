@@ -7,6 +7,10 @@ rerun overwrites exactly the same folders.  A batch replaces, per key, whatever
 earlier batches held for that key: the current state of a key is its rows in
 the latest committed batch that touched it.  Nothing is ever rewritten in
 place, so a batch costs what it changes, not the size of the table.
+
+Every so often a snapshot batch holds the current state of every key, and its
+commit record names it as the base: readers then start from the base, so the
+cost of reading the state stays bounded however many batches have run.
 """
 
 from __future__ import annotations
@@ -16,12 +20,14 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 BATCH = "batch"
 
 # The batch number is the folder name, so it is not stored in the files.
-COMMIT_SCHEMA = StructType([StructField("high_water", TimestampType(), True)])
+COMMIT_SCHEMA = StructType(
+    [StructField("high_water", TimestampType(), True), StructField("base", LongType(), True)]
+)
 
 
 def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -50,13 +56,23 @@ class BatchLog:
     spark: SparkSession
     root: str
 
-    def last_commit(self) -> tuple[int, object]:
-        """(last committed batch number, its high-water mark); (0, None) when new."""
+    def _last(self) -> tuple[int, object, int]:
         commits = _read(self.spark, f"{self.root}/_commits")
         if commits is None:
-            return 0, None
-        row = commits.orderBy(F.col(BATCH).desc()).select(BATCH, "high_water").limit(1).collect()
-        return (int(row[0][0]), row[0][1]) if row else (0, None)
+            return 0, None, 1
+        row = commits.orderBy(F.col(BATCH).desc()).select(BATCH, "high_water", "base").limit(1).collect()
+        if not row:
+            return 0, None, 1
+        return int(row[0][0]), row[0][1], int(row[0][2] or 1)
+
+    def last_commit(self) -> tuple[int, object]:
+        """(last committed batch number, its high-water mark); (0, None) when new."""
+        batch, high_water, _ = self._last()
+        return batch, high_water
+
+    def base(self) -> int:
+        """First batch readers need: the latest snapshot, or 1."""
+        return self._last()[2]
 
     def write(self, table: str, df: DataFrame, batch: int) -> DataFrame:
         """Write one batch of a table (replacing a failed attempt) and read it back,
@@ -65,8 +81,11 @@ class BatchLog:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def commit(self, batch: int, high_water) -> None:
-        row = self.spark.createDataFrame([(high_water,)], COMMIT_SCHEMA)
+    def commit(self, batch: int, high_water, base: int | None = None) -> None:
+        """Make ``batch`` visible; ``base`` marks it (or an earlier batch) as the
+        snapshot readers start from."""
+        keep = base if base is not None else self.base()
+        row = self.spark.createDataFrame([(high_water, keep)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/{BATCH}={batch}")
 
     def batches(self, table: str, upto: int) -> DataFrame | None:
@@ -76,7 +95,7 @@ class BatchLog:
         df = _read(self.spark, f"{self.root}/{table}")
         if df is None:
             return None
-        return df.where(F.col(BATCH) <= upto)
+        return df.where((F.col(BATCH) >= self.base()) & (F.col(BATCH) <= upto))
 
     def current(self, table: str, touched: str, keys: list[str], upto: int) -> DataFrame | None:
         """Rows of ``table`` from the latest committed batch that touched each key.
@@ -102,6 +121,14 @@ class BatchLog:
         return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH)
 
 
+def due_for_snapshot(log: BatchLog, every: int | None) -> bool:
+    """True when ``every`` batches have been committed since the last base."""
+    if not every:
+        return False
+    last, _ = log.last_commit()
+    return last - log.base() + 1 >= every
+
+
 def semi_join_null_safe(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose keys appear in ``keys_df``, NULL matching NULL."""
     k = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys]).distinct()

@@ -36,13 +36,15 @@ def _cuts(raw, n):
     return [dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=q) for q in qs]
 
 
-@pytest.mark.parametrize("n", [1, 3, 7])
-def test_incremental_equals_full_run_for_any_split(spark, small, raw, tmp_path, n):
-    root = str(tmp_path / f"inc{n}")
+@pytest.mark.parametrize("n,every", [(1, None), (3, None), (7, 2), (7, 8)])
+def test_incremental_equals_full_run_for_any_split(spark, small, raw, tmp_path, n, every):
+    root = str(tmp_path / f"inc{n}-{every}")
     for cut in _cuts(raw, n):
-        jobs.refresh_once(raw, root, until=cut)
-    jobs.refresh_once(raw, root)
-    assert not jobs.refresh_once(raw, root)
+        jobs.refresh_once(raw, root, until=cut, snapshot_every=every)
+    jobs.refresh_once(raw, root, snapshot_every=every)
+    assert not jobs.refresh_once(raw, root, snapshot_every=every)
+    if every == 2:
+        assert BatchLog(spark, root).base() > 1
     ok, why = same_rows(spark_rows(jobs.stored_anomalies(spark, root)), _full_anomalies(spark, small))
     assert ok, why
 
@@ -62,12 +64,12 @@ def test_incremental_redoes_a_stopped_run(spark, small, raw, tmp_path):
     assert ok, why
 
 
-@pytest.mark.parametrize("n", [1, 4])
-def test_state_merge_equals_latest_versions(spark, raw, tmp_path, n):
-    root = str(tmp_path / f"merge{n}")
+@pytest.mark.parametrize("n,every", [(1, None), (4, 2)])
+def test_state_merge_equals_latest_versions(spark, raw, tmp_path, n, every):
+    root = str(tmp_path / f"merge{n}-{every}")
     for cut in _cuts(raw, n):
-        jobs.merge_once(raw, root, until=cut)
-    jobs.merge_once(raw, root)
+        jobs.merge_once(raw, root, until=cut, snapshot_every=every)
+    jobs.merge_once(raw, root, snapshot_every=every)
     got = jobs.stored_state(spark, root).select(*raw.columns)
     ok, why = same_rows(spark_rows(got), spark_rows(versions.latest_versions(raw)))
     assert ok, why
