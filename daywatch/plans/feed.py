@@ -72,7 +72,7 @@ def first_available(spark: SparkSession, data_dir: str, names=None) -> DataFrame
 
 
 def checked_source(spark: SparkSession, data_dir: str, table: str = FEED) -> DataFrame:
-    """The feed admitted as an event source after the column contract check."""
+    """The feed admitted as an event source after the required-column check."""
     use_utc(spark)
     return require_columns(read_table(spark, data_dir, table))
 

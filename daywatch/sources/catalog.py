@@ -1,4 +1,4 @@
-"""Catalog lookups: the first table that resolves, and the source column contract."""
+"""Catalog lookups: the first table that resolves, and the required source columns."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Catalog fallback, the source column contract and timestamp parsing."""
+"""Catalog fallback, required source columns and timestamp parsing."""
 
 import datetime as dt
 
