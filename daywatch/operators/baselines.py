@@ -38,11 +38,11 @@ def trailing(
         .rangeBetween(-lookback_days, -1)
     )
     c = F.col(COUNT)
-    m = (
-        daily.withColumn("_dn", F.unix_date(F.col(date_col)))
-        .withColumn("_n", F.count(F.lit(1)).over(w))
-        .withColumn("_s", F.sum(c).over(w))
-        .withColumn("_q", F.sum(M.exact(c) * M.exact(c)).over(w))
+    m = daily.withColumn("_dn", F.unix_date(F.col(date_col))).select(
+        "*",
+        F.count(F.lit(1)).over(w).alias("_n"),
+        F.sum(c).over(w).alias("_s"),
+        F.sum(M.exact(c) * M.exact(c)).over(w).alias("_q"),
     )
     n, s = F.col("_n"), F.coalesce(F.col("_s"), F.lit(0))
     var = M.spread(n, s, F.coalesce(F.col("_q"), F.lit(0)))
@@ -128,10 +128,11 @@ def _unflagged_moments(state: DataFrame, entity: str) -> DataFrame:
     w = Window.partitionBy(entity)
     free = F.col("round").isNull()
     c = F.col(COUNT)
-    m = (
-        state.withColumn("_n", F.sum(F.when(free, F.lit(1)).otherwise(F.lit(0))).over(w))
-        .withColumn("_s", F.sum(F.when(free, c).otherwise(F.lit(0))).over(w))
-        .withColumn("_q", F.sum(F.when(free, M.exact(c) * M.exact(c)).otherwise(F.lit(0))).over(w))
+    m = state.select(
+        "*",
+        F.sum(F.when(free, F.lit(1)).otherwise(F.lit(0))).over(w).alias("_n"),
+        F.sum(F.when(free, c).otherwise(F.lit(0))).over(w).alias("_s"),
+        F.sum(F.when(free, M.exact(c) * M.exact(c)).otherwise(F.lit(0))).over(w).alias("_q"),
     )
     n, s = F.col("_n"), F.col("_s")
     return m.withColumn("_var", M.spread(n, s, F.col("_q"))).withColumn("_dev", M.deviation(n, s, c))

@@ -48,7 +48,8 @@ def _moments(daily: DataFrame, partition: list[str], count_col: str) -> DataFram
     n = F.count(F.lit(1)).over(w)
     s = F.sum(F.col(count_col)).over(w)
     q = F.sum(M.exact(count_col) * M.exact(count_col)).over(w)
-    return daily.withColumn("_n", n).withColumn("_s", s).withColumn("_q", q)
+    # One select, so the three sums share a single Window operator.
+    return daily.select("*", n.alias("_n"), s.alias("_s"), q.alias("_q"))
 
 
 def score_days(
@@ -124,15 +125,6 @@ def scored_events(events: DataFrame, entity: str, date_col: str = DATE) -> DataF
     return score_days(daily_counts(events, entity, date_col), entity, keep_exact=True)
 
 
-def _scores_from(count: Column, active: Column, w: Window) -> tuple[Column, Column, Column]:
-    """Exact (n, deviation, spread) of ``count`` over the entity's active days."""
-    one = F.when(active, F.lit(1)).otherwise(F.lit(0))
-    n = F.sum(one).over(w)
-    s = F.sum(F.when(active, count).otherwise(F.lit(0))).over(w)
-    q = F.sum(F.when(active, M.exact(count) * M.exact(count)).otherwise(F.lit(0))).over(w)
-    return n, M.deviation(n, s, count), M.spread(n, s, q)
-
-
 def flag_changes(
     events: DataFrame,
     entity: str,
@@ -153,11 +145,23 @@ def flag_changes(
         F.count_if(earlier).cast("bigint").alias("then_count"),
     )
     w = Window.partitionBy(entity)
-
-    def flagged(count: Column, active: Column) -> Column:
-        n, dev, var = _scores_from(count, active, w)
-        return active & (n >= t.min_days) & (count >= t.min_count) & M.reaches(dev, var, t.z)
-
-    now, then = F.col("now_count"), F.col("then_count")
-    scored = daily.withColumn("flag_now", flagged(now, now > 0)).withColumn("flag_then", flagged(then, then > 0))
+    sums = []
+    for run in ("now", "then"):
+        c = F.col(f"{run}_count")
+        active = c > 0
+        sums += [
+            F.sum(F.when(active, F.lit(1)).otherwise(F.lit(0))).over(w).alias(f"_n_{run}"),
+            F.sum(c).over(w).alias(f"_s_{run}"),
+            F.sum(M.exact(c) * M.exact(c)).over(w).alias(f"_q_{run}"),
+        ]
+    # One select, so all six sums share a single Window operator.
+    m = daily.select("*", *sums)
+
+    def flagged(run: str) -> Column:
+        c = F.col(f"{run}_count")
+        n, s, q = F.col(f"_n_{run}"), F.col(f"_s_{run}"), F.col(f"_q_{run}")
+        dev, var = M.deviation(n, s, c), M.spread(n, s, q)
+        return (c > 0) & (n >= t.min_days) & (c >= t.min_count) & M.reaches(dev, var, t.z)
+
+    scored = m.select(entity, date_col, "now_count", "then_count", flagged("now").alias("flag_now"), flagged("then").alias("flag_then"))
     return scored.where(F.col("flag_now") != F.col("flag_then"))
