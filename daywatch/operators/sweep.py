@@ -1,51 +1,82 @@
-"""Running the detector once per saved parameter set, in a single job."""
+"""Running the detector once per saved parameter set, in a single job.
+
+A setting's scope (its date range and entity list) decides the baselines; its
+thresholds only decide which scored days are flagged.  Settings whose scopes
+are equal therefore share one scoring: the daily counts are scored once per
+distinct scope, and each setting's thresholds are applied to its scope's
+scored days afterwards.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywatch.operators.scoring import COUNT, DATE, flag_condition, score_days
-from daywatch.runtime import broadcast_if_small
+from daywatch.runtime import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
 
-SETTING_COLUMNS = ("setting_id", "z_threshold", "min_days", "min_count", "start_date", "end_date", "orderservices")
+THRESHOLD_COLUMNS = ("setting_id", "z_threshold", "min_days", "min_count")
 
 
-def scope_per_setting(daily: DataFrame, settings: DataFrame, entity: str, date_col: str = DATE) -> DataFrame:
-    """Pair every daily count with each setting whose scope holds it.
+def with_scope_ids(settings: DataFrame) -> DataFrame:
+    """Settings with ``scope_id``: equal for settings whose date range and entity
+    list are equal (an empty list means all, like NULL; list order and repeats
+    do not matter).
 
-    A setting's scope is an inclusive date range (a NULL bound is open) and an
-    optional list of entities (NULL or empty means all).  Because both filters
-    are on the grouping keys of the daily count, filtering daily counts equals
-    counting filtered events, so the feed is scanned and counted once for all
-    settings.  The settings table is broadcast after its size is checked; the
-    range-and-list predicate is then evaluated as each daily row streams by.
+    The settings table is materialized and counted before it is numbered: the
+    numbering runs in one task, which is only acceptable for a table of a
+    checked, small size.
     """
-    s = settings.select(*SETTING_COLUMNS)
-    d = F.col(date_col)
     lst = F.col("orderservices")
-    cond = (
+    norm = F.when(lst.isNull() | (F.size(lst) == 0), F.lit(None)).otherwise(F.array_sort(F.array_distinct(lst)))
+    s = materialize(settings.select(*THRESHOLD_COLUMNS, "start_date", "end_date", norm.alias("scope_list")))
+    if s.count() > BROADCAST_MAX_ROWS:
+        raise ValueError(f"more than {BROADCAST_MAX_ROWS} saved settings; sweep them in parts")
+    order = [F.col("start_date").asc_nulls_first(), F.col("end_date").asc_nulls_first(), F.col("scope_list").asc_nulls_first()]
+    return s.withColumn("scope_id", F.dense_rank().over(Window.orderBy(*order)))
+
+
+def _in_scope(entity: str, date_col: str) -> Column:
+    d = F.col(date_col)
+    lst = F.col("scope_list")
+    return (
         (F.col("start_date").isNull() | (d >= F.col("start_date")))
         & (F.col("end_date").isNull() | (d <= F.col("end_date")))
-        & (lst.isNull() | (F.size(lst) == 0) | F.array_contains(lst, F.col(entity)))
+        & (lst.isNull() | F.array_contains(lst, F.col(entity)))
     )
-    return daily.where(d.isNotNull()).join(broadcast_if_small(s), cond, "inner")
 
 
-def scored_per_setting(daily: DataFrame, settings: DataFrame, entity: str, date_col: str = DATE) -> DataFrame:
-    """Exactly scored days of every setting; each setting is its own baseline."""
-    scoped = scope_per_setting(daily, settings, entity, date_col)
-    return score_days(scoped, ["setting_id", entity], keep_exact=True)
+def scored_per_scope(daily: DataFrame, settings: DataFrame, entity: str, date_col: str = DATE) -> tuple[DataFrame, DataFrame]:
+    """Exactly scored days of every distinct scope, and the settings with their
+    scope ids.
 
+    Filtering daily counts by a scope equals counting the filtered events,
+    because both filters are on the daily count's grouping keys; so the feed is
+    scanned and counted once for all settings.  The distinct scopes (a handful
+    of rows) are broadcast and each daily row meets only the scopes that hold it.
+    """
+    ids = materialize(with_scope_ids(settings))
+    scopes = broadcast_if_small(ids.select("scope_id", "start_date", "end_date", "scope_list").dropDuplicates(["scope_id"]))
+    scoped = daily.where(F.col(date_col).isNotNull()).join(scopes, _in_scope(entity, date_col), "inner")
+    scoped = scoped.drop("start_date", "end_date", "scope_list")
+    return score_days(scoped, ["scope_id", entity], keep_exact=True), ids
+
+
+def _per_setting(scored: DataFrame, ids: DataFrame) -> DataFrame:
+    """Scored days of each scope paired with the thresholds of every setting of
+    that scope (an equi-join on the scope id against the small settings table)."""
+    thresholds = broadcast_if_small(ids.select("scope_id", *THRESHOLD_COLUMNS))
+    return scored.join(thresholds, "scope_id")
 
-def _setting_flag():
+
+def _setting_flag() -> Column:
     return flag_condition(F.col("z_threshold"), F.col("min_days"), F.col("min_count"))
 
 
 def sweep_flags(daily: DataFrame, settings: DataFrame, entity: str, date_col: str = DATE) -> DataFrame:
     """Flagged days of every setting, tagged with its id."""
-    scored = scored_per_setting(daily, settings, entity, date_col)
-    return scored.where(_setting_flag()).select(
+    scored, ids = scored_per_scope(daily, settings, entity, date_col)
+    return _per_setting(scored, ids).where(_setting_flag()).select(
         "setting_id", entity, date_col, COUNT, "mean_count", "std_count", "days_observed", "z_score"
     )
 
@@ -53,15 +84,15 @@ def sweep_flags(daily: DataFrame, settings: DataFrame, entity: str, date_col: st
 def sweep_metrics(daily: DataFrame, settings: DataFrame, entity: str, date_col: str = DATE) -> DataFrame:
     """Headline figures per setting; settings whose scope is empty still get a
     row of zeros."""
-    scored = scored_per_setting(daily, settings, entity, date_col)
+    scored, ids = scored_per_scope(daily, settings, entity, date_col)
     flagged = _setting_flag()
     joinable = F.col(entity).isNotNull() & F.col(date_col).isNotNull()
-    per = scored.groupBy("setting_id").agg(
+    per = _per_setting(scored, ids).groupBy("setting_id").agg(
         F.sum(COUNT).alias("_total"),
         F.count_if(flagged).alias("_days"),
         F.sum(F.when(flagged & joinable, F.col(COUNT))).alias("_ftx"),
     )
-    out = settings.select("setting_id").join(per, "setting_id", "left")
+    out = ids.select("setting_id").join(per, "setting_id", "left")
     total = F.coalesce(F.col("_total"), F.lit(0)).cast("bigint")
     ftx = F.coalesce(F.col("_ftx"), F.lit(0)).cast("bigint")
     share = F.when(total == 0, F.lit(0.0)).otherwise(ftx.cast("double") / total.cast("double"))
@@ -72,4 +103,3 @@ def sweep_metrics(daily: DataFrame, settings: DataFrame, entity: str, date_col:
         ftx.alias("flagged_txns"),
         share.alias("flagged_share"),
     )
-
