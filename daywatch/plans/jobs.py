@@ -194,21 +194,16 @@ def refresh_once(
     log.write("anomalies", flag_days(score_days(counts, entity, keep_exact=True), t), batch)
     log.commit(batch, bound)
     if due_for_snapshot(log, snapshot_every):
-        _snapshot_counts(log, entity, batch + 1, bound)
+        snapshot_entity_tables(log, entity, batch, bound, ("counts", "anomalies"))
     return True
 
 
-def _snapshot_counts(log: BatchLog, entity: str, batch: int, high_water) -> None:
-    """Write the current counts and anomalies of every entity as one batch and
-    make it the base readers start from."""
-    last, _ = log.last_commit()
-    counts = log.current("counts", "touched", [entity], last)
-    anomalies = log.current("anomalies", "touched", [entity], last)
-    touched = log.batches("touched", last).select(entity).distinct()
-    log.write("touched", touched, batch)
-    log.write("counts", counts, batch)
-    log.write("anomalies", anomalies, batch)
-    log.commit(batch, high_water, base=batch)
+def snapshot_entity_tables(log: BatchLog, entity: str, batch: int, high_water, tables) -> None:
+    """Snapshot per-entity tables replaced through the ``touched`` marks: every
+    entity ever touched, and each table's current rows."""
+    state = {t: log.current(t, "touched", [entity], batch) for t in tables}
+    state["touched"] = log.batches("touched", batch).select(entity).distinct()
+    log.snapshot(state, batch, high_water)
 
 
 def stored_anomalies(spark: SparkSession, root: str, entity: str = ENTITY) -> DataFrame | None:
@@ -269,9 +264,7 @@ def merge_once(
     log.write("state", incoming, batch)
     log.commit(batch, bound)
     if due_for_snapshot(log, snapshot_every):
-        current = log.latest_row("state", [key], batch)
-        log.write("state", current, batch + 1)
-        log.commit(batch + 1, bound, base=batch + 1)
+        log.snapshot({"state": log.latest_row("state", [key], batch)}, batch, bound)
     return True
 
 

@@ -8,9 +8,11 @@ earlier batches held for that key: the current state of a key is its rows in
 the latest committed batch that touched it.  Nothing is ever rewritten in
 place, so a batch costs what it changes, not the size of the table.
 
-Every so often a snapshot batch holds the current state of every key, and its
-commit record names it as the base: readers then start from the base, so the
-cost of reading the state stays bounded however many batches have run.
+Every few batches the current state of every key is written as a snapshot
+under ``<root>/_snapshots/<table>/batch=<k>`` and the commit record of batch
+``k`` names it as the base.  Readers open the base snapshot and the batch
+folders after it by path, so neither listing nor reading grows with the number
+of batches that have run.
 """
 
 from __future__ import annotations
@@ -25,18 +27,26 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 BATCH = "batch"
 
 # The batch number is the folder name, so it is not stored in the files.
+# ``base`` is the batch whose snapshot readers start from (0: no snapshot yet).
 COMMIT_SCHEMA = StructType(
     [StructField("high_water", TimestampType(), True), StructField("base", LongType(), True)]
 )
 
 
-def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def _missing(err: AnalysisException) -> bool:
+    cond = err.getCondition() if hasattr(err, "getCondition") else err.getErrorClass()
+    return bool(cond) and ("PATH_NOT_FOUND" in cond or "UNABLE_TO_INFER_SCHEMA" in cond)
+
+
+def _read(spark: SparkSession, base_path: str, paths: list[str] | None = None) -> DataFrame | None:
+    """Parquet under ``base_path`` (or only ``paths`` inside it), with partition
+    columns taken from the folder names; None when there is nothing to read."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        if paths is None:
+            return spark.read.parquet(base_path)
+        return spark.read.option("basePath", base_path).parquet(*paths)
     except AnalysisException as err:
-        cond = err.getCondition() if hasattr(err, "getCondition") else err.getErrorClass()
-        if cond and ("PATH_NOT_FOUND" in cond or "UNABLE_TO_INFER_SCHEMA" in cond):
+        if _missing(err):
             return None
         raise
 
@@ -59,11 +69,11 @@ class BatchLog:
     def _last(self) -> tuple[int, object, int]:
         commits = _read(self.spark, f"{self.root}/_commits")
         if commits is None:
-            return 0, None, 1
+            return 0, None, 0
         row = commits.orderBy(F.col(BATCH).desc()).select(BATCH, "high_water", "base").limit(1).collect()
         if not row:
-            return 0, None, 1
-        return int(row[0][0]), row[0][1], int(row[0][2] or 1)
+            return 0, None, 0
+        return int(row[0][0]), row[0][1], int(row[0][2] or 0)
 
     def last_commit(self) -> tuple[int, object]:
         """(last committed batch number, its high-water mark); (0, None) when new."""
@@ -71,7 +81,7 @@ class BatchLog:
         return batch, high_water
 
     def base(self) -> int:
-        """First batch readers need: the latest snapshot, or 1."""
+        """Batch of the snapshot readers start from; 0 when there is none."""
         return self._last()[2]
 
     def write(self, table: str, df: DataFrame, batch: int) -> DataFrame:
@@ -82,20 +92,43 @@ class BatchLog:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def commit(self, batch: int, high_water, base: int | None = None) -> None:
-        """Make ``batch`` visible; ``base`` marks it (or an earlier batch) as the
-        snapshot readers start from."""
+        """Make ``batch`` visible; ``base`` names the snapshot readers start from
+        (by default the current one)."""
         keep = base if base is not None else self.base()
         row = self.spark.createDataFrame([(high_water, keep)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/{BATCH}={batch}")
 
+    def snapshot(self, tables: dict[str, DataFrame], batch: int, high_water) -> None:
+        """Store the current state of every key as of committed ``batch`` and make
+        it the base.  Until the commit record is rewritten the old base stays in
+        force, so a snapshot that stops midway is simply ignored."""
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{self.root}/_snapshots/{name}/{BATCH}={batch}")
+        self.commit(batch, high_water, base=batch)
+
     def batches(self, table: str, upto: int) -> DataFrame | None:
-        """All committed batches of a table, with their batch number."""
+        """The base snapshot of a table and its committed batches after it, with
+        their batch number."""
         if upto <= 0:
             return None
-        df = _read(self.spark, f"{self.root}/{table}")
-        if df is None:
+        base = self.base()
+        parts = []
+        if base > 0:
+            folder = f"{self.root}/_snapshots/{table}"
+            snap = _read(self.spark, folder, [f"{folder}/{BATCH}={base}"])
+            if snap is not None:
+                parts.append(snap)
+        paths = [f"{self.root}/{table}/{BATCH}={k}" for k in range(base + 1, upto + 1)]
+        if paths:
+            later = _read(self.spark, f"{self.root}/{table}", paths)
+            if later is not None:
+                parts.append(later)
+        if not parts:
             return None
-        return df.where((F.col(BATCH) >= self.base()) & (F.col(BATCH) <= upto))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def current(self, table: str, touched: str, keys: list[str], upto: int) -> DataFrame | None:
         """Rows of ``table`` from the latest committed batch that touched each key.
@@ -122,11 +155,11 @@ class BatchLog:
 
 
 def due_for_snapshot(log: BatchLog, every: int | None) -> bool:
-    """True when ``every`` batches have been committed since the last base."""
+    """True when ``every`` batches have been committed since the base snapshot."""
     if not every:
         return False
     last, _ = log.last_commit()
-    return last - log.base() + 1 >= every
+    return last - log.base() >= every
 
 
 def semi_join_null_safe(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:

@@ -18,11 +18,13 @@ from pyspark.sql.types import StructType
 
 from daywatch.operators import scope
 from daywatch.operators.scoring import COUNT, DATE, DEFAULT, Thresholds, daily_counts, flag_days, score_days
-from daywatch.sources.batchlog import BATCH, BatchLog, semi_join_null_safe
+from daywatch.sources.batchlog import BATCH, BatchLog, due_for_snapshot, semi_join_null_safe
 from daywatch.sources.normalise import prepare_events
 from daywatch.sources.tables import SERVICE_TXNS_SCHEMA
 
 ENTITY = "orderservice"
+# Micro-batches between snapshots of the stored state.
+SNAPSHOT_EVERY = 16
 
 
 def feed_stream(
@@ -45,9 +47,7 @@ def _run(df: DataFrame, sink, checkpoint: str, mode: str, until_done: bool) -> S
 
 def _changed_entities_counts(log: BatchLog, changed: DataFrame, entity: str, upto: int) -> DataFrame:
     """All current daily counts of the changed entities (latest total per day)."""
-    rows = semi_join_null_safe(log.batches("counts", upto), changed, [entity])
-    latest = rows.groupBy(entity, DATE).agg(F.max_by(COUNT, BATCH).alias(COUNT))
-    return latest
+    return _latest_counts(semi_join_null_safe(log.batches("counts", upto), changed, [entity]), entity)
 
 
 def start_daily_counts(
@@ -58,6 +58,7 @@ def start_daily_counts(
     entity: str = ENTITY,
     max_files: int | None = None,
     until_done: bool = True,
+    snapshot_every: int | None = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep daily counts per (entity, day) current as files arrive.
 
@@ -72,17 +73,22 @@ def start_daily_counts(
         k = batch_id + 1
         log.write("counts", updated, k)
         log.commit(k, None)
+        if due_for_snapshot(log, snapshot_every):
+            log.snapshot({"counts": _latest_counts(log.batches("counts", k), entity)}, k, None)
 
     return _run(counts, sink, checkpoint, "update", until_done)
 
 
+def _latest_counts(rows: DataFrame, entity: str) -> DataFrame:
+    """The latest running total of each (entity, day)."""
+    return rows.groupBy(entity, DATE).agg(F.max_by(COUNT, BATCH).alias(COUNT))
+
+
 def current_daily_counts(spark: SparkSession, out: str, entity: str = ENTITY) -> DataFrame | None:
     log = BatchLog(spark, out)
     last, _ = log.last_commit()
     rows = log.batches("counts", last)
-    if rows is None:
-        return None
-    return rows.groupBy(entity, DATE).agg(F.max_by(COUNT, BATCH).alias(COUNT))
+    return None if rows is None else _latest_counts(rows, entity)
 
 
 def start_anomaly_state(
@@ -94,6 +100,7 @@ def start_anomaly_state(
     t: Thresholds = DEFAULT,
     max_files: int | None = None,
     until_done: bool = True,
+    snapshot_every: int | None = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep the set of flagged days current as files arrive.
 
@@ -112,6 +119,16 @@ def start_anomaly_state(
         days = _changed_entities_counts(log, changed, entity, k)
         log.write("anomalies", flag_days(score_days(days, entity, keep_exact=True), t), k)
         log.commit(k, None)
+        if due_for_snapshot(log, snapshot_every):
+            log.snapshot(
+                {
+                    "counts": _latest_counts(log.batches("counts", k), entity),
+                    "anomalies": log.current("anomalies", "touched", [entity], k),
+                    "touched": log.batches("touched", k).select(entity).distinct(),
+                },
+                k,
+                None,
+            )
 
     return _run(counts, sink, checkpoint, "update", until_done)
 
@@ -132,6 +149,7 @@ def start_alerts(
     t: Thresholds = DEFAULT,
     max_files: int | None = None,
     until_done: bool = True,
+    snapshot_every: int | None = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Alert on flagged days as soon as they are final.
 
@@ -159,8 +177,12 @@ def start_alerts(
         history = semi_join_null_safe(log.batches("days", k), fresh.select(entity), [entity])
         scored = flag_days(score_days(history.drop(BATCH), entity, keep_exact=True), t)
         alerts = semi_join_null_safe(scored, fresh.select(entity, DATE), [entity, DATE])
-        log.write("alerts", alerts, k)
+        log.write("alerts", alerts.withColumn("alert_batch", F.lit(k)), k)
         log.commit(k, None)
+        if due_for_snapshot(log, snapshot_every):
+            log.snapshot(
+                {"days": log.batches("days", k).drop(BATCH), "alerts": log.batches("alerts", k).drop(BATCH)}, k, None
+            )
 
     return _run(days, sink, checkpoint, "append", until_done)
 
@@ -169,4 +191,4 @@ def stored_alerts(spark: SparkSession, out: str) -> DataFrame | None:
     log = BatchLog(spark, out)
     last, _ = log.last_commit()
     rows = log.batches("alerts", last)
-    return None if rows is None else rows.withColumnRenamed(BATCH, "alert_batch")
+    return None if rows is None else rows.drop(BATCH)

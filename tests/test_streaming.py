@@ -4,7 +4,10 @@ watermark are dropped."""
 
 import datetime as dt
 
+import pytest
+
 from daywatch.operators.scoring import detect
+from daywatch.sources.batchlog import BatchLog
 from daywatch.sources.normalise import prepare_events
 from daywatch.sources.tables import SERVICE_TXNS_SCHEMA
 from daywatch.streaming import daily
@@ -33,41 +36,49 @@ def _history(order, days, base, burst_day=None, burst=0):
     return [(order, d, base + (burst if d == burst_day else 0)) for d in range(days)]
 
 
-def test_daily_counts_survive_restart(spark, tmp_path):
+@pytest.mark.parametrize("every", [None, 2])
+def test_daily_counts_survive_restart(spark, tmp_path, every):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     first = _rows(_history("A", 12, 2) + [(None, 0, 3)], T0)
     second = _rows(_history("A", 12, 1) + [("B", 3, 4), (None, 0, 1)], T0 + dt.timedelta(days=30))
     # copies of earlier rows delivered again: each copy counts
     second += first[:5]
     _write(spark, first, src)
-    daily.start_daily_counts(spark, src, out, ck)
-    _write(spark, second, src)
-    daily.start_daily_counts(spark, src, out, ck)
-    daily.start_daily_counts(spark, src, out, ck)
+    daily.start_daily_counts(spark, src, out, ck, max_files=1, snapshot_every=every)
+    for part in (second[:10], second[10:20], second[20:]):
+        _write(spark, part, src)
+    daily.start_daily_counts(spark, src, out, ck, max_files=1, snapshot_every=every)
+    daily.start_daily_counts(spark, src, out, ck, snapshot_every=every)
     got = daily.current_daily_counts(spark, out)
+    if every:
+        assert BatchLog(spark, out).base() > 0
     events = prepare_events(spark.createDataFrame(first + second, SERVICE_TXNS_SCHEMA))
     want = events.groupBy("orderservice", "transaction_date").count()
     ok, why = same_rows(spark_rows(got), spark_rows(want))
     assert ok, why
 
 
-def test_anomaly_state_follows_latest_counts(spark, tmp_path):
+@pytest.mark.parametrize("every", [None, 1])
+def test_anomaly_state_follows_latest_counts(spark, tmp_path, every):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     # a burst on day 11 is flagged at first...
     first = _rows(_history("A", 12, 2, burst_day=11, burst=20), T0)
     _write(spark, first, src)
-    daily.start_anomaly_state(spark, src, out, ck)
+    daily.start_anomaly_state(spark, src, out, ck, snapshot_every=every)
     flagged = daily.current_anomalies(spark, out).collect()
     assert [(r["orderservice"], r["txn_count"]) for r in flagged] == [("A", 22)]
     # ...and withdrawn once late rows make every day as busy
     late = _rows([("A", d, 20) for d in range(11)], T0 + dt.timedelta(days=40))
-    _write(spark, late, src)
-    daily.start_anomaly_state(spark, src, out, ck)
+    _write(spark, late[: len(late) // 2], src)
+    _write(spark, late[len(late) // 2 :], src)
+    daily.start_anomaly_state(spark, src, out, ck, max_files=1, snapshot_every=every)
     got = daily.current_anomalies(spark, out)
     want = detect(prepare_events(spark.createDataFrame(first + late, SERVICE_TXNS_SCHEMA)), "orderservice")
     ok, why = same_rows(spark_rows(got), spark_rows(want))
     assert ok, why
     assert got.count() == 0
+    if every:
+        assert BatchLog(spark, out).base() > 0
 
 
 def test_alerts_drop_rows_beyond_watermark(spark, tmp_path):
@@ -79,10 +90,10 @@ def test_alerts_drop_rows_beyond_watermark(spark, tmp_path):
     batches.append(_rows([("A", 400, 1)], T0 + dt.timedelta(days=16)))
     for b in batches:
         _write(spark, b, src)
-    daily.start_alerts(spark, src, out, ck, lateness="1 day", max_files=1)
+    daily.start_alerts(spark, src, out, ck, lateness="1 day", max_files=1, snapshot_every=4)
     # rows for day 2 arriving now are far behind the watermark and must be dropped
     _write(spark, _rows([("A", 2, 50)], T0 + dt.timedelta(days=17)), src)
-    daily.start_alerts(spark, src, out, ck, lateness="1 day", max_files=1)
+    daily.start_alerts(spark, src, out, ck, lateness="1 day", max_files=1, snapshot_every=4)
     alerts = daily.stored_alerts(spark, out).collect()
     assert [(r["orderservice"], r["transaction_date"], r["txn_count"]) for r in alerts] == [
         ("A", (T0 + dt.timedelta(days=12)).date(), 32)
