@@ -230,7 +230,11 @@ def incremental_refresh(spark: SparkSession, data_dir: str, out: str | None = No
     for until in ingestion_months(raw):
         refresh_once(raw, root, until=until)
     refresh_once(raw, root)
-    return stored_anomalies(spark, root)
+    stored = stored_anomalies(spark, root)
+    if stored is None:
+        # nothing ingested yet: an empty table with the anomalies' columns
+        return detect(scope.between_dates(prepare_events(raw.limit(0))), ENTITY)
+    return stored
 
 
 # -- transaction state merge ---------------------------------------------------
@@ -282,5 +286,6 @@ def state_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     for until in ingestion_months(raw):
         merge_once(raw, root, until=until)
     merge_once(raw, root)
-    return stored_state(spark, root).select(*raw.columns)
+    stored = stored_state(spark, root)
+    return raw.limit(0) if stored is None else stored.select(*raw.columns)
 

@@ -132,3 +132,16 @@ def test_dashboard_report_outputs(spark, small, tmp_path):
     series = report.series
     assert series.where("is_anomaly").count() <= m["flagged_days"]
     assert series.count() == scope.between_dates(feed.events(spark, small)).groupBy("orderservice", "transaction_date").count().count()
+
+
+def test_jobs_on_an_empty_feed(spark, small, tmp_path):
+    empty = feed.raw_feed(spark, small).limit(0)
+    root = str(tmp_path / "empty")
+    assert not jobs.refresh_once(empty, root)
+    assert jobs.stored_anomalies(spark, root) is None
+    assert not jobs.merge_once(empty, root + "-merge")
+    report = jobs.build_dashboard(empty)
+    m = report.metrics.collect()[0]
+    assert (m["total_txns"], m["flagged_days"], m["flagged_txns"], m["flagged_share"]) == (0, 0, 0, 0.0)
+    assert report.bounds.collect()[0]["min_date"] is None
+    assert report.ranking.count() == 0 and report.series.count() == 0
