@@ -20,7 +20,6 @@ from daywatch.functions import moments as M
 
 DATE = "transaction_date"
 COUNT = "txn_count"
-SCORE_COLUMNS = ("mean_count", "std_count", "days_observed", "z_score")
 # Exact helper columns carried between scoring and flagging.
 _DEV, _VAR = "_dev", "_var"
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +58,6 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     return f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run has used, for a run's private scratch output."""
-    return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex}"
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 
