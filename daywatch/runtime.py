@@ -18,11 +18,15 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Folder chosen for a local-mode application that names no shared folder.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only a local-mode session with neither set gets a fresh folder of its own;
+    Read from ``spark.checkpoint.dir``.  Only a local-mode application without
+    it gets a fresh folder of its own (kept for the life of the application);
     a cluster session without one is an error, since a machine-local folder
     would not survive the loss of an executor.
     """
@@ -30,14 +34,12 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state and checkpoints")
-    folder = tempfile.mkdtemp(prefix="daywatch-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    app = sc.applicationId
+    if app not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="daywatch-")
+    return _LOCAL_FOLDERS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
