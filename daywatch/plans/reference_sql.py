@@ -394,3 +394,22 @@ SUPPLIER_SHIPMENT_ANOMALIES = _shared("lineitem", "l_suppkey", "l_shipdate")
 CUSTOMER_ORDER_ANOMALIES = _shared("orders", "o_custkey", "o_orderdate")
 EVENT_TYPE_ANOMALIES = _shared("events", "event_type", "ts", z=2.0)
 USER_EVENT_ANOMALIES = _shared("events", "user_id", "ts")
+
+_SUPPLIER_DAYS = """daily AS (
+  SELECT l_suppkey, CAST(l_shipdate AS DATE) AS transaction_date, COUNT(*) AS txn_count FROM lineitem
+  WHERE l_shipdate IS NOT NULL GROUP BY ALL)"""
+
+SUPPLIER_TOP_ANOMALIES = f"""WITH {_SUPPLIER_DAYS},
+{_scored("daily", "l_suppkey")},
+f AS (SELECT {ANOMALY_COLS.format(k="l_suppkey")} FROM sc WHERE days_observed >= 10 AND txn_count >= 1 AND {_reach(2.0)})
+SELECT CAST(row_number() OVER (ORDER BY abs(z_score) DESC, l_suppkey ASC NULLS FIRST, transaction_date ASC) AS INTEGER)
+       AS rank, * FROM f
+ORDER BY rank LIMIT 1000"""
+
+SUPPLIER_CAPPED_SERIES = f"""WITH {_SUPPLIER_DAYS},
+{_scored("daily", "l_suppkey")},
+a AS (SELECT * FROM sc WHERE days_observed >= 10 AND txn_count >= 1 AND {_reach(3.0)})
+SELECT d.l_suppkey, d.transaction_date, d.txn_count, a.z_score, a.mean_count, a.std_count,
+       a.z_score IS NOT NULL AS is_anomaly
+FROM daily d LEFT JOIN a ON d.l_suppkey = a.l_suppkey AND d.transaction_date = a.transaction_date
+ORDER BY d.l_suppkey ASC NULLS FIRST, d.transaction_date ASC LIMIT 5000"""

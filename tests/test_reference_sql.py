@@ -71,6 +71,8 @@ CASES = [
     (shared_tables.customer_order_anomalies, R.CUSTOMER_ORDER_ANOMALIES),
     (shared_tables.event_type_anomalies, R.EVENT_TYPE_ANOMALIES),
     (shared_tables.user_event_anomalies, R.USER_EVENT_ANOMALIES),
+    (shared_tables.supplier_top_anomalies, R.SUPPLIER_TOP_ANOMALIES),
+    (shared_tables.supplier_capped_series, R.SUPPLIER_CAPPED_SERIES),
 ]
 
 if hasattr(jobs, "curated_load"):
