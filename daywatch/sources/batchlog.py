@@ -1,15 +1,15 @@
 """Keyed tables updated batch by batch, restartable without a transactional format.
 
 Each run writes its output under ``<table>/batch=<k>`` and, last, a one-row
-commit record under ``<root>/_commits/batch=<k>``.  Readers only see batches up
-to the last commit, so a run that stops midway leaves nothing visible, and its
-rerun overwrites exactly the same folders.  A batch replaces, per key, whatever
+commit record under ``_commits/batch=<k>``, all inside ``<root>/layout-<n>``.
+Readers only see batches up to the last commit, so a run that stops midway
+leaves nothing visible, and its rerun overwrites exactly the same folders.  A batch replaces, per key, whatever
 earlier batches held for that key: the current state of a key is its rows in
 the latest committed batch that touched it.  Nothing is ever rewritten in
 place, so a batch costs what it changes, not the size of the table.
 
 Every few batches the current state of every key is written as a snapshot
-under ``<root>/_snapshots/<table>/batch=<k>`` and the commit record of batch
+under ``_snapshots/<table>/batch=<k>`` and the commit record of batch
 ``k`` names it as the base.  Readers open the base snapshot and the batch
 folders after it by path, so neither listing nor reading grows with the number
 of batches that have run.
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 BATCH = "batch"
+# Version of the folder layout below; state written under another layout is
+# never read, so a library upgrade cannot misread older commit records.
+LAYOUT = 3
 
 # The batch number is the folder name, so it is not stored in the files.
 # ``base`` is the batch whose snapshot readers start from (0: no snapshot yet).
@@ -66,8 +69,12 @@ class BatchLog:
     spark: SparkSession
     root: str
 
+    @property
+    def home(self) -> str:
+        return f"{self.root}/layout-{LAYOUT}"
+
     def _last(self) -> tuple[int, object, int]:
-        commits = _read(self.spark, f"{self.root}/_commits")
+        commits = _read(self.spark, f"{self.home}/_commits")
         if commits is None:
             return 0, None, 0
         row = commits.orderBy(F.col(BATCH).desc()).select(BATCH, "high_water", "base").limit(1).collect()
@@ -87,7 +94,7 @@ class BatchLog:
     def write(self, table: str, df: DataFrame, batch: int) -> DataFrame:
         """Write one batch of a table (replacing a failed attempt) and read it back,
         which cuts the lineage of what was computed to produce it."""
-        path = f"{self.root}/{table}/{BATCH}={batch}"
+        path = f"{self.home}/{table}/{BATCH}={batch}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -96,14 +103,14 @@ class BatchLog:
         (by default the current one)."""
         keep = base if base is not None else self.base()
         row = self.spark.createDataFrame([(high_water, keep)], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/{BATCH}={batch}")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.home}/_commits/{BATCH}={batch}")
 
     def snapshot(self, tables: dict[str, DataFrame], batch: int, high_water) -> None:
         """Store the current state of every key as of committed ``batch`` and make
         it the base.  Until the commit record is rewritten the old base stays in
         force, so a snapshot that stops midway is simply ignored."""
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/_snapshots/{name}/{BATCH}={batch}")
+            df.write.mode("overwrite").parquet(f"{self.home}/_snapshots/{name}/{BATCH}={batch}")
         self.commit(batch, high_water, base=batch)
 
     def batches(self, table: str, upto: int) -> DataFrame | None:
@@ -114,13 +121,13 @@ class BatchLog:
         base = self.base()
         parts = []
         if base > 0:
-            folder = f"{self.root}/_snapshots/{table}"
+            folder = f"{self.home}/_snapshots/{table}"
             snap = _read(self.spark, folder, [f"{folder}/{BATCH}={base}"])
             if snap is not None:
                 parts.append(snap)
-        paths = [f"{self.root}/{table}/{BATCH}={k}" for k in range(base + 1, upto + 1)]
+        paths = [f"{self.home}/{table}/{BATCH}={k}" for k in range(base + 1, upto + 1)]
         if paths:
-            later = _read(self.spark, f"{self.root}/{table}", paths)
+            later = _read(self.spark, f"{self.home}/{table}", paths)
             if later is not None:
                 parts.append(later)
         if not parts:
