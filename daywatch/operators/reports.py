@@ -56,8 +56,9 @@ def flagged_events(events: DataFrame, keys: DataFrame, entity: str, date_col: st
 
     The flagged keys are materialized and counted first: a bounded key set is
     broadcast so the event table is filtered where it is read, without a
-    shuffle; a larger one falls back to a shuffled semi-join, where adaptive
-    execution splits skewed partitions.
+    shuffle; a larger one falls back to a shuffled semi-join, where Spark's
+    runtime Bloom filter on the key side prunes event rows before the shuffle
+    and adaptive execution splits skewed partitions.
     """
     small = materialize(keys.where(_joinable(entity, date_col)))
     kept = events.join(broadcast_if_small(small), [entity, date_col], "left_semi")
