@@ -413,3 +413,36 @@ SELECT d.l_suppkey, d.transaction_date, d.txn_count, a.z_score, a.mean_count, a.
        a.z_score IS NOT NULL AS is_anomaly
 FROM daily d LEFT JOIN a ON d.l_suppkey = a.l_suppkey AND d.transaction_date = a.transaction_date
 ORDER BY d.l_suppkey ASC NULLS FIRST, d.transaction_date ASC LIMIT 5000"""
+
+# Iterative trimming as a recursive query: each step rescores, over its unflagged
+# days, only the orders that gained a flag in the previous step; an order's last
+# step holds its final flags, and statistics use its final unflagged days.
+TRIMMED_ANOMALIES = f"""WITH RECURSIVE {EV},
+daily AS (SELECT orderservice, transaction_date, COUNT(*) AS txn_count FROM ev
+          WHERE transaction_date IS NOT NULL GROUP BY ALL),
+trim(step, orderservice, transaction_date, txn_count, rnd) AS (
+  SELECT 0, orderservice, transaction_date, txn_count, CAST(NULL AS INTEGER) FROM daily
+  UNION ALL
+  SELECT step + 1, orderservice, transaction_date, txn_count, new_rnd FROM (
+    SELECT *, bool_or(new_rnd IS NOT NULL AND rnd IS NULL) OVER (PARTITION BY orderservice) AS moved FROM (
+      SELECT *, CASE WHEN rnd IS NULL AND n >= 10 AND txn_count >= 1 AND n * q - s * s > 0
+                      AND (n * txn_count - s) * (n * txn_count - s) >= 9 * (n * q - s * s)
+                     THEN step ELSE rnd END AS new_rnd
+      FROM (SELECT *, SUM(CASE WHEN rnd IS NULL THEN 1 ELSE 0 END) OVER w AS n,
+                      SUM(CASE WHEN rnd IS NULL THEN txn_count ELSE 0 END) OVER w AS s,
+                      SUM(CASE WHEN rnd IS NULL THEN CAST(txn_count AS HUGEINT) * txn_count ELSE 0 END) OVER w AS q
+            FROM trim WINDOW w AS (PARTITION BY orderservice))))
+  WHERE moved),
+last AS (SELECT * FROM trim QUALIFY step = max(step) OVER (PARTITION BY orderservice)),
+fin AS (SELECT *, SUM(CASE WHEN rnd IS NULL THEN 1 ELSE 0 END) OVER w AS n,
+               SUM(CASE WHEN rnd IS NULL THEN txn_count ELSE 0 END) OVER w AS s,
+               SUM(CASE WHEN rnd IS NULL THEN CAST(txn_count AS HUGEINT) * txn_count ELSE 0 END) OVER w AS q
+        FROM last WINDOW w AS (PARTITION BY orderservice))
+SELECT orderservice, transaction_date, CAST(txn_count AS BIGINT) AS txn_count,
+       CASE WHEN n > 0 THEN CAST(s AS DOUBLE) / n END AS mean_count,
+       CASE WHEN n > 0 THEN sqrt(CAST(n * q - s * s AS DOUBLE)) / n END AS std_count,
+       CAST(n AS BIGINT) AS days_observed,
+       CASE WHEN n > 0 THEN (CASE WHEN n * q - s * s = 0 THEN 0.0
+            ELSE CAST(n * txn_count - s AS DOUBLE) / sqrt(CAST(n * q - s * s AS DOUBLE)) END) END AS z_score,
+       CAST(rnd AS INTEGER) AS round
+FROM fin WHERE rnd IS NOT NULL"""

@@ -58,6 +58,7 @@ CASES = [
     (detector.deduplicated_anomalies, R.DEDUPLICATED_ANOMALIES),
     (detector.trailing_anomalies, R.TRAILING_ANOMALIES),
     (detector.robust_anomalies, R.ROBUST_ANOMALIES),
+    (detector.trimmed_anomalies, R.TRIMMED_ANOMALIES),
     (detector.unknown_orders, R.UNKNOWN_ORDERS),
     (detector.redelivery, R.REDELIVERY),
     (detector.late_profile, R.LATE_PROFILE),
