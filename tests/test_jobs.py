@@ -76,6 +76,7 @@ def test_state_merge_equals_latest_versions(spark, raw, tmp_path, n, every):
 
 
 def test_state_merge_keeps_higher_revision_only(spark, tmp_path):
+    # made-up transaction revisions arriving in two batches
     cols = "txn_id long, revision int, orderservice string, ingested_at timestamp"
     t0 = dt.datetime(2025, 1, 1)
     first = spark.createDataFrame([(1, 2, "new", t0), (2, 1, "a", t0)], cols)

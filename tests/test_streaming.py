@@ -17,7 +17,8 @@ T0 = dt.datetime(2025, 1, 1, 12, 0)
 
 
 def _rows(spec, ingested):
-    """``spec``: (order, day offset, count); timestamps as raw text."""
+    """Made-up feed rows for the tests. ``spec``: (order, day offset, count);
+    timestamps as raw text."""
     out = []
     txn = 0
     for order, day, count in spec:
