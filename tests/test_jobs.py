@@ -146,3 +146,15 @@ def test_jobs_on_an_empty_feed(spark, small, tmp_path):
     assert (m["total_txns"], m["flagged_days"], m["flagged_txns"], m["flagged_share"]) == (0, 0, 0, 0.0)
     assert report.bounds.collect()[0]["min_date"] is None
     assert report.ranking.count() == 0 and report.series.count() == 0
+
+
+def test_curated_load_keeps_days_it_does_not_cover(spark, small, tmp_path):
+    out = str(tmp_path / "curated-dynamic")
+    first = jobs.curated_load(spark, small, out=out)
+    n = first.count()
+    # a made-up day outside the feed, written as if by an earlier load
+    extra = first.limit(3).withColumn("transaction_date", F.lit(dt.date(1999, 1, 1)))
+    extra.write.mode("append").partitionBy("transaction_date").parquet(f"{out}/transactions")
+    again = jobs.curated_load(spark, small, out=out)
+    assert again.count() == n + 3
+    assert again.where(F.col("transaction_date") == F.lit(dt.date(1999, 1, 1))).count() == 3
