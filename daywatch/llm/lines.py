@@ -13,10 +13,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daywatch.llm.links import connected_groups, in_blocks, linked_pairs, shared_buckets
+from daywatch.llm.links import connected_groups, in_blocks, linked_pairs, possible_matches
 from daywatch.llm.words import WORD_BASE, chunks_of_words, ranged_hashes
 from daywatch.runtime import materialize
 
@@ -116,6 +116,31 @@ def _block_keys(sim: str) -> Column:
     return F.array(*keys)
 
 
+def _near_hashes(sims: DataFrame) -> DataFrame:
+    """(sim, group) of the hashes with others at most three bits away, directly or through others."""
+    entries = sims.select("sim", F.explode(_block_keys("sim")).alias("bucket"))
+    shared = materialize(entries.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").select("bucket", "sim"))
+    other = shared.withColumnRenamed("sim", "b")
+    near = (F.col("sim") < F.col("b")) & (F.bit_count(F.col("sim").bitwiseXOR(F.col("b"))) <= BITS_APART)
+    links = shared.join(other, "bucket").where(near).select(F.col("sim").alias("a"), "b")
+    return connected_groups(links).withColumnRenamed("node", "sim")
+
+
+def _first_lines(lines: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """(content, stays): for the content of every line, the place (doc, line) of the one line of its group that stays."""
+    firsts = materialize(lines.where("content != 0").groupBy("content").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("sim").alias("sim")))
+    near = firsts.join(_near_hashes(firsts.select("sim").distinct()), "sim", "left").withColumn("bucket", F.coalesce("group", "sim"))
+    several = near.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    wanted = materialize(near.join(several, "bucket").select("bucket", F.col("content").alias("id"), "sim", "first.*"))
+    plain = F.regexp_replace(F.lower(F.get(F.split("text", "\n"), F.col("line"))), r"[^\p{L}\p{N}]+", " ")
+    read = possible_matches(texts, "doc", wanted.select(F.col("doc").alias("id"))).join(wanted, "doc")
+    compared = materialize(read.select("bucket", "id", "sim", plain.alias("line")).withColumn("weight", F.length("line") + 1))
+    tasks = in_blocks(compared, "weight", TASK_CHARS).select("bucket", "part", "id", "sim", "line")
+    groups = connected_groups(tasks.groupBy("bucket", "part").applyInArrow(_links_within(least), "a long, b long"))
+    grouped = firsts.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("group", F.coalesce("group", "content"))
+    return grouped.join(grouped.groupBy("group").agg(F.min("first").alias("stays")), "group").select("content", "stays")
+
+
 def drop_repeated_lines(docs: DataFrame, *, least: float = 0.9, least_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the lines that stand, equal or nearly so, earlier in the corpus.
 
@@ -127,29 +152,18 @@ def drop_repeated_lines(docs: DataFrame, *, least: float = 0.9, least_words: int
     have no lines.  ``id`` must not repeat."""
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     lines = materialize(texts.select("doc", F.posexplode(_line_hashes(least_words)("text")).alias("line", "hash")).select("doc", "line", "hash.*"))
-    firsts = lines.where("content != 0").groupBy("content").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("sim").alias("sim"))
-    firsts = materialize(firsts)
-    near = materialize(shared_buckets(firsts.select(F.col("content").alias("id"), F.explode(_block_keys("sim")).alias("bucket"))))
-    wanted = firsts.join(near.select(F.col("id").alias("content")).distinct(), "content", "left_semi").select("content", "sim", "first.*")
-    plain = F.regexp_replace(F.lower(F.get(F.split("text", "\n"), F.col("line"))), r"[^\p{L}\p{N}]+", " ")
-    compared = wanted.join(texts, "doc").select(F.col("content").alias("id"), "sim", plain.alias("line"))
-    sized = materialize(near.join(compared, "id").withColumn("weight", F.length("line") + 1))
-    tasks = in_blocks(sized, "weight", TASK_CHARS).select("bucket", "part", "id", "sim", "line")
-    groups = connected_groups(tasks.groupBy("bucket", "part").applyInArrow(_links_within(least), "a long, b long"))
-    grouped = firsts.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("group", F.coalesce("group", "content"))
-    stays = grouped.groupBy("group").agg(F.min("first").alias("stays"))
-    told = grouped.join(stays, "group").select("content", "stays")
-    kept = lines.join(told, "content", "left").withColumn("keep", F.col("stays").isNull() | (F.col("stays") == F.struct("doc", "line")))
-    by_doc = kept.groupBy("doc").agg(
-        F.count("*").alias("_lines"), F.sort_array(F.collect_list(F.when(F.col("keep"), F.col("line")))).alias("_kept")
-    )
-    joined = docs.join(by_doc.withColumnRenamed("doc", "_doc"), F.col(id_col) == F.col("_doc"), "left")
-    rest = F.transform("_kept", lambda i: F.get(F.col("_split"), i))
-    changed = joined.withColumn("_split", F.when(F.size("_kept") < F.col("_lines"), F.split(text_col, "\n")))
-    return changed.withColumns(
+    kept = lines.join(_first_lines(lines, texts, least), "content", "left")
+    gone = kept.where(F.col("stays") != F.struct("doc", "line")).groupBy(F.col("doc").alias("id")).agg(F.collect_list("line").alias("_gone"))
+    gone = materialize(gone)
+    parted = docs.withColumn("_split", F.split(text_col, "\n"))
+    whole = possible_matches(parted, id_col, gone, "left_anti").withColumn("_gone", F.lit(None).cast("array<int>"))
+    cut = possible_matches(parted, id_col, gone).join(gone, F.col(id_col) == F.col("id"), "left").select(whole.columns)
+    left = F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), "_gone")
+    rest = F.array_join(F.transform(left, lambda i: F.get(F.col("_split"), i)), "\n")
+    return cut.unionByName(whole).withColumns(
         {
-            text_col: F.when(F.col("_split").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col(text_col)),
-            "lines": F.coalesce("_lines", F.lit(0)),
-            "removed_lines": F.coalesce(F.col("_lines") - F.size("_kept"), F.lit(0)),
+            text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(rest),
+            "lines": F.coalesce(F.size("_split"), F.lit(0)),
+            "removed_lines": F.coalesce(F.size("_gone"), F.lit(0)),
         }
-    ).drop("_doc", "_lines", "_kept", "_split")
+    ).drop("_split", "_gone")

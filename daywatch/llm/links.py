@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 from daywatch.runtime import materialize
 
 
+#: Ids are told apart only by one of so many slots when rows are filtered before a join.
+SLOTS = 1 << 20
+
+
+def possible_matches(rows: DataFrame, id_col: str, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose id may be in the column ``id`` of ``wanted``, or surely is not (``how="left_anti"``).
+
+    This spares most other rows a shuffle when few are wanted.  What is sent to every
+    task are at most ``SLOTS`` numbers, however many ids are wanted; a join on the
+    ids themselves must follow."""
+    slots = wanted.select(F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(SLOTS)).alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(SLOTS)) == F.col("_slot"), how)
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """(node, group) for every node of ``links`` (columns ``a`` and ``b``), the group being its smallest node.
 

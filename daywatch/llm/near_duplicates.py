@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.llm.bagminhash import GOLDEN, bands, occurrences, shingles, signatures
-from daywatch.llm.links import connected_groups, in_blocks, linked_pairs, shared_buckets
+from daywatch.llm.links import connected_groups, in_blocks, linked_pairs, possible_matches, shared_buckets
 from daywatch.llm.words import mix
 from daywatch.runtime import materialize
 
@@ -90,7 +90,7 @@ def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8, shingle: int
     firsts = materialize(known.groupBy("digest").agg(F.min("id").alias("first")))
     single = known.join(firsts, F.col("id") == F.col("first"), "left_semi")
     members = materialize(shared_buckets(single.select("id", F.explode("bands").alias("bucket"))))
-    texts = docs.join(members.select("id").distinct(), "id", "left_semi")
+    texts = possible_matches(docs, "id", members).join(members.select("id").distinct(), "id", "left_semi")
     sets = texts.select("id", _shingle_sets(shingle)("text").alias("elements"))
     sized = members.join(sets, "id").withColumn("weight", F.length("elements") / 8)
     tasks = in_blocks(materialize(sized), "weight", TASK_SHINGLES).select("bucket", "part", "id", "elements")

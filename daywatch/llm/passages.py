@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daywatch.llm.links import possible_matches
 from daywatch.llm.words import WORD_BASE, Words, chunks_of_words, ranged_hashes
 from daywatch.runtime import materialize
 
@@ -164,8 +165,8 @@ def drop_repeated_passages(docs: DataFrame, *, size: int = 50, id_col: str = "do
     copies = known.select("id", "digest").join(firsts, "digest").where("id != first").select("id")
     held = known.join(firsts, F.col("id") == F.col("first"), "left_semi").select("id", F.explode("prefixes").alias("prefix"))
     shared = held.groupBy("prefix").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("prefix")
-    wanted = held.join(shared, "prefix").groupBy("id").agg(F.collect_set("prefix").alias("prefixes"))
-    stretches = materialize(docs.join(wanted, "id").select("id", "text", "prefixes").mapInArrow(_stretches(size), "id long, start long, prefix long, words binary").withColumn("content", F.xxhash64("prefix", "words")))
+    wanted = materialize(held.join(shared, "prefix").groupBy("id").agg(F.collect_set("prefix").alias("prefixes")))
+    stretches = materialize(possible_matches(docs, "id", wanted).join(wanted, "id").select("id", "text", "prefixes").mapInArrow(_stretches(size), "id long, start long, prefix long, words binary").withColumn("content", F.xxhash64("prefix", "words")))
     # A stretch that many documents have is one in the trees.
     distinct = materialize(stretches.groupBy("prefix", "content").agg(F.min("id").alias("first"), F.first("words").alias("words")))
     total = distinct.agg(F.sum(F.length("words") / 8)).first()[0] or 0
