@@ -25,6 +25,14 @@ def possible_matches(rows: DataFrame, id_col: str, wanted: DataFrame, how: str =
     return rows.join(F.broadcast(slots), F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(SLOTS)) == F.col("_slot"), how)
 
 
+#: Links handled by one task.
+TASK_LINKS = 500_000
+
+
+def _fingerprint(links: DataFrame) -> tuple[int, int | None]:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """(node, group) for every node of ``links`` (columns ``a`` and ``b``), the group being its smallest node.
 
@@ -33,8 +41,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     of rounds that grows with the logarithm of a group's size.  Only the smallest
     neighbour is gathered per node, so a node may have any number of links."""
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    before = None
+    before, (size, _) = None, _fingerprint(links)
     while True:
+        # Few links fit one task, which then needs no shuffle.
+        links = links.coalesce(1 + size // TASK_LINKS)
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
@@ -44,10 +54,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
         links = materialize(small.where("a > b").distinct())
-        after = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        after = _fingerprint(links)
         if after == before:
             break
-        before = after
+        before, size = after, after[0]
     nodes = links.select(F.col("a").alias("node"), F.col("b").alias("group"))
     return nodes.union(links.select("b", "b").distinct())
 
