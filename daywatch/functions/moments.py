@@ -50,6 +50,23 @@ def z_of(dev: Column, v: Column) -> Column:
 
 
 def reaches(dev: Column, v: Column, z: Column | float) -> Column:
-    """``|dev / sqrt(v)| >= z`` compared exactly; never true when ``v`` is 0."""
+    """``|dev / sqrt(v)| >= z`` compared exactly; never true when ``v`` is 0.
+
+    The square of the deviation is a whole number, so it reaches the bound exactly
+    if it reaches the bound rounded up.  Rounding to a whole number otherwise, as a
+    plain comparison of the two decimals does, could flag days just below ``z``.
+    """
     t = (F.lit(z) if not isinstance(z, Column) else z).cast(THRESHOLD)
-    return (v > 0) & ((dev * dev) >= (t * t) * v)
+    return (v > 0) & ((dev * dev) >= F.ceil((t * t) * v))
+
+
+def extremity(dev: Column, v: Column) -> list[Column]:
+    """Sort keys that order ``dev^2 / v`` exactly to 24 decimals: its whole part and two runs of 12 digits.
+
+    Equal scores have equal keys, where the last bit of a floating-point score may
+    differ.  All are 0 when ``v`` is 0."""
+    keys, rest = [], (dev * dev).cast(EXACT)
+    for _ in range(3):
+        keys.append(F.when(v > 0, ((rest - rest % v) / v).cast(EXACT)).otherwise(0))
+        rest = ((rest % v) * F.lit(10**12).cast("decimal(13,0)")).cast(EXACT)
+    return keys

@@ -20,6 +20,7 @@ from daywatch.operators.scoring import (
     DEFAULT,
     Thresholds,
     flag_condition,
+    most_extreme_first,
 )
 from daywatch.runtime import broadcast_if_small, materialize
 
@@ -71,15 +72,16 @@ def ranked(anomalies: DataFrame, entity: str, date_col: str = DATE, limit: int |
     With a ``limit`` the ordered cut runs as a top-k (each task keeps only its
     best ``limit`` rows) and ``rank`` numbers the survivors.  Without one the
     whole set is range-partitioned and sorted, and ``rank`` comes from per
-    partition offsets, so no single task holds every row.
+    partition offsets, so no single task holds every row.  Scores are compared
+    exactly, so rows need to be scored with ``keep_exact``.
     """
-    order = [F.abs(F.col("z_score")).desc(), F.col(entity).asc_nulls_first(), F.col(date_col).asc()]
+    order = [*most_extreme_first(), F.col(entity).asc_nulls_first(), F.col(date_col).asc()]
     cols = [entity, date_col, *ANOMALY_COLUMNS]
     if limit is not None:
-        top = anomalies.select(*cols).orderBy(*order).limit(limit)
+        top = anomalies.orderBy(*order).limit(limit)
         rank = F.row_number().over(Window.orderBy(*order)).cast("int")
         return top.select(rank.alias("rank"), *cols)
-    return _global_rank(anomalies.select(*cols), order)
+    return _global_rank(anomalies, order).select("rank", *cols)
 
 
 def _global_rank(df: DataFrame, order: list[Column]) -> DataFrame:

@@ -98,9 +98,15 @@ def flag_condition(
     )
 
 
-def flag_days(scored_exact: DataFrame, t: Thresholds = DEFAULT, count_col: str = COUNT) -> DataFrame:
-    """Keep flagged days of exactly scored rows and drop the exact helpers."""
-    return scored_exact.where(flag_condition(t.z, t.min_days, t.min_count, count_col)).drop(_DEV, _VAR)
+def flag_days(scored_exact: DataFrame, t: Thresholds = DEFAULT, count_col: str = COUNT, keep_exact: bool = False) -> DataFrame:
+    """Keep flagged days of exactly scored rows; drop the exact helpers unless a ranking needs them."""
+    flagged = scored_exact.where(flag_condition(t.z, t.min_days, t.min_count, count_col))
+    return flagged if keep_exact else flagged.drop(_DEV, _VAR)
+
+
+def most_extreme_first() -> list[Column]:
+    """Descending ``|z_score|`` compared exactly, for rows scored with ``keep_exact``."""
+    return [key.desc() for key in M.extremity(F.col(_DEV), F.col(_VAR))]
 
 
 def detect(
@@ -108,6 +114,7 @@ def detect(
     entity: str,
     t: Thresholds = DEFAULT,
     date_col: str = DATE,
+    keep_exact: bool = False,
 ) -> DataFrame:
     """Flagged (entity, day) rows with count, baseline and z-score.
 
@@ -115,7 +122,7 @@ def detect(
     days_observed, z_score.
     """
     daily = daily_counts(events, entity, date_col)
-    return flag_days(score_days(daily, entity, keep_exact=True), t)
+    return flag_days(score_days(daily, entity, keep_exact=True), t, keep_exact=keep_exact)
 
 
 def scored_events(events: DataFrame, entity: str, date_col: str = DATE) -> DataFrame:

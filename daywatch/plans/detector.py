@@ -10,6 +10,7 @@ from daywatch.functions.keys import canonical_key
 from daywatch.operators import baselines, reports, scope, sketches, versions
 from daywatch.operators.scoring import (
     COUNT,
+    DATE,
     DEFAULT,
     Thresholds,
     daily_counts,
@@ -119,7 +120,7 @@ def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_anomalies(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """The 1,000 most extreme flagged order-days, ranked."""
-    return reports.ranked(order_anomalies(spark, data_dir), ENTITY, limit=limit)
+    return reports.ranked(detect(feed.dated_events(spark, data_dir), ENTITY, keep_exact=True), ENTITY, limit=limit)
 
 
 def headline(spark: SparkSession, data_dir: str, t: Thresholds = DEFAULT, **scope_args) -> DataFrame:
@@ -174,7 +175,7 @@ def workshop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged order-days nobody has reviewed, most extreme first."""
     reviews = read_table(spark, data_dir, "case_reviews")
-    open_days = reports.unreviewed(order_anomalies(spark, data_dir), reviews, ENTITY)
+    open_days = reports.unreviewed(detect(feed.dated_events(spark, data_dir), ENTITY, keep_exact=True), reviews, ENTITY)
     return reports.ranked(open_days, ENTITY, limit=None)
 
 
@@ -321,3 +322,25 @@ def restatements(spark: SparkSession, data_dir: str, cutoff: str = AS_OF) -> Dat
         F.col("then_count").alias("txn_count_then"),
         F.col("now_count").alias("txn_count_now"),
     )
+
+
+# -- finer entities -----------------------------------------------------------------
+
+
+def weekday_anomalies(spark: SparkSession, data_dir: str, t: Thresholds = DEFAULT) -> DataFrame:
+    """Order-days unusual among the same weekdays of their order, so that quiet
+    weekends are no dips and do not hide bursts."""
+    daily = order_daily_counts(spark, data_dir).where(F.col(DATE).isNotNull()).withColumn("_weekday", F.dayofweek(DATE))
+    return flag_days(score_days(daily, [ENTITY, "_weekday"], keep_exact=True), t).drop("_weekday")
+
+
+def channel_payment_anomalies(spark: SparkSession, data_dir: str, t: Thresholds = DEFAULT) -> DataFrame:
+    """Days on which an order has unusually many or few transactions through one
+    channel, or by one payment method.
+
+    The feed is counted once by both; the counts are then summed for each."""
+    both = feed.dated_events(spark, data_dir).groupBy(ENTITY, "channel", "payment_method", DATE).agg(F.count(F.lit(1)).alias("n"))
+    kinds = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in ("channel", "payment_method")])
+    each = both.select(ENTITY, DATE, "n", F.inline(kinds))
+    daily = each.groupBy("dimension", ENTITY, "value", DATE).agg(F.sum("n").alias("txn_count"))
+    return flag_days(score_days(daily, ["dimension", ENTITY, "value"], keep_exact=True), t)

@@ -34,10 +34,10 @@ def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 def _write_by_day(df: DataFrame, path: str, replace: str = "static") -> None:
     """Write partitioned by day.  ``static`` replaces the whole table; ``dynamic``
-    replaces only the days present in ``df``.  Each task writes the days it holds,
-    so a busy day is spread over many tasks instead of funnelled into one."""
+    replaces only the days present in ``df``.  Rebalancing gathers the rows of a
+    quiet day into one file and splits a busy day over several tasks."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", DATE).write.mode("overwrite")
         .option("partitionOverwriteMode", replace)
         .partitionBy(DATE)
         .parquet(path)
@@ -81,7 +81,7 @@ def build_dashboard(
         bounds=scope.date_bounds(events),
         picklist=scope.entity_picklist(in_range, entity, pick),
         metrics=reports.summarize(scored, entity, t),
-        ranking=reports.ranked(flag_days(scored, t), entity, limit=top),
+        ranking=reports.ranked(flag_days(scored, t, keep_exact=True), entity, limit=top),
         series=reports.annotate(scored, entity, t),
     )
 
@@ -107,9 +107,7 @@ def nightly_scan(spark: SparkSession, data_dir: str, out: str | None = None, t:
     readable, bad = split_malformed(raw)
     quarantine_view(bad).write.mode("overwrite").parquet(f"{out}/quarantine")
     anomalies = detect(scope.between_dates(prepare_events(readable)), ENTITY, t)
-    # Flagged days are few per day (at most one per entity), so each day's rows
-    # are gathered into one task and written as one file.
-    _write_by_day(anomalies.repartition(DATE), f"{out}/anomalies")
+    _write_by_day(anomalies, f"{out}/anomalies")
     return _read_back(spark, f"{out}/anomalies", anomalies)
 
 
@@ -132,7 +130,8 @@ def curated_load(spark: SparkSession, data_dir: str, out: str | None = None) ->
     )
     undated.write.mode("overwrite").parquet(f"{out}/quarantine")
     _write_by_day(dated, f"{out}/transactions", replace="dynamic")
-    return _read_back(spark, f"{out}/transactions", dated)
+    # Days that only earlier loads covered are in the table, but not in this load.
+    return _read_back(spark, f"{out}/transactions", dated).join(materialize(dated.select(DATE).distinct()), DATE, "left_semi").select(*dated.columns)
 
 
 def flagged_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -153,19 +152,21 @@ def feed_flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- incremental refresh --------------------------------------------------------
 
 
-def _next_rows(raw: DataFrame, high_water, until) -> DataFrame:
+def _next_rows(raw: DataFrame, high_water: int | None, until: int | None) -> DataFrame:
+    """Rows ingested in between.  Instants are microseconds since 1970 in UTC, so
+    that the time zone of the process that runs the job plays no part."""
     cond = F.lit(True)
     if high_water is not None:
-        cond = cond & (F.col("ingested_at") > F.lit(high_water))
+        cond = cond & (F.col("ingested_at") > F.timestamp_micros(F.lit(high_water)))
     if until is not None:
-        cond = cond & (F.col("ingested_at") <= F.lit(until))
+        cond = cond & (F.col("ingested_at") <= F.timestamp_micros(F.lit(until)))
     return raw.where(cond)
 
 
 def refresh_once(
     raw: DataFrame,
     root: str,
-    until=None,
+    until: int | None = None,
     entity: str = ENTITY,
     t: Thresholds = DEFAULT,
     snapshot_every: int | None = 8,
@@ -181,7 +182,7 @@ def refresh_once(
     log = BatchLog(spark, root)
     last, high_water = log.last_commit()
     new = _next_rows(raw, high_water, until)
-    bound = new.agg(F.max("ingested_at")).collect()[0][0]
+    bound = new.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
     if bound is None:
         return False
     batch = last + 1
@@ -212,14 +213,11 @@ def stored_anomalies(spark: SparkSession, root: str, entity: str = ENTITY) -> Da
     return log.current("anomalies", "touched", [entity], last)
 
 
-def ingestion_months(raw: DataFrame) -> list:
+def ingestion_months(raw: DataFrame) -> list[int]:
     """End of each ingestion month present, as refresh bounds for a backlog."""
-    months = raw.select(F.date_trunc("month", "ingested_at").alias("m")).distinct().orderBy("m").collect()
-    return [
-        r["m"].replace(year=r["m"].year + (r["m"].month == 12), month=r["m"].month % 12 + 1)
-        for r in months
-        if r["m"] is not None
-    ]
+    month = F.date_trunc("month", "ingested_at")
+    end = F.unix_micros(F.add_months(month, 1).cast("timestamp"))
+    return [r["end"] for r in raw.where("ingested_at is not null").select(end.alias("end")).distinct().orderBy("end").collect()]
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -243,7 +241,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, out: str | None = No
 def merge_once(
     raw: DataFrame,
     root: str,
-    until=None,
+    until: int | None = None,
     key: str = "txn_id",
     version: str = "revision",
     snapshot_every: int | None = 8,
@@ -255,7 +253,7 @@ def merge_once(
     log = BatchLog(spark, root)
     last, high_water = log.last_commit()
     new = _next_rows(raw, high_water, until)
-    bound = new.agg(F.max("ingested_at")).collect()[0][0]
+    bound = new.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
     if bound is None:
         return False
     batch = last + 1

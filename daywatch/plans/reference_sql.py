@@ -132,7 +132,12 @@ FLAGGED_DAYS = f"SELECT orderservice, transaction_date FROM ({ANOMALIES})"
 FLAGGED_ROWS = f"""WITH {EV}, f AS ({ANOMALIES})
 SELECT ev.* FROM ev JOIN f ON ev.orderservice = f.orderservice AND ev.transaction_date = f.transaction_date"""
 
-TOP_ANOMALIES = f"""SELECT CAST(row_number() OVER (ORDER BY abs(z_score) DESC, orderservice ASC NULLS FIRST,
+# The squared z-score as a whole number of 1e-20, from whole-number moments, so that equal scores tie.
+EXTREMITY = """(CAST(round(days_observed * txn_count - mean_count * days_observed) AS HUGEINT)
+  * CAST(round(days_observed * txn_count - mean_count * days_observed) AS HUGEINT) * 100000000000000000000::HUGEINT
+  // CAST(round(pow(std_count * days_observed, 2)) AS HUGEINT))"""
+
+TOP_ANOMALIES = f"""SELECT CAST(row_number() OVER (ORDER BY {EXTREMITY} DESC, orderservice ASC NULLS FIRST,
   transaction_date ASC) AS INTEGER) AS rank, * FROM ({ANOMALIES})
 ORDER BY rank LIMIT 1000"""
 
@@ -198,7 +203,7 @@ WORKSHOP_SUMMARY = f"""SELECT workshop_id, any_value(workshop_name) AS workshop_
   COUNT(DISTINCT orderservice) AS flagged_orderservices, max(abs(z_score)) AS max_abs_z
 FROM ({ENRICHED}) GROUP BY workshop_id"""
 
-REVIEW_QUEUE = f"""SELECT row_number() OVER (ORDER BY abs(z_score) DESC, orderservice ASC NULLS FIRST,
+REVIEW_QUEUE = f"""SELECT row_number() OVER (ORDER BY {EXTREMITY} DESC, orderservice ASC NULLS FIRST,
   transaction_date ASC) AS rank, * FROM ({ANOMALIES}) a
 WHERE NOT EXISTS (SELECT 1 FROM case_reviews r
                   WHERE r.orderservice = a.orderservice AND r.service_date = a.transaction_date)"""
@@ -402,7 +407,7 @@ _SUPPLIER_DAYS = """daily AS (
 SUPPLIER_TOP_ANOMALIES = f"""WITH {_SUPPLIER_DAYS},
 {_scored("daily", "l_suppkey")},
 f AS (SELECT {ANOMALY_COLS.format(k="l_suppkey")} FROM sc WHERE days_observed >= 10 AND txn_count >= 1 AND {_reach(2.0)})
-SELECT CAST(row_number() OVER (ORDER BY abs(z_score) DESC, l_suppkey ASC NULLS FIRST, transaction_date ASC) AS INTEGER)
+SELECT CAST(row_number() OVER (ORDER BY {EXTREMITY} DESC, l_suppkey ASC NULLS FIRST, transaction_date ASC) AS INTEGER)
        AS rank, * FROM f
 ORDER BY rank LIMIT 1000"""
 

@@ -52,7 +52,7 @@ def supplier_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 most extreme supplier-days at z 2.  Many days share the same
     |z| around the cut, so the entity-then-day tie-break decides which are in."""
     t = Thresholds(z=2.0)
-    return reports.ranked(flag_days(_supplier_scored(spark, data_dir), t), "l_suppkey", limit=1000)
+    return reports.ranked(flag_days(_supplier_scored(spark, data_dir), t, keep_exact=True), "l_suppkey", limit=1000)
 
 
 def supplier_capped_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,17 +22,17 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch"
 # Version of the folder layout below; state written under another layout is
 # never read, so a library upgrade cannot misread older commit records.
-LAYOUT = 3
+LAYOUT = 4
 
 # The batch number is the folder name, so it is not stored in the files.
-# ``base`` is the batch whose snapshot readers start from (0: no snapshot yet).
+# ``high_water`` is in microseconds since 1970 in UTC; ``base`` is the batch whose snapshot readers start from (0: no snapshot yet).
 COMMIT_SCHEMA = StructType(
-    [StructField("high_water", TimestampType(), True), StructField("base", LongType(), True)]
+    [StructField("high_water", LongType(), True), StructField("base", LongType(), True)]
 )
 
 

@@ -18,8 +18,6 @@ _UNRESOLVED = (
     "REQUIRES_SINGLE_PART_NAMESPACE",
     "SCHEMA_NOT_FOUND",
     "CATALOG_NOT_FOUND",
-    "INVALID_IDENTIFIER",
-    "PARSE_SYNTAX_ERROR",
 )
 
 
@@ -60,7 +58,7 @@ def read_first_table(spark: SparkSession, names: Sequence[str]) -> tuple[str, Da
         df = try_table(spark, name)
         if df is not None:
             return name, df
-    raise TableNotFound(f"Table not found. Tried: {', '.join(names)}")
+    raise TableNotFound(f"none of these tables exists: {', '.join(names)}")
 
 
 def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -72,7 +70,7 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     present = set(df.columns)
     for name in required:
         if name not in present:
-            raise MissingColumn(f"Column '{name}' not found in the source table")
+            raise MissingColumn(f"an event source needs the column '{name}'")
     return df
 
 
@@ -88,6 +86,17 @@ VERIFY_SCHEMA = StructType(
 )
 
 
+def _spelled_alike(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog has the name in just this spelling; Spark itself ignores case."""
+    *space, table = name.replace("`", "").split(".")
+    try:
+        return table in {t.name for t in spark.catalog.listTables(".".join(space) or None)}
+    except AnalysisException as err:
+        if _unresolved(err):
+            return False
+        raise
+
+
 def verify_tables(
     spark: SparkSession,
     names: Sequence[str],
@@ -97,13 +106,13 @@ def verify_tables(
     """One row per candidate name: does it resolve, does it carry the two required
     columns, and is it the table the analysis would read (the first found).
 
-    Only catalog metadata is read, never table rows; a missing table or column is
+    Names match exactly, case included.  Only catalog metadata is read, never table rows; a missing table or column is
     reported, not raised.
     """
     rows = []
     chosen_done = False
     for pos, name in enumerate(names, start=1):
-        df = try_table(spark, name)
+        df = try_table(spark, name) if _spelled_alike(spark, name) else None
         found = df is not None
         cols = set(df.columns) if found else set()
         chosen = found and not chosen_done

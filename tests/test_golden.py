@@ -1,11 +1,14 @@
 """The detector's semantics on the hand-built fixture."""
 
+import datetime as dt
 import math
+import random
+from fractions import Fraction
 
 import pytest
 
 from daywatch.operators import reports, scope
-from daywatch.operators.scoring import Thresholds, daily_counts, detect, score_days, scored_events
+from daywatch.operators.scoring import Thresholds, daily_counts, detect, flag_days, score_days, scored_events
 from daywatch.sources.normalise import prepare_events
 from tests import golden
 
@@ -97,15 +100,44 @@ def test_annotated_series_marks_joinable_days_only(events):
 
 
 def test_ranking_breaks_ties_by_entity_then_day(events):
-    ranked = reports.ranked(detect(scope.between_dates(events), E), E).collect()
+    ranked = reports.ranked(detect(scope.between_dates(events), E, keep_exact=True), E).collect()
     assert [r["rank"] for r in ranked] == [1, 2, 3, 4]
     # spike, dip and the NULL entity all reach |z| = sqrt(19); NULL sorts first
     assert [r[E] for r in ranked] == [None, "dip", "spike", "edge"]
 
 
 def test_ranking_without_limit_numbers_every_row(events):
-    scored = score_days(daily_counts(scope.between_dates(events), E), E)
+    scored = score_days(daily_counts(scope.between_dates(events), E), E, keep_exact=True)
     ranked = reports.ranked(scored, E, limit=None).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(1, 113))
     mags = [abs(r["z_score"]) for r in ranked]
     assert mags == sorted(mags, reverse=True)
+
+
+def test_equal_scores_rank_by_entity(spark):
+    # 12/sqrt(12) and 36/sqrt(108) are equal, but differ in the last bit as floating-point numbers.
+    exact = "decimal(38,0)"
+    rows = spark.createDataFrame([("b", 12, 12), ("a", 36, 108), ("c", -4, 1), ("d", 0, 0)], f"{E} string, d long, v long")
+    scored = rows.selectExpr(
+        E, "date'2025-01-01' as transaction_date", "1L as txn_count", "1D as mean_count", "1D as std_count", "12L as days_observed",
+        "if(v = 0, 0D, d / sqrt(v)) as z_score", f"cast(d as {exact}) as _dev", f"cast(v as {exact}) as _var",
+    )
+    assert [r[E] for r in reports.ranked(scored, E).collect()] == ["c", "a", "b", "d"]
+
+
+@pytest.mark.parametrize("z", [1.5, 2.5, 3.0, 3.5])
+def test_threshold_is_exact(spark, z):
+    chance = random.Random(6)
+    series = {f"e{i}": [chance.choice((1, 1, 1, 2, 4, 6, 9)) for _ in range(chance.randint(10, 16))] for i in range(300)}
+    # The last day's score is 2.49981.
+    series["just below"] = [1, 1, 2, 4, 1, 1, 1, 1, 1, 6]
+    rows = [(e, dt.date(2025, 1, 1 + day), c) for e, counts in series.items() for day, c in enumerate(counts)]
+    daily = spark.createDataFrame(rows, f"{E} string, transaction_date date, txn_count long")
+    got = {(r[E], r["transaction_date"]) for r in flag_days(score_days(daily, E, keep_exact=True), Thresholds(z=z)).collect()}
+    want = set()
+    for e, day, c in rows:
+        n, s, q = len(series[e]), sum(series[e]), sum(x * x for x in series[e])
+        spread = n * q - s * s
+        if spread and Fraction((n * c - s) ** 2, spread) >= Fraction(z) ** 2:
+            want.add((e, day))
+    assert got == want

@@ -33,7 +33,7 @@ def _cuts(raw, n):
     if n == 1:
         return []
     qs = raw.select(F.percentile_approx(F.unix_micros("ingested_at"), [i / n for i in range(1, n)], 1000)).collect()[0][0]
-    return [dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=q) for q in qs]
+    return list(qs)
 
 
 @pytest.mark.parametrize("n,every", [(1, None), (3, None), (7, 2), (7, 8)])
@@ -156,5 +156,7 @@ def test_curated_load_keeps_days_it_does_not_cover(spark, small, tmp_path):
     extra = first.limit(3).withColumn("transaction_date", F.lit(dt.date(1999, 1, 1)))
     extra.write.mode("append").partitionBy("transaction_date").parquet(f"{out}/transactions")
     again = jobs.curated_load(spark, small, out=out)
-    assert again.count() == n + 3
-    assert again.where(F.col("transaction_date") == F.lit(dt.date(1999, 1, 1))).count() == 3
+    assert again.count() == n
+    stored = spark.read.parquet(f"{out}/transactions")
+    assert stored.count() == n + 3
+    assert stored.where(F.col("transaction_date") == F.lit(dt.date(1999, 1, 1))).count() == 3
