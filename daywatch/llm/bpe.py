@@ -29,7 +29,7 @@ ASCII_PATTERN = re.compile(SPLIT_PATTERN.replace(r"\p{L}", "A-Za-z").replace(" ?
 WIDE_PATTERN = regex.compile(SPLIT_PATTERN)
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces and machine states kept before the tables start anew.
-MAX_PIECES, MAX_STEPS = 250_000, 500_000
+MAX_PIECES, MAX_STEPS = 150_000, 200_000
 WAYS = -1
 #: Pieces or tokens handled at once within one long text.
 RUN = 100_000
