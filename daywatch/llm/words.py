@@ -9,14 +9,13 @@ equal hashes everywhere; different words share one with a chance of 2**-64.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed at once; the work arrays take about 50 times this.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = (1 << 21) - 1
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 
@@ -43,24 +42,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(base, -1, 1 << 64)
-    out = []
-    for b in (base, inverse):
-        steps = np.full(size, b, dtype=np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps, dtype=np.uint64))
-    return out[0], out[1]
+#: The longest powers so far of each base; those for longer texts than usual are not kept.
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _sized(n: int) -> int:
-    return 1 << max(12, int(n).bit_length())
+def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of ``base`` and of its inverse."""
+    known = _POWERS.get(base)
+    if known is None or len(known[0]) < size:
+        steps = np.full(1 << max(12, (size - 1).bit_length()), base, dtype=np.uint64)
+        steps[0] = 1
+        up = np.cumprod(steps, dtype=np.uint64)
+        steps[1:] = pow(base, -1, 1 << 64)
+        known = up, np.cumprod(steps, dtype=np.uint64)
+        if size <= CHUNK_BYTES + 1:
+            _POWERS[base] = known
+    return known
 
 
 def ranged_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Hash of ``values[start:end]`` for each given range; equal contents hash equally."""
-    up, down = _powers(base, _sized(len(values)))
+    up, down = _powers(base, len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
