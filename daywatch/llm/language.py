@@ -24,8 +24,8 @@ from daywatch.llm.words import row_chunks
 
 BUCKET_BITS = 15
 LENGTHS = (2, 3, 4)
-#: Texts whose presence vectors are held at once: 256 x 32,768 buckets are 8 MB.
-BATCH = 256
+#: Texts whose presence vectors are held at once: 64 x 32,768 buckets are 2 MB, and 8 MB as they are scored.
+BATCH = 64
 UNDETERMINED = "und"
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed at once; the work arrays take about 50 times this.
-CHUNK_BYTES = (1 << 21) - 1
+CHUNK_BYTES = (1 << 19) - 1
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 
