@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daywatch.llm.links import connected_groups, in_blocks, linked_pairs, possible_matches
+from daywatch.llm.links import connected_groups, linked_pairs, links_in_buckets, possible_matches
 from daywatch.llm.words import WORD_BASE, chunks_of_words, ranged_hashes
 from daywatch.runtime import materialize
 
@@ -33,6 +33,25 @@ PLAIN[ord("A") : ord("Z") + 1] += 32
 PLAIN[ord("0") : ord("9") + 1] = ord("0")
 
 
+#: The bits of every byte value, one in each byte of a word, so that sums count them side by side.
+SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)).view(np.uint64)
+
+
+def simhashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """SimHash of every line: the bits that more than half of its word hashes have.
+
+    Lines have words, and each begins where the one before it ends."""
+    # Counts of up to 255 words fit a byte; longer lines are summed in parts.
+    parts = -(-(last - first) // 255)
+    begin = np.cumsum(parts) - parts
+    at = np.repeat(first - 255 * begin, parts) + 255 * np.arange(parts.sum())
+    bytewise = hashes.view(np.uint8).reshape(-1, 8)
+    ones = np.stack([np.add.reduceat(SPREAD[bytewise[:, i]], at) for i in range(8)], axis=1).view(np.uint8)
+    if len(at) > len(first):
+        ones = np.add.reduceat(ones, begin, axis=0, dtype=np.int32)
+    return np.packbits(ones > ((last - first) // 2)[:, None], axis=1).view(np.uint64).ravel()
+
+
 def _line_hashes(least_words: int):
     """Per text, for each line its content hash and SimHash; 0 and 0 for lines of fewer words."""
 
@@ -50,9 +69,8 @@ def _line_hashes(least_words: int):
             made, sim = np.zeros(len(stops), dtype=np.uint64), np.zeros(len(stops), dtype=np.uint64)
             if long.any():
                 made[long] = ranged_hashes(words.hashes, first[long], last[long], WORD_BASE) | np.uint64(1)
-                bits = np.unpackbits(words.hashes.view(np.uint8)).reshape(-1, 64)
-                ones = np.add.reduceat(bits, np.minimum(first, len(bits) - 1), axis=0, dtype=np.int32)
-                sim = np.packbits(2 * ones > (last - first)[:, None], axis=1).view(np.uint64).ravel()
+                some = last > first
+                sim[some] = simhashes(words.hashes, first[some], last[some])
             content.append(made)
             sims.append(np.where(long, sim, 0))
             counts = np.diff(np.r_[0, np.searchsorted(feeds, words.row_ends)]) + 1
@@ -64,11 +82,22 @@ def _line_hashes(least_words: int):
     return hashed
 
 
+def _common_start(a: str, b: str) -> int:
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def edit_distance(a: str, b: str) -> int:
     """Fewest characters to insert, delete or replace; all rows of a column are worked on as the bits of whole numbers."""
-    start = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    start = _common_start(a, b)
     a, b = a[start:], b[start:]
-    end = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b), strict=False)) if x != y), min(len(a), len(b)))
+    end = _common_start(a[::-1], b[::-1])
     a, b = a[: len(a) - end], b[: len(b) - end]
     if not a or not b:
         return len(a) + len(b)
@@ -88,7 +117,7 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def _links_within(least: float):
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(table: pa.Table) -> np.ndarray:
         ids, texts, sims = table["id"].to_numpy(), table["line"].to_pylist(), table["sim"].to_numpy().view(np.uint64)
 
         def alike(i: int, others: np.ndarray) -> np.ndarray:
@@ -99,8 +128,7 @@ def _links_within(least: float):
                 near[n] = abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most
             return near
 
-        links = np.array(linked_pairs(len(ids), alike), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+        return linked_pairs(ids, alike)
 
     return compare
 
@@ -127,18 +155,19 @@ def _near_hashes(sims: DataFrame) -> DataFrame:
 
 
 def _first_lines(lines: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """(content, stays): for the content of every line, the place (doc, line) of the one line of its group that stays."""
-    firsts = materialize(lines.where("content != 0").groupBy("content").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("sim").alias("sim")))
+    """(content, stays): for every content that several lines have, equal or nearly so, the place (doc, line) of the one that stays."""
+    firsts = materialize(lines.where("content != 0").groupBy("content").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("sim").alias("sim"), (F.count("*") > 1).alias("several")))
     near = firsts.join(_near_hashes(firsts.select("sim").distinct()), "sim", "left").withColumn("bucket", F.coalesce("group", "sim"))
     several = near.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     wanted = materialize(near.join(several, "bucket").select("bucket", F.col("content").alias("id"), "sim", "first.*"))
     plain = F.regexp_replace(F.lower(F.get(F.split("text", "\n"), F.col("line"))), r"[^\p{L}\p{N}]+", " ")
     read = possible_matches(texts, "doc", wanted.select(F.col("doc").alias("id"))).join(wanted, "doc")
     compared = materialize(read.select("bucket", "id", "sim", plain.alias("line")).withColumn("weight", F.length("line") + 1))
-    tasks = in_blocks(compared, "weight", TASK_CHARS).select("bucket", "part", "id", "sim", "line")
-    groups = connected_groups(tasks.groupBy("bucket", "part").applyInArrow(_links_within(least), "a long, b long"))
-    grouped = firsts.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("group", F.coalesce("group", "content"))
-    return grouped.join(grouped.groupBy("group").agg(F.min("first").alias("stays")), "group").select("content", "stays")
+    groups = connected_groups(links_in_buckets(compared, "weight", TASK_CHARS, _links_within(least)))
+    # Only contents with near ones need another first line than their own.
+    grouped = materialize(wanted.select(F.col("id").alias("node"), F.struct("doc", "line").alias("first")).join(groups, "node"))
+    moved = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("stays")), "group").select(F.col("node").alias("content"), "stays")
+    return firsts.join(moved, "content", "left").where("several or stays is not null").select("content", F.coalesce("stays", "first").alias("stays"))
 
 
 def drop_repeated_lines(docs: DataFrame, *, least: float = 0.9, least_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,8 +181,8 @@ def drop_repeated_lines(docs: DataFrame, *, least: float = 0.9, least_words: int
     have no lines.  ``id`` must not repeat."""
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     lines = materialize(texts.select("doc", F.posexplode(_line_hashes(least_words)("text")).alias("line", "hash")).select("doc", "line", "hash.*"))
-    kept = lines.join(_first_lines(lines, texts, least), "content", "left")
-    gone = kept.where(F.col("stays") != F.struct("doc", "line")).groupBy(F.col("doc").alias("id")).agg(F.collect_list("line").alias("_gone"))
+    repeated = lines.join(_first_lines(lines, texts, least), "content")
+    gone = repeated.where(F.col("stays") != F.struct("doc", "line")).groupBy(F.col("doc").alias("id")).agg(F.collect_list("line").alias("_gone"))
     gone = materialize(gone)
     parted = docs.withColumn("_split", F.split(text_col, "\n"))
     whole = possible_matches(parted, id_col, gone, "left_anti").withColumn("_gone", F.lit(None).cast("array<int>"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,24 +77,47 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 def in_blocks(members: DataFrame, weight: str, most: int) -> DataFrame:
     """Deal each bucket's members into tasks of about ``most`` in total weight.
 
-    Adds ``part`` (the task within the bucket) and ``side``.  A small bucket is one
-    task.  A larger one is cut into blocks, with one task for every two of them,
-    so that any two members meet in some task."""
+    Adds ``part`` (the task within the bucket) and ``whole``.  A small bucket is one
+    task, and ``whole``.  A larger one is cut into blocks, with one task for every
+    two of them, so that any two members meet in some task."""
     total = members.groupBy("bucket").agg(F.ceil(2 * F.sum(weight) / most).cast("int").alias("blocks"))
-    dealt = members.join(total, "bucket").withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
+    dealt = members.join(total, "bucket").withColumn("whole", F.col("blocks") <= 2).withColumn("blocks", F.when(F.col("whole"), 1).otherwise(F.col("blocks")))
     dealt = dealt.withColumn("side", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pair = F.struct(F.least("side", "other"), F.greatest("side", "other"))
-    return dealt.withColumn("other", other).withColumn("part", F.xxhash64(pair)).drop("other", "blocks")
+    return dealt.withColumn("other", other).withColumn("part", F.xxhash64(pair)).drop("other", "blocks", "side")
 
 
-def linked_pairs(count: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all of ``count`` members that are alike, directly or through others.
+def links_in_buckets(members: DataFrame, weight: str, most: int, compare: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Links (a, b) between members of the same bucket (columns ``bucket``, ``id``, ``weight`` and those compared).
+
+    ``compare`` gets the members of one bucket, or of two blocks of a large one, and
+    returns rows of two linked ids.  Many small buckets share a call from Spark, which
+    costs more than comparing them; the calls grow in number with the total weight."""
+    total = members.agg(F.sum(weight)).first()[0] or 0
+    calls = max(int(4 * total // most), 8 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shared = F.when(F.col("whole"), F.pmod(F.xxhash64("bucket"), F.lit(calls))).otherwise(F.xxhash64("bucket", "part"))
+
+    def each(table: pa.Table) -> pa.Table:
+        keys = np.stack([table["bucket"].to_numpy(), table["part"].to_numpy()])
+        order = np.lexsort(keys)
+        table, keys = table.drop_columns(["call", "bucket", "part"]).take(order).combine_chunks(), keys[:, order]
+        cuts = np.r_[0, 1 + np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)), len(order)]
+        found = [compare(table.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b - a > 1]
+        links = np.concatenate([np.empty((0, 2), dtype=np.int64), *found])
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    tasks = in_blocks(members, weight, most).withColumn("call", shared).drop("whole", weight)
+    return tasks.groupBy("call").applyInArrow(each, "a long, b long")
+
+
+def linked_pairs(ids: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Pairs of ids that connect all members that are alike, directly or through others.
 
     ``alike(i, others)`` tells which of the others are like member i.  Members
     already connected are not compared again."""
-    group, links = np.arange(count), []
-    for i in range(count - 1):
+    group, links = np.arange(len(ids)), []
+    for i in range(len(ids) - 1):
         others = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
         if not len(others):
             continue
@@ -101,4 +125,4 @@ def linked_pairs(count: int, alike: Callable[[int, np.ndarray], np.ndarray]) ->
             if group[j] != group[i]:
                 links.append((i, int(j)))
                 group[group == group[j]] = group[i]
-    return links
+    return ids[np.array(links, dtype=np.int64).reshape(-1, 2)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.llm.bagminhash import GOLDEN, bands, occurrences, shingles, signatures
-from daywatch.llm.links import connected_groups, in_blocks, linked_pairs, possible_matches, shared_buckets
+from daywatch.llm.links import connected_groups, linked_pairs, links_in_buckets, possible_matches, shared_buckets
 from daywatch.llm.words import mix
 from daywatch.runtime import materialize
 
@@ -51,7 +51,7 @@ def _shingle_sets(size: int):
 
 
 def _links_within(least: float):
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(table: pa.Table) -> np.ndarray:
         ids = table["id"].to_numpy()
         sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["elements"]]
         sizes = np.array([len(x) for x in sets])
@@ -70,8 +70,7 @@ def _links_within(least: float):
                 near[near] = common >= least * (sizes[chosen] + sizes[i] - common)
             return near
 
-        links = np.array(linked_pairs(len(ids), alike), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+        return linked_pairs(ids, alike)
 
     return compare
 
@@ -92,10 +91,8 @@ def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8, shingle: int
     members = materialize(shared_buckets(single.select("id", F.explode("bands").alias("bucket"))))
     texts = possible_matches(docs, "id", members).join(members.select("id").distinct(), "id", "left_semi")
     sets = texts.select("id", _shingle_sets(shingle)("text").alias("elements"))
-    sized = members.join(sets, "id").withColumn("weight", F.length("elements") / 8)
-    tasks = in_blocks(materialize(sized), "weight", TASK_SHINGLES).select("bucket", "part", "id", "elements")
-    links = tasks.groupBy("bucket", "part").applyInArrow(_links_within(least), "a long, b long")
-    groups = connected_groups(links).withColumnRenamed("node", "first")
+    sized = materialize(members.join(sets, "id").withColumn("weight", F.length("elements") / 8))
+    groups = connected_groups(links_in_buckets(sized, "weight", TASK_SHINGLES, _links_within(least))).withColumnRenamed("node", "first")
     classes = firsts.join(groups, "first", "left").select("digest", F.coalesce("group", "first").alias("class_id"))
     return known.select("id", "digest").join(classes, "digest").select(F.col("id").alias(id_col), "class_id")
 
