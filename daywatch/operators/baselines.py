@@ -174,14 +174,15 @@ def trimmed(
         )
         step = m.withColumn("_new", new).withColumn("round", F.when(F.col("_new"), F.lit(r)).otherwise(F.col("round")))
         step = materialize(step.withColumn("_moved", F.max(F.col("_new").cast("int")).over(w)).select(*cols, "_moved"))
-        # An entity with no new flag keeps its baseline, so it cannot change again.
-        settled.append(step.where(F.col("_moved") == 0).drop("_moved"))
+        # An entity with no new flag keeps its baseline, so it cannot change again; without any flag it has no result.
+        if r:
+            settled.append(step.where(F.col("_moved") == 0).drop("_moved"))
         live = step.where(F.col("_moved") == 1).drop("_moved")
         if live.isEmpty():
             break
         r += 1
-    state = settled[0]
-    for part in settled[1:]:
+    state = live
+    for part in settled:
         state = state.unionByName(part)
     m = _unflagged_moments(state, entity)
     n = F.col("_n")

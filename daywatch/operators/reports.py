@@ -22,7 +22,7 @@ from daywatch.operators.scoring import (
     flag_condition,
     most_extreme_first,
 )
-from daywatch.runtime import broadcast_if_small, materialize
+from daywatch.runtime import materialize, stored
 
 ANOMALY_COLUMNS = ("txn_count", "mean_count", "std_count", "days_observed", "z_score")
 
@@ -55,14 +55,13 @@ def flagged_keys(anomalies: DataFrame, entity: str, date_col: str = DATE) -> Dat
 def flagged_events(events: DataFrame, keys: DataFrame, entity: str, date_col: str = DATE) -> DataFrame:
     """Event rows on flagged days, repeats kept; NULL keys never match.
 
-    The flagged keys are materialized and counted first: a bounded key set is
-    broadcast so the event table is filtered where it is read, without a
-    shuffle; a larger one falls back to a shuffled semi-join, where Spark's
+    The flagged keys are stored first, so that Spark knows their size: few of them
+    are broadcast and the event table is filtered where it is read, without a
+    shuffle; more of them take a shuffled semi-join, where Spark's
     runtime Bloom filter on the key side prunes event rows before the shuffle
     and adaptive execution splits skewed partitions.
     """
-    small = materialize(keys.where(_joinable(entity, date_col)))
-    kept = events.join(broadcast_if_small(small), [entity, date_col], "left_semi")
+    kept = events.join(stored(keys.where(_joinable(entity, date_col))), [entity, date_col], "left_semi")
     return kept.select(*events.columns)
 
 
@@ -161,7 +160,7 @@ def enrich(anomalies: DataFrame, orders: DataFrame, workshops: DataFrame, entity
 
     Both dimensions are unique on their keys, so no flagged day is lost or
     repeated.  Orders are joined by shuffle (their table grows with the feed);
-    the workshop register is broadcast only after its size is checked.
+    Spark broadcasts the workshop register if its size allows.
     """
     o = orders.select(
         F.col("orderservice").alias("_os"),
@@ -171,7 +170,7 @@ def enrich(anomalies: DataFrame, orders: DataFrame, workshops: DataFrame, entity
     )
     w = workshops.select(F.col("workshop_id").alias("_wid"), "workshop_name", "state_code")
     with_orders = anomalies.join(o, anomalies[entity] == o["_os"], "left").drop("_os")
-    out = with_orders.join(broadcast_if_small(w), with_orders["workshop_id"] == F.col("_wid"), "left")
+    out = with_orders.join(w, with_orders["workshop_id"] == F.col("_wid"), "left")
     return out.drop("_wid")
 
 

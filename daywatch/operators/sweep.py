@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywatch.operators.scoring import COUNT, DATE, flag_condition, score_days
-from daywatch.runtime import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
+from daywatch.runtime import materialize, stored
 
 THRESHOLD_COLUMNS = ("setting_id", "z_threshold", "min_days", "min_count")
 
@@ -21,29 +21,11 @@ THRESHOLD_COLUMNS = ("setting_id", "z_threshold", "min_days", "min_count")
 def with_scope_ids(settings: DataFrame) -> DataFrame:
     """Settings with ``scope_id``: equal for settings whose date range and entity
     list are equal (an empty list means all, like NULL; list order and repeats
-    do not matter).
-
-    The settings table is materialized and counted before it is numbered: the
-    numbering runs in one task, which is only acceptable for a table of a
-    checked, small size.
-    """
+    do not matter).  It is a digest of the scope, so settings need not be compared."""
     lst = F.col("orderservices")
     norm = F.when(lst.isNull() | (F.size(lst) == 0), F.lit(None)).otherwise(F.array_sort(F.array_distinct(lst)))
-    s = materialize(settings.select(*THRESHOLD_COLUMNS, "start_date", "end_date", norm.alias("scope_list")))
-    if s.count() > BROADCAST_MAX_ROWS:
-        raise ValueError(f"more than {BROADCAST_MAX_ROWS} saved settings; sweep them in parts")
-    order = [F.col("start_date").asc_nulls_first(), F.col("end_date").asc_nulls_first(), F.col("scope_list").asc_nulls_first()]
-    return s.withColumn("scope_id", F.dense_rank().over(Window.orderBy(*order)))
-
-
-def _in_scope(entity: str, date_col: str) -> Column:
-    d = F.col(date_col)
-    lst = F.col("scope_list")
-    return (
-        (F.col("start_date").isNull() | (d >= F.col("start_date")))
-        & (F.col("end_date").isNull() | (d <= F.col("end_date")))
-        & (lst.isNull() | F.array_contains(lst, F.col(entity)))
-    )
+    s = settings.select(*THRESHOLD_COLUMNS, "start_date", "end_date", norm.alias("scope_list"))
+    return s.withColumn("scope_id", F.md5(F.to_json(F.struct("start_date", "end_date", "scope_list"))))
 
 
 def scored_per_scope(daily: DataFrame, settings: DataFrame, entity: str, date_col: str = DATE) -> tuple[DataFrame, DataFrame]:
@@ -52,21 +34,37 @@ def scored_per_scope(daily: DataFrame, settings: DataFrame, entity: str, date_co
 
     Filtering daily counts by a scope equals counting the filtered events,
     because both filters are on the daily count's grouping keys; so the feed is
-    scanned and counted once for all settings.  The distinct scopes (a handful
-    of rows) are broadcast and each daily row meets only the scopes that hold it.
+    scanned and counted once for all settings.  Daily rows meet their scopes by
+    equal keys: the entity for scopes with a list, the day for those with only a
+    date range.  The scope without any restriction takes all rows, without a join.
     """
-    ids = materialize(with_scope_ids(settings))
-    scopes = broadcast_if_small(ids.select("scope_id", "start_date", "end_date", "scope_list").dropDuplicates(["scope_id"]))
-    scoped = daily.where(F.col(date_col).isNotNull()).join(scopes, _in_scope(entity, date_col), "inner")
-    scoped = scoped.drop("start_date", "end_date", "scope_list")
+    ids = stored(with_scope_ids(settings))
+    daily = materialize(daily.where(F.col(date_col).isNotNull()).select(entity, date_col, COUNT))
+    scopes = ids.select("scope_id", "start_date", "end_date", "scope_list").dropDuplicates(["scope_id"])
+    start, end, listed = F.col("start_date"), F.col("end_date"), F.col("scope_list").isNotNull()
+    free = ~listed & start.isNull() & end.isNull()
+
+    by_entity = scopes.where(listed).select("scope_id", "start_date", "end_date", F.explode("scope_list").alias(entity))
+    d = F.col(date_col)
+    in_range = (start.isNull() | (d >= start)) & (end.isNull() | (d <= end))
+    # Open ends of date ranges stop at the data's first and last day.
+    first, last = daily.agg(F.min(date_col), F.max(date_col)).first()
+    ranges = scopes.where(~listed & ~free).select(
+        "scope_id", F.greatest(start, F.lit(first).cast("date")).alias("_from"), F.least(end, F.lit(last).cast("date")).alias("_to")
+    )
+    by_day = ranges.where("_from <= _to").select("scope_id", F.explode(F.sequence("_from", "_to")).alias(date_col))
+    columns = ["scope_id", *daily.columns]
+    scoped = daily.join(by_entity, entity).where(in_range).select(columns).union(daily.join(by_day, date_col).select(columns))
+    unrestricted = ids.where(free).select("scope_id").first()
+    if unrestricted:
+        scoped = scoped.union(daily.select(F.lit(unrestricted["scope_id"]), *daily.columns))
     return score_days(scoped, ["scope_id", entity], keep_exact=True), ids
 
 
 def _per_setting(scored: DataFrame, ids: DataFrame) -> DataFrame:
     """Scored days of each scope paired with the thresholds of every setting of
     that scope (an equi-join on the scope id against the small settings table)."""
-    thresholds = broadcast_if_small(ids.select("scope_id", *THRESHOLD_COLUMNS))
-    return scored.join(thresholds, "scope_id")
+    return scored.join(ids.select("scope_id", *THRESHOLD_COLUMNS), "scope_id")
 
 
 def _setting_flag() -> Column:

@@ -20,11 +20,11 @@ def redeliveries(txns: DataFrame) -> DataFrame:
     """Per UTC ingestion day: rows and extra copies beyond the first of each
     copy group (the copy with the earliest ``ingested_at``).
 
-    Copies are folded to one narrow row per (group, ingestion day) by a partial
-    aggregate before they are brought together, so the shuffle carries four
-    columns rather than whole transactions.
+    One shuffle of three columns brings the copies together; the grouping and the
+    window both use it.
     """
-    per_day = txns.groupBy("txn_id", "revision", F.to_date("ingested_at").alias("ingested_date")).agg(
+    together = txns.select("txn_id", "revision", "ingested_at").repartition("txn_id", "revision")
+    per_day = together.groupBy("txn_id", "revision", F.to_date("ingested_at").alias("ingested_date")).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("ingested_at").alias("_first")
     )
     w = Window.partitionBy("txn_id", "revision")

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a derived side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -74,8 +71,10 @@ def materialize(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger sides are left to
-    a shuffle join (with adaptive skew handling).  ``df`` should be cheap to
-    count: a small dimension table or an already materialized result."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder of the shared one and read back.
+
+    Spark then knows its size in bytes, and broadcasts it in a join only where it is small enough."""
+    path = f"{shared_dir(df.sparkSession)}/daywatch/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

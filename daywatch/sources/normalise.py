@@ -13,7 +13,6 @@ from daywatch.functions.timestamps import (
     local_day_of,
     parse_instant,
 )
-from daywatch.runtime import BROADCAST_MAX_ROWS
 from daywatch.sources.catalog import require_columns
 
 DATE_COL = "transaction_date"
@@ -90,15 +89,12 @@ def with_local_days(
 
     ``events`` must already carry the parsed instant.  Rows whose workshop is
     NULL, unknown or has no time zone keep the UTC day.  The workshop register
-    is a small dimension: its row count bounds the zones, and within bounds they
-    are broadcast, so the event table is never shuffled on a (possibly hot)
-    workshop; a larger register falls back to a shuffle join with adaptive skew
-    handling.
+    is a small dimension that Spark broadcasts, so the event table is not shuffled
+    on a (possibly hot) workshop; a register too large for that takes a shuffle
+    join with adaptive skew handling.
     """
     zones = workshops.select(
         F.col("workshop_id").alias("_wid"), F.col("time_zone").alias("_tz")
     ).dropDuplicates(["_wid"])
-    if workshops.count() <= BROADCAST_MAX_ROWS:
-        zones = F.broadcast(zones)
     joined = events.join(zones, events["workshop_id"] == zones["_wid"], "left")
     return joined.withColumn(date_col, local_day_of(time_col, F.col("_tz"))).drop("_wid", "_tz")

@@ -1,4 +1,4 @@
-"""Shared-folder resolution and checked broadcasts."""
+"""Shared-folder resolution and stored tables."""
 
 from unittest import mock
 
@@ -22,13 +22,8 @@ def test_local_session_without_setting_gets_one_stable_folder(spark):
         assert runtime.job_dir(spark, "job", "/data/a/") == runtime.job_dir(spark, "job", "/data/a")
 
 
-def test_broadcast_only_within_bound(spark):
-    small = spark.range(10)
-    plan = small.join(runtime.broadcast_if_small(small, max_rows=10), "id")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = small.join(runtime.broadcast_if_small(small, max_rows=9), "id")._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" not in plan
+def test_spark_broadcasts_stored_tables_by_their_size(spark):
+    small = runtime.stored(spark.range(10))
+    large = spark.range(10_000_000)
+    assert sorted(r["id"] for r in small.collect()) == list(range(10))
+    assert "BroadcastHashJoin" in large.join(small, "id")._jdf.queryExecution().executedPlan().toString()

@@ -53,6 +53,11 @@ def test_each_setting_equals_a_separate_run(spark):
         assert metrics[sid]["flagged_days"] == len(want)
 
 
+def test_days_meet_scopes_by_equal_keys(spark):
+    flags = sweep_flags(daily_counts(_events(spark), "orderservice"), spark.createDataFrame(SETTINGS, SCHEMA), "orderservice")
+    assert "NestedLoop" not in flags._jdf.queryExecution().executedPlan().toString()
+
+
 def test_equal_scopes_share_an_id(spark):
     ids = {r["setting_id"]: r["scope_id"] for r in with_scope_ids(spark.createDataFrame(SETTINGS, SCHEMA)).collect()}
     assert ids[1] == ids[2] == ids[3]
