@@ -9,6 +9,7 @@ wrote (whole tables, or only the partitions a run covers), never append.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from daywatch.plans import feed
 from daywatch.plans.feed import ENTITY, FEED
 from daywatch.runtime import job_dir, materialize, use_utc
 from daywatch.sources.batchlog import BatchLog, due_for_snapshot, semi_join_null_safe
-from daywatch.sources.catalog import require_columns
+from daywatch.sources.catalog import read_first_table, require_columns
 from daywatch.sources.normalise import prepare_events, quarantine_view, split_malformed
 from daywatch.sources.tables import SERVICE_TXNS_SCHEMA, read_declared, table_path
 
@@ -86,11 +87,20 @@ def build_dashboard(
     )
 
 
-def dashboard_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load and check the feed, score it with the defaults, store every output of
-    the dashboard, and return the ranked anomalies."""
-    out = out or job_dir(spark, "dashboard_report", data_dir)
-    report = build_dashboard(feed.raw_feed(spark, data_dir))
+def dashboard_report(spark: SparkSession, data_dir: str, out: str | None = None, **settings) -> DataFrame:
+    """Load and check the feed, score it, store every output of the dashboard, and
+    return the ranked anomalies.  ``settings`` are those of ``build_dashboard``."""
+    return _store_dashboard(spark, build_dashboard(feed.raw_feed(spark, data_dir), **settings), out or job_dir(spark, "dashboard_report", data_dir))
+
+
+def table_report(spark: SparkSession, names: Sequence[str], out: str | None = None, **settings) -> DataFrame:
+    """The dashboard report on the first catalog table of ``names`` that exists."""
+    use_utc(spark)
+    name, raw = read_first_table(spark, names)
+    return _store_dashboard(spark, build_dashboard(raw, **settings), out or job_dir(spark, "dashboard_report", name))
+
+
+def _store_dashboard(spark: SparkSession, report: DashboardReport, out: str) -> DataFrame:
     for name in ("bounds", "picklist", "metrics", "series", "ranking"):
         getattr(report, name).write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.schema(report.ranking.schema).parquet(f"{out}/ranking")
