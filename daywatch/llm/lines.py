@@ -1,30 +1,34 @@
 """Removal of lines that stand elsewhere in the corpus, also slightly changed.
 
-Case, digits and punctuation do not count.  Lines get a 64-bit SimHash of their
-words.  Two hashes that differ in at most three bits agree in all but three of
-their blocks, so lines are joined on every choice of that many blocks, compared by
-edit distance, and grouped; the first line of a group stays.
+Case, digits and punctuation do not count.  Nearly equal lines share most of their
+short runs of letters.  Every line is put into a few buckets, each named by the run
+with the smallest hash of one order of all runs, so that such lines meet in some
+bucket.  There edit distance alone decides.  Lines are then grouped, and the first
+one of a group stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daywatch.llm.links import connected_groups, linked_pairs, links_in_buckets, possible_matches
-from daywatch.llm.words import WORD_BASE, chunks_of_words, ranged_hashes
+from daywatch.llm.links import connected_groups, linked_pairs, links_in_buckets, possible_matches, shared_buckets
+from daywatch.llm.words import BYTE_BASE, WORD_BASE, chunks_of_words, mix, ranged_hashes
 from daywatch.runtime import materialize
 
-BITS_APART = 3
-#: Two of five blocks make a key of 25 or 26 bits; corpora of more than some 10**9 lines need more blocks.
-BLOCKS = 5
-#: Characters compared in one task.
-TASK_CHARS = 8_000_000
+#: Buckets of a line.
+KEYS = 16
+#: Letters (bytes) in a run.  A change in the middle of a line of fewer than SHORT_LINE
+#: letters spoils most of its runs, so every other bucket of such lines has shorter ones.
+RUN, SHORT_RUN, SHORT_LINE = 16, 8, 64
+#: Lines that share a fuller bucket than this meet where they share another one too.
+FULL_BUCKET = 1000
+#: Characters compared in one task, and what a line takes besides its own.
+TASK_CHARS, LINE_CHARS = 16_000_000, 2048
+#: Pairs of neighbouring characters are counted in so many slots.
+PAIR_SLOTS = 512
 
 #: Capitals become small letters, digits 0, and punctuation blanks; line feeds and bytes of other letters stay.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -33,51 +37,55 @@ PLAIN[ord("A") : ord("Z") + 1] += 32
 PLAIN[ord("0") : ord("9") + 1] = ord("0")
 
 
-#: The bits of every byte value, one in each byte of a word, so that sums count them side by side.
-SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)).view(np.uint64)
+#: One order of all runs for each bucket of a line.
+ORDERS = mix(np.arange(1, KEYS + 1, dtype=np.uint64)) | np.uint64(1)
+
 
+def _runs(letters: np.ndarray, first: np.ndarray, last: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` letters within each line, and where those of each line begin."""
+    counts = np.maximum(last - first - size, 0) + 1
+    begin = np.cumsum(counts) - counts
+    at = np.arange(counts.sum()) + np.repeat(first - begin, counts)
+    return ranged_hashes(letters, at, np.minimum(at + np.repeat(size, counts), np.repeat(last, counts)), BYTE_BASE), begin
 
-def simhashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """SimHash of every line: the bits that more than half of its word hashes have.
 
-    Lines have words, and each begins where the one before it ends."""
-    # Counts of up to 255 words fit a byte; longer lines are summed in parts.
-    parts = -(-(last - first) // 255)
-    begin = np.cumsum(parts) - parts
-    at = np.repeat(first - 255 * begin, parts) + 255 * np.arange(parts.sum())
-    bytewise = hashes.view(np.uint8).reshape(-1, 8)
-    ones = np.stack([np.add.reduceat(SPREAD[bytewise[:, i]], at) for i in range(8)], axis=1).view(np.uint8)
-    if len(at) > len(first):
-        ones = np.add.reduceat(ones, begin, axis=0, dtype=np.int32)
-    return np.packbits(ones > ((last - first) // 2)[:, None], axis=1).view(np.uint64).ravel()
+def line_keys(letters: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The buckets of every line, one line a row; lines have letters."""
+    size = np.full(len(first), RUN)
+    sides = [_runs(letters, first, last, size), _runs(letters, first, last, np.where(last - first < SHORT_LINE, SHORT_RUN, size))]
+    keys = np.empty((len(first), KEYS), dtype=np.uint64)
+    for n, order in enumerate(ORDERS):
+        runs, begin = sides[n % 2]
+        keys[:, n] = np.minimum.reduceat(runs * order, begin)
+    return keys
 
 
 def _line_hashes(least_words: int):
-    """Per text, for each line its content hash and SimHash; 0 and 0 for lines of fewer words."""
+    """Per text, for each line its content hash and buckets; 0 and none for lines of fewer words."""
 
-    @F.arrow_udf("array<struct<content:long,sim:long>>")
+    @F.arrow_udf("array<struct<content:long,keys:array<long>>>")
     def hashed(texts: pa.Array) -> pa.Array:
-        content, sims, ends = [], [], [np.zeros(1, dtype=np.int64)]
+        content, keys, sizes, ends = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)], [np.zeros(1, dtype=np.int64)]
         for words in chunks_of_words(texts, table=PLAIN):
-            rows = len(words.bounds) - 1
             feeds = np.flatnonzero(words.data == 10)
             # Lines end at line feeds and at the ends of texts.
             stops = np.sort(np.concatenate([feeds, words.row_ends]), kind="stable")
             last = np.searchsorted(words.starts, stops)
             first = np.r_[0, last[:-1]]
             long = last - first >= least_words
-            made, sim = np.zeros(len(stops), dtype=np.uint64), np.zeros(len(stops), dtype=np.uint64)
+            made = np.zeros(len(stops), dtype=np.uint64)
             if long.any():
                 made[long] = ranged_hashes(words.hashes, first[long], last[long], WORD_BASE) | np.uint64(1)
-                some = last > first
-                sim[some] = simhashes(words.hashes, first[some], last[some])
+                inside = (words.data != 32) & ((words.data < 9) | (words.data > 13))
+                until = np.r_[0, np.cumsum(inside)][np.r_[0, stops]]
+                keys.append(line_keys(words.data[inside], until[:-1][long], until[1:][long]).ravel())
             content.append(made)
-            sims.append(np.where(long, sim, 0))
+            sizes.append(long * KEYS)
             counts = np.diff(np.r_[0, np.searchsorted(feeds, words.row_ends)]) + 1
             ends.append(ends[-1][-1] + np.cumsum(counts))
-            assert len(counts) == rows
-        fields = [pa.array(np.concatenate(x or [np.empty(0, dtype=np.uint64)]).view(np.int64)) for x in (content, sims)]
-        return pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), pa.StructArray.from_arrays(fields, ["content", "sim"]))
+        parted = pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), pa.array(np.concatenate(keys).view(np.int64)))
+        lines = pa.StructArray.from_arrays([pa.array(np.concatenate(content).view(np.int64)), parted], ["content", "keys"])
+        return pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), lines)
 
     return hashed
 
@@ -116,16 +124,24 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def _pair_counts(text: str) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    return np.bincount((codes[:-1] * np.uint32(31) + codes[1:]) % PAIR_SLOTS, minlength=PAIR_SLOTS)
+
+
 def _links_within(least: float):
     def compare(table: pa.Table) -> np.ndarray:
-        ids, texts, sims = table["id"].to_numpy(), table["line"].to_pylist(), table["sim"].to_numpy().view(np.uint64)
+        ids, texts = table["id"].to_numpy(), table["line"].to_pylist()
+        sizes = np.array([len(x) for x in texts])
+        pairs = np.array([_pair_counts(x) for x in texts], dtype=np.int32)
 
         def alike(i: int, others: np.ndarray) -> np.ndarray:
-            near = np.bitwise_count(sims[others] ^ sims[i]) <= BITS_APART
+            most = (1 - least) * np.maximum(sizes[others], sizes[i]) + 1e-9
+            near = np.abs(sizes[others] - sizes[i]) <= most
+            # A changed character changes two pairs of neighbours, which are missing here and there.
+            near[near] = np.abs(pairs[others[near]] - pairs[i]).sum(axis=1) <= 4 * most[near]
             for n in np.flatnonzero(near):
-                a, b = texts[i], texts[others[n]]
-                most = (1 - least) * max(len(a), len(b))
-                near[n] = abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most
+                near[n] = edit_distance(texts[i], texts[others[n]]) <= most[n]
             return near
 
         return linked_pairs(ids, alike)
@@ -133,39 +149,29 @@ def _links_within(least: float):
     return compare
 
 
-def _block_keys(sim: str) -> Column:
-    """One key for every choice of blocks that two near hashes may still share."""
-    edges = [round(i * 64 / BLOCKS) for i in range(BLOCKS + 1)]
-    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
-    keys = []
-    for n, chosen in enumerate(combinations(masks, BLOCKS - BITS_APART)):
-        mask = sum(chosen)
-        keys.append(F.xxhash64(F.lit(n), F.col(sim).bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))))
-    return F.array(*keys)
-
-
-def _near_hashes(sims: DataFrame) -> DataFrame:
-    """(sim, group) of the hashes with others at most three bits away, directly or through others."""
-    entries = sims.select("sim", F.explode(_block_keys("sim")).alias("bucket"))
-    shared = materialize(entries.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").select("bucket", "sim"))
-    other = shared.withColumnRenamed("sim", "b")
-    near = (F.col("sim") < F.col("b")) & (F.bit_count(F.col("sim").bitwiseXOR(F.col("b"))) <= BITS_APART)
-    links = shared.join(other, "bucket").where(near).select(F.col("sim").alias("a"), "b")
-    return connected_groups(links).withColumnRenamed("node", "sim")
+def _meeting_places(entries: DataFrame) -> DataFrame:
+    """(bucket, id) of the buckets that several lines share, full ones parted by what else their lines share."""
+    counted = materialize(entries.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1"))
+    other = counted.select("id", F.col("bucket").alias("other"))
+    both = F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other"))
+    parted = counted.where(F.col("n") > FULL_BUCKET).join(other, "id").where("bucket != other").select(both.alias("bucket"), "id").distinct()
+    return shared_buckets(counted.where(F.col("n") <= FULL_BUCKET).select("bucket", "id").union(parted))
 
 
 def _first_lines(lines: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """(content, stays): for every content that several lines have, equal or nearly so, the place (doc, line) of the one that stays."""
-    firsts = materialize(lines.where("content != 0").groupBy("content").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("sim").alias("sim"), (F.count("*") > 1).alias("several")))
-    near = firsts.join(_near_hashes(firsts.select("sim").distinct()), "sim", "left").withColumn("bucket", F.coalesce("group", "sim"))
-    several = near.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    wanted = materialize(near.join(several, "bucket").select("bucket", F.col("content").alias("id"), "sim", "first.*"))
-    plain = F.regexp_replace(F.lower(F.get(F.split("text", "\n"), F.col("line"))), r"[^\p{L}\p{N}]+", " ")
-    read = possible_matches(texts, "doc", wanted.select(F.col("doc").alias("id"))).join(wanted, "doc")
-    compared = materialize(read.select("bucket", "id", "sim", plain.alias("line")).withColumn("weight", F.length("line") + 1))
+    firsts = materialize(lines.where("content != 0").groupBy("content").agg(F.min(F.struct("doc", "line", "keys")).alias("first"), (F.count("*") > 1).alias("several")))
+    members = materialize(_meeting_places(firsts.select(F.explode("first.keys").alias("bucket"), F.col("content").alias("id"))))
+    firsts = firsts.select("content", F.struct("first.doc", "first.line").alias("first"), "several")
+    wanted = materialize(firsts.join(members.select(F.col("id").alias("content")).distinct(), "content").select("content", "first.*"))
+    place = F.xxhash64("doc", "line")
+    parted = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).withColumn("place", place)
+    read = possible_matches(parted, "place", wanted.select(place.alias("id"))).join(wanted, ["doc", "line"])
+    plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
+    compared = materialize(members.join(read.select(F.col("content").alias("id"), plain.alias("line")), "id").withColumn("weight", F.length("line") + LINE_CHARS))
     groups = connected_groups(links_in_buckets(compared, "weight", TASK_CHARS, _links_within(least)))
     # Only contents with near ones need another first line than their own.
-    grouped = materialize(wanted.select(F.col("id").alias("node"), F.struct("doc", "line").alias("first")).join(groups, "node"))
+    grouped = materialize(firsts.select(F.col("content").alias("node"), "first").join(groups, "node"))
     moved = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("stays")), "group").select(F.col("node").alias("content"), "stays")
     return firsts.join(moved, "content", "left").where("several or stays is not null").select("content", F.coalesce("stays", "first").alias("stays"))
 
@@ -174,14 +180,14 @@ def drop_repeated_lines(docs: DataFrame, *, least: float = 0.9, least_words: int
     """Every document without the lines that stand, equal or nearly so, earlier in the corpus.
 
     Lines are parted by line feeds; the earlier one is in the document with the
-    smaller id, or further up.  Near lines differ in at most three SimHash bits and
-    in at most ``1 - least`` of their characters.  Lines of fewer than
+    smaller id, or further up.  Near lines differ in at most ``1 - least`` of their
+    characters; a few with changes all over may be missed.  Lines of fewer than
     ``least_words`` words stay.  Adds ``lines`` and ``removed_lines``, replacing
     columns of these names.  A document may become empty; null texts stay null and
     have no lines.  ``id`` must not repeat."""
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     lines = materialize(texts.select("doc", F.posexplode(_line_hashes(least_words)("text")).alias("line", "hash")).select("doc", "line", "hash.*"))
-    repeated = lines.join(_first_lines(lines, texts, least), "content")
+    repeated = lines.drop("keys").join(_first_lines(lines, texts, least), "content")
     gone = repeated.where(F.col("stays") != F.struct("doc", "line")).groupBy(F.col("doc").alias("id")).agg(F.collect_list("line").alias("_gone"))
     gone = materialize(gone)
     parted = docs.withColumn("_split", F.split(text_col, "\n"))

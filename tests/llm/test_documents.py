@@ -94,6 +94,27 @@ def test_repeated_lines_go(spark):
     }
 
 
+def test_slightly_changed_lines_go(spark):
+    """Nearly all pairs that brute force finds at the threshold; the lines are made up, with changed words and letters."""
+    chance, rows = random.Random(11), []
+    for i in range(300):
+        words = prose(100 + i, chance.randint(12, 60)).split()
+        rows.append((i, " ".join(words)))
+        if i % 2:
+            words[chance.randrange(len(words))] = "new"
+            changed = " ".join(words)
+        else:
+            letters = list(rows[-1][1])
+            for k in chance.sample(range(len(letters)), len(letters) // 25):
+                letters[k] = "x"
+            changed = "".join(letters)
+        rows.append((1000 + i, changed))
+    near = {1000 + i for i in range(300) if lines.edit_distance(rows[2 * i][1], rows[2 * i + 1][1]) <= 0.1 * max(len(rows[2 * i][1]), len(rows[2 * i + 1][1]))}
+    cut = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    gone = {r.doc_id for r in cut.where("removed_lines = 1").collect()}
+    assert len(near) > 280 and gone <= near and len(gone) >= 0.97 * len(near)
+
+
 def test_edit_distance_equals_table():
     def table(a, b):
         row = list(range(len(b) + 1))
