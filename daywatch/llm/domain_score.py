@@ -1,11 +1,11 @@
 """Scores documents by how much better a model of a target domain predicts them than one of the whole corpus.
 
-Both are n-gram models over the same few symbols: small letters, digits, blanks,
-line feeds, punctuation and bytes of other letters.  They have the same order and
-smoothing, and the background counts are scaled to the size of the target.  The
-score is the difference of their losses per symbol (cross-entropy difference).
-Counts cover every text in full.  There are at most SYMBOLS ** ORDER different
-n-grams, whatever the size of the corpus, so a model can be sent to every task.
+Both models tell the chance of every single word and pair of neighbouring words.
+They have one vocabulary, all of these in the corpus, and the same smoothing, and the
+background counts are scaled to the size of the target.  The score is the difference
+of their mean losses (cross-entropy difference).  The vocabulary grows with the
+corpus, so it stays a distributed table, which is joined with the counts of each
+document.
 """
 
 from __future__ import annotations
@@ -18,86 +18,87 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daywatch.llm.words import row_chunks
+from daywatch.llm.words import BYTE_BASE, chunks_of_words, mix, ranged_hashes
+from daywatch.runtime import materialize
 
-SYMBOLS, ORDER = 34, 4
-#: Symbol 0 stands before the beginning of a text.
-SYMBOL = np.full(256, 28, dtype=np.int64)
-SYMBOL[list(b"abcdefghijklmnopqrstuvwxyz")] = SYMBOL[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")] = np.arange(1, 27)
-SYMBOL[list(b"0123456789")] = 27
-SYMBOL[list(b" \t\r\n")] = (29, 29, 30, 30)
-SYMBOL[128:] = 31 + np.arange(128) % 3
+#: Capitals become small letters and punctuation blanks; digits and bytes of other letters stay.
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
+PLAIN[ord("A") : ord("Z") + 1] += 32
 
 
 class DomainModel(NamedTuple):
-    """Loss in bits of the last symbol of every n-gram."""
-
-    target: np.ndarray
-    background: np.ndarray
-
-
-def _grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, row ends, n-gram that ends at each byte) of runs of texts."""
-    for first, offsets, data in row_chunks(texts):
-        lead = ORDER - 1
-        rows = np.repeat(np.arange(1, len(offsets)), np.diff(offsets))
-        at = np.arange(len(data)) + lead * rows
-        padded = np.zeros(len(data) + lead * len(offsets), dtype=np.int64)
-        padded[at] = SYMBOL[data]
-        gram = np.zeros(len(data), dtype=np.int64)
-        for back in range(lead, -1, -1):
-            gram = gram * SYMBOLS + padded[at - back]
-        yield first, offsets, gram
-
-
-def _losses(counts: np.ndarray, weight: float) -> np.ndarray:
-    """Every order leans on the next lower one with the given weight, the lowest on an even spread."""
-    chance = np.full(1, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**order).sum(axis=0).reshape(-1, SYMBOLS)
-        lower = np.resize(chance, seen.size).reshape(seen.shape)
-        chance = ((seen + weight * lower) / (seen.sum(axis=1, keepdims=True) + weight)).ravel()
-    return -np.log2(chance)
-
-
-def fit_domain(texts: DataFrame, *, text_col: str = "text", target_col: str = "in_target", weight: float = 20.0) -> DomainModel:
-    """Count all texts, and among them those whose ``target_col`` is true.  Null texts count as empty."""
-    size = SYMBOLS**ORDER
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every, target = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
-        for batch in batches:
-            chosen = batch["chosen"].to_numpy(zero_copy_only=False)
-            for first, offsets, gram in _grams(batch["text"]):
-                mine = np.repeat(chosen[first : first + len(offsets) - 1], np.diff(offsets))
-                every += np.bincount(gram, minlength=size)
-                target += np.bincount(gram[mine], minlength=size)
-        found = np.flatnonzero(every)
-        for part in np.array_split(found, len(found) // 100_000 + 1):
-            yield pa.RecordBatch.from_pydict({"gram": part, "every": every[part], "target": target[part]})
+    """Loss in bits of every word and pair (``gram``, ``target``, ``background``), and of those not in the corpus."""
 
+    grams: DataFrame
+    unseen: float
+
+
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row, hash) of all words and pairs of words, in runs of whole texts.
+
+    Many scripts whose characters take three bytes or more have no blanks, so there each character is a word."""
+    for words in chunks_of_words(texts, table=PLAIN):
+        wide = np.flatnonzero(words.data >= 0xE0)
+        cuts = np.unique(np.concatenate([wide, wide + 3 + (words.data[wide] >= 0xF0)]))
+        # Only cuts within a word part it.
+        word = np.searchsorted(words.starts, cuts, side="right") - 1
+        cuts = cuts[(word >= 0) & (cuts > words.starts[word]) & (cuts < words.ends[word])] if len(words.starts) else cuts[:0]
+        starts, ends = np.sort(np.concatenate([words.starts, cuts])), np.sort(np.concatenate([words.ends, cuts]))
+        hashes = ranged_hashes(words.data, starts, ends, BYTE_BASE)
+        row = np.searchsorted(words.row_ends, starts, side="right") + words.first_row
+        pairs = mix(hashes[:-1] * np.uint64(3) + mix(hashes[1:]))
+        within = row[1:] == row[:-1]
+        yield np.concatenate([row, row[1:][within]]), np.concatenate([hashes, pairs[within]]).view(np.int64)
+
+
+def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        chosen = batch["chosen"].to_numpy(zero_copy_only=False)
+        for row, gram in _grams(batch["text"]):
+            found, at = np.unique(gram, return_inverse=True)
+            target = np.bincount(at[chosen[row]], minlength=len(found))
+            yield pa.RecordBatch.from_pydict({"gram": found, "every": np.bincount(at, minlength=len(found)), "target": target})
+
+
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, gram in _grams(batch["text"]):
+            order = np.lexsort((gram, row))
+            row, gram = row[order], gram[order]
+            new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])][: len(row)])
+            yield pa.RecordBatch.from_pydict({"id": batch["id"].take(pa.array(row[new])), "gram": gram[new], "n": np.diff(np.r_[new, len(row)])})
+
+
+def fit_domain(texts: DataFrame, *, text_col: str = "text", target_col: str = "in_target", weight: float = 1.0) -> DomainModel:
+    """Count all texts, and among them those whose ``target_col`` is true.  Null texts count as empty.
+
+    ``weight`` is added to every count."""
     rows = texts.select(F.col(text_col).alias("text"), F.coalesce(F.col(target_col), F.lit(False)).alias("chosen"))
-    counted = rows.mapInArrow(count, "gram long, every long, target long").groupBy("gram").agg(F.sum("every").alias("every"), F.sum("target").alias("target"))
-    table = counted.toArrow()
-    every, target = np.zeros(size), np.zeros(size)
-    every[table["gram"]], target[table["gram"]] = table["every"], table["target"]
-    scaled = every * (target.sum() / max(every.sum(), 1))
-    return DomainModel(_losses(target, weight).astype(np.float32), _losses(scaled, weight).astype(np.float32))
-
-
-def score_domain(docs: DataFrame, model: DomainModel, *, text_col: str = "text") -> DataFrame:
-    """Add ``target_loss``, ``background_loss`` (bits per symbol) and ``score``, their difference: the higher, the closer to the target.
-
-    Columns of these names are replaced.  Null and empty texts get 0 in all three."""
-
-    @F.arrow_udf("struct<target:double,background:double>")
-    def losses(texts: pa.Array) -> pa.Array:
-        out = np.zeros((2, len(texts)))
-        for first, offsets, gram in _grams(texts):
-            for side, loss in enumerate(model):
-                sums = np.r_[0, np.cumsum(loss[gram], dtype=np.float64)]
-                out[side, first : first + len(offsets) - 1] = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
-        return pa.StructArray.from_arrays([pa.array(x) for x in out], ["target", "background"])
-
-    found = docs.withColumn("_loss", losses(text_col))
-    return found.withColumns({"target_loss": F.col("_loss.target"), "background_loss": F.col("_loss.background"), "score": F.col("_loss.background") - F.col("_loss.target")}).drop("_loss")
+    counted = rows.mapInArrow(_corpus_counts, "gram long, every long, target long").groupBy("gram").agg(F.sum("every").alias("every"), F.sum("target").alias("target"))
+    counted = materialize(counted)
+    size, every, target = counted.agg(F.count("*"), F.sum("every"), F.sum("target")).first()
+    every, target = every or 0, target or 0
+    whole = target + weight * (size + 1)
+
+    def loss(count):
+        return -F.log2((count + weight) / whole)
+
+    grams = counted.select("gram", loss(F.col("target")).alias("target"), loss(F.col("every") * (target / max(every, 1))).alias("background"))
+    return DomainModel(grams, float(np.log2(whole / weight)))
+
+
+def score_domain(docs: DataFrame, model: DomainModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Add ``target_loss``, ``background_loss`` (mean bits of a word or pair) and ``score``, their difference: the higher, the closer to the target.
+
+    Columns of these names are replaced.  Texts without words get 0 in all three.
+    ``id`` must be a whole number without repeats."""
+    counts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(_document_counts, "id long, gram long, n long")
+
+    def mean(side: str):
+        return F.sum(F.col("n") * F.coalesce(side, F.lit(model.unseen))) / F.sum("n")
+
+    losses = counts.join(model.grams, "gram", "left").groupBy(F.col("id").alias(id_col)).agg(F.struct(mean("target").alias("target"), mean("background").alias("background")).alias("_loss"))
+    found = docs.join(losses, id_col, "left").select(*docs.columns, "_loss")
+    target, background = (F.coalesce(f"_loss.{side}", F.lit(0.0)) for side in ("target", "background"))
+    return found.withColumns({"target_loss": target, "background_loss": background, "score": background - target}).drop("_loss")

@@ -187,6 +187,18 @@ def test_domain_score_prefers_the_target(spark):
     assert scored[40] == scored[41] == 0
 
 
+def test_domain_score_tells_words_of_the_same_letters_apart(spark):
+    """Made-up texts whose words differ only in digits or in characters of a script without blanks."""
+    near, far = (["a1", "b2", "漢字"], ["a3", "b4", "仮名"])
+    rows = [(i, " ".join(random.Random(i).choices(near if i % 2 else far, k=100)), bool(i % 2) and i < 10) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, in_target boolean")
+    model = domain_score.fit_domain(docs)
+    scored = {r.doc_id: r.score for r in domain_score.score_domain(docs, model).collect()}
+    assert min(scored[i] for i in range(1, 20, 2)) > 0 > max(scored[i] for i in range(0, 20, 2))
+    # Six words (each character of the last ones is one) and all their pairs but none across the two groups.
+    assert model.grams.count() == 2 * (4 + 10)
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
