@@ -5,7 +5,9 @@ are dealt into groups by a prefix: the words up to the end of the smallest 16-wo
 hash within the passage length.  Its length varies from suffix to suffix, it
 depends on the words alone, and neighbouring suffixes mostly share that hash, so
 they travel as one stretch of text.  Groups that lie in one document are left out;
-the others are packed into tasks of bounded memory.  There the tree is built level
+the others are packed into tasks of bounded memory.  A group too large for that is
+dealt again by the longest prefix, all words of a passage, which leaves one row for
+each passage and needs no tree.  There the tree is built level
 by level: a node of depth 2n is a pair of nodes of depth n.  Two suffixes in one
 node as deep as the passage length begin with the same passage.
 """
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywatch.llm.links import possible_matches
@@ -26,6 +28,8 @@ from daywatch.runtime import materialize
 PREFIX_WORDS = 16
 #: Words in the trees of one task.
 TASK_WORDS = 1_000_000
+#: Tasks hold at least so many groups on average, so that chance makes none much larger than others.
+TASK_GROUPS = 8
 
 
 def _least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -122,6 +126,31 @@ def _first_holders(size: int):
     return build
 
 
+def _whole_prefixes(size: int):
+    """Every suffix of the stretches, with the hash of its first ``size`` words."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, first, text in zip(batch["content"].to_pylist(), batch["first"].to_pylist(), batch["words"], strict=True):
+                words = np.frombuffer(text.as_buffer(), dtype=np.uint64)
+                at = np.arange(len(words) - size + 1)
+                passage = ranged_hashes(words, at, at + size, WORD_BASE).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"content": np.full(len(at), content), "from": at, "first": np.full(len(at), first), "passage": passage})
+
+    return cut
+
+
+def _holders_in_large_groups(stretches: DataFrame, size: int) -> DataFrame:
+    """What ``_first_holders`` tells, with no more than one passage at a time in memory."""
+    suffixes = materialize(stretches.select("content", "first", "words").mapInArrow(_whole_prefixes(size), "content long, from long, first long, passage long"))
+    least = suffixes.groupBy("passage").agg(F.min("first").alias("holder"))
+    told = suffixes.join(least, "passage")
+    # Neighbours with one holder are one run.
+    run = F.col("from") - F.row_number().over(Window.partitionBy("content", "holder").orderBy("from"))
+    runs = told.withColumn("run", run).groupBy("content", "holder", "run").agg(F.min("from").alias("from"), (F.max("from") + size).alias("to"))
+    return runs.select("content", "from", "to", "holder")
+
+
 def _without(size: int):
     """Texts without the words in ``runs``, or without any if they are a ``copy`` of at least ``size`` words."""
 
@@ -169,9 +198,13 @@ def drop_repeated_passages(docs: DataFrame, *, size: int = 50, id_col: str = "do
     stretches = materialize(possible_matches(docs, "id", wanted).join(wanted, "id").select("id", "text", "prefixes").mapInArrow(_stretches(size), "id long, start long, prefix long, words binary").withColumn("content", F.xxhash64("prefix", "words")))
     # A stretch that many documents have is one in the trees.
     distinct = materialize(stretches.groupBy("prefix", "content").agg(F.min("id").alias("first"), F.first("words").alias("words")))
-    total = distinct.agg(F.sum(F.length("words") / 8)).first()[0] or 0
-    tasks = distinct.groupBy(F.pmod("prefix", F.lit(int(total // TASK_WORDS) + 1)).alias("task"))
+    sizes = distinct.groupBy("prefix").agg(F.sum(F.length("words") / 8).alias("n"))
+    large = materialize(sizes.where(F.col("n") > TASK_WORDS / TASK_GROUPS).select("prefix"))
+    small = distinct.join(F.broadcast(large), "prefix", "left_anti")
+    total = small.agg(F.sum(F.length("words") / 8)).first()[0] or 0
+    tasks = small.groupBy(F.pmod("prefix", F.lit(int(total // TASK_WORDS) + 1)).alias("task"))
     holders = tasks.applyInArrow(_first_holders(size), "content long, from long, to long, holder long")
+    holders = holders.union(_holders_in_large_groups(distinct.join(F.broadcast(large), "prefix", "left_semi"), size))
     found = stretches.select("id", "start", "content").join(holders, "content").where(F.col("holder") < F.col("id"))
     runs = found.groupBy("id").agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("runs"))
     told = docs.join(runs, "id", "left").join(copies.withColumn("copy", F.lit(True)), "id", "left")

@@ -68,6 +68,21 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r.doc_id for r in near_duplicates.one_of_each_class(docs).collect()} == set(want.values())
 
 
+def test_a_shared_header_does_not_fill_one_task(spark, monkeypatch):
+    header, most, build = prose(20, 40), 4000, passages.deep_nodes
+
+    def bounded(words, depth):
+        assert len(words) <= 2 * most
+        return build(words, depth)
+
+    monkeypatch.setattr(passages, "TASK_WORDS", most)
+    monkeypatch.setattr(passages, "deep_nodes", bounded)
+    tail = prose(21, 30)
+    rows = [(i, f"{header} {tail if i in (7, 90) else prose(1000 + i, 30)} {prose(2000 + i, 20)}") for i in range(400)]
+    cut = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in cut.where("n_removed > 0").collect()} == {90: 70}
+
+
 def test_passages_equal_brute_force(docs, texts):
     words = {i: re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode()) for i, t in texts.items()}
     first, want = {}, {}
