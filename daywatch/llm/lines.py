@@ -60,8 +60,8 @@ def line_keys(letters: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nd
     return keys
 
 
-def _line_hashes(least_words: int):
-    """Per text, for each line its content hash and buckets; 0 and none for lines of fewer words."""
+def _line_hashes():
+    """Per text, for each line its content hash and buckets; 0 for lines without words, and no buckets for those shorter than a run."""
 
     @F.arrow_udf("array<struct<content:long,keys:array<long>>>")
     def hashed(texts: pa.Array) -> pa.Array:
@@ -72,12 +72,12 @@ def _line_hashes(least_words: int):
             stops = np.sort(np.concatenate([feeds, words.row_ends]), kind="stable")
             last = np.searchsorted(words.starts, stops)
             first = np.r_[0, last[:-1]]
-            long = last - first >= least_words
-            made = np.zeros(len(stops), dtype=np.uint64)
+            made, some = np.zeros(len(stops), dtype=np.uint64), last > first
+            made[some] = ranged_hashes(words.hashes, first[some], last[some], WORD_BASE) | np.uint64(1)
+            inside = (words.data != 32) & ((words.data < 9) | (words.data > 13))
+            until = np.r_[0, np.cumsum(inside)][np.r_[0, stops]]
+            long = np.diff(until) >= RUN
             if long.any():
-                made[long] = ranged_hashes(words.hashes, first[long], last[long], WORD_BASE) | np.uint64(1)
-                inside = (words.data != 32) & ((words.data < 9) | (words.data > 13))
-                until = np.r_[0, np.cumsum(inside)][np.r_[0, stops]]
                 keys.append(line_keys(words.data[inside], until[:-1][long], until[1:][long]).ravel())
             content.append(made)
             sizes.append(long * KEYS)
@@ -176,17 +176,17 @@ def _first_lines(lines: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return firsts.join(moved, "content", "left").where("several or stays is not null").select("content", F.coalesce("stays", "first").alias("stays"))
 
 
-def drop_repeated_lines(docs: DataFrame, *, least: float = 0.9, least_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, least: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the lines that stand, equal or nearly so, earlier in the corpus.
 
     Lines are parted by line feeds; the earlier one is in the document with the
     smaller id, or further up.  Near lines differ in at most ``1 - least`` of their
-    characters; a few with changes all over may be missed.  Lines of fewer than
-    ``least_words`` words stay.  Adds ``lines`` and ``removed_lines``, replacing
-    columns of these names.  A document may become empty; null texts stay null and
+    characters; a few with changes all over may be missed.  Lines of fewer than 16
+    letters (bytes) go only if they are equal, and those without any stay.  Adds
+    ``lines`` and ``removed_lines``, replacing columns of these names.  A document may become empty; null texts stay null and
     have no lines.  ``id`` must not repeat."""
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
-    lines = materialize(texts.select("doc", F.posexplode(_line_hashes(least_words)("text")).alias("line", "hash")).select("doc", "line", "hash.*"))
+    lines = materialize(texts.select("doc", F.posexplode(_line_hashes()("text")).alias("line", "hash")).select("doc", "line", "hash.*"))
     repeated = lines.drop("keys").join(_first_lines(lines, texts, least), "content")
     gone = repeated.where(F.col("stays") != F.struct("doc", "line")).groupBy(F.col("doc").alias("id")).agg(F.collect_list("line").alias("_gone"))
     gone = materialize(gone)

@@ -103,12 +103,18 @@ def test_repeated_lines_go(spark):
     assert {r.doc_id: (r.text, r.lines, r.removed_lines) for r in cut.collect()} == {
         1: (rows[0][1], 2, 0),
         2: ("something quite different stands here", 2, 1),
-        3: ("short", 2, 1),
+        3: ("", 2, 2),
         4: (None, 0, 0),
         5: ("", 1, 0),
     }
 
 
+def test_short_lines_and_those_without_blanks_go_if_repeated(spark):
+    rows = [(1, "All rights reserved.\n\n---\n漢字仮名交じり文"), (2, "all rights reserved\n\n---\nAll rights"), (3, "漢字仮名交じり文\nnew")]
+    cut = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: rows[0][1], 2: "\n---\nAll rights", 3: "new"}
+
+
 def test_slightly_changed_lines_go(spark):
     """Nearly all pairs that brute force finds at the threshold; the lines are made up, with changed words and letters."""
     chance, rows = random.Random(11), []
