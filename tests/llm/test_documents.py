@@ -162,6 +162,15 @@ def test_benchmark_items_are_found_in_place(spark):
     assert sorted(r.doc_id for r in decontaminate.without_passages(docs, items).collect()) == [3, 4, 5, 6]
 
 
+def test_short_benchmark_items_with_a_replaced_word_are_found(spark):
+    """Made-up items of five to seven words, each with every one of its words replaced in turn."""
+    items = {n: prose(50 + n, n).split() for n in (5, 6, 7)}
+    rows = [(10 * n + k, " ".join(["before", *item[:k], "other", *item[k + 1 :], "after"])) for n, item in items.items() for k in range(n)]
+    docs = spark.createDataFrame([*rows, (1, prose(60, 200))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_passages(docs, benchmark).collect()} == {(i, i // 10) for i, _ in rows}
+
+
 def test_tokens_equal_those_of_tiktoken(docs, texts):
     tiktoken = pytest.importorskip("tiktoken")
     peer = tiktoken.Encoding("peer", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(bpe.rank_file()), special_tokens={})
