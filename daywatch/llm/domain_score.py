@@ -18,14 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daywatch.llm.words import BYTE_BASE, chunks_of_words, mix, ranged_hashes
-from daywatch.runtime import materialize
+from daywatch.llm.words import BYTE_BASE, CHUNK_BYTES, chunks_of_words, mix, ranged_hashes
+from daywatch.runtime import stored
 
 #: Capitals become small letters and punctuation blanks; digits and bytes of other letters stay.
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 PLAIN[ord("A") : ord("Z") + 1] += 32
 
+#: Hashes keep 48 bits, which are shuffled faster; of 10**9 words and pairs, some four in a million share theirs.
+UNUSED_BITS = np.uint64(16)
+
 
 class DomainModel(NamedTuple):
     """Loss in bits of every word and pair (``gram``, ``target``, ``background``), and of those not in the corpus."""
@@ -34,11 +37,11 @@ class DomainModel(NamedTuple):
     unseen: float
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _grams(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(row, hash) of all words and pairs of words, in runs of whole texts.
 
     Many scripts whose characters take three bytes or more have no blanks, so there each character is a word."""
-    for words in chunks_of_words(texts, table=PLAIN):
+    for words in chunks_of_words(texts, chunk_bytes, PLAIN):
         wide = np.flatnonzero(words.data >= 0xE0)
         cuts = np.unique(np.concatenate([wide, wide + 3 + (words.data[wide] >= 0xF0)]))
         # Only cuts within a word part it.
@@ -49,13 +52,13 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         row = np.searchsorted(words.row_ends, starts, side="right") + words.first_row
         pairs = mix(hashes[:-1] * np.uint64(3) + mix(hashes[1:]))
         within = row[1:] == row[:-1]
-        yield np.concatenate([row, row[1:][within]]), np.concatenate([hashes, pairs[within]]).view(np.int64)
+        yield np.concatenate([row, row[1:][within]]), (np.concatenate([hashes, pairs[within]]) >> UNUSED_BITS).view(np.int64)
 
 
 def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         chosen = batch["chosen"].to_numpy(zero_copy_only=False)
-        for row, gram in _grams(batch["text"]):
+        for row, gram in _grams(batch["text"], 4 * CHUNK_BYTES):
             found, at = np.unique(gram, return_inverse=True)
             target = np.bincount(at[chosen[row]], minlength=len(found))
             yield pa.RecordBatch.from_pydict({"gram": found, "every": np.bincount(at, minlength=len(found)), "target": target})
@@ -76,7 +79,7 @@ def fit_domain(texts: DataFrame, *, text_col: str = "text", target_col: str = "i
     ``weight`` is added to every count."""
     rows = texts.select(F.col(text_col).alias("text"), F.coalesce(F.col(target_col), F.lit(False)).alias("chosen"))
     counted = rows.mapInArrow(_corpus_counts, "gram long, every long, target long").groupBy("gram").agg(F.sum("every").alias("every"), F.sum("target").alias("target"))
-    counted = materialize(counted)
+    counted = stored(counted)
     size, every, target = counted.agg(F.count("*"), F.sum("every"), F.sum("target")).first()
     every, target = every or 0, target or 0
     whole = target + weight * (size + 1)
