@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daywatch.llm import archive, bpe, decontaminate, domain_score, language, lines, near_duplicates, passages, quality, vectors
+from daywatch.llm import archive, bpe, decontaminate, domain_score, language, lines, near_duplicates, passages, quality, repetition, vectors
 from daywatch.sources.tables import read_table
 
 
@@ -91,3 +91,9 @@ def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target"))
     model = domain_score.fit_domain(docs.join(good, "doc_id", "left"))
     return domain_score.score_domain(docs, model).select("doc_id", "score", "target_loss", "background_loss")
+
+
+def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document repeats itself, and whether it may stay."""
+    told = repetition.judge_repetition(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return told.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed at once; the work arrays take about 50 times this.
+#: Of a longer text, arrays of a few times its size are kept, mostly its words' places.
 CHUNK_BYTES = (1 << 19) - 1
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
@@ -42,7 +43,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-#: The longest powers so far of each base; those for longer texts than usual are not kept.
+#: The longest powers so far of each base.
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -54,14 +55,40 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
         steps[0] = 1
         up = np.cumprod(steps, dtype=np.uint64)
         steps[1:] = pow(base, -1, 1 << 64)
-        known = up, np.cumprod(steps, dtype=np.uint64)
-        if size <= CHUNK_BYTES + 1:
-            _POWERS[base] = known
+        known = _POWERS[base] = up, np.cumprod(steps, dtype=np.uint64)
     return known
 
 
-def ranged_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each given range; equal contents hash equally."""
+def _ranged_hashes_by_block(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int, block: int) -> np.ndarray:
+    """``ranged_hashes`` with prefix sums of one block of values at a time; only those at range borders are kept."""
+    up, down = _powers(base, block + 1)
+    places = np.concatenate([starts, ends])
+    order = np.argsort(places, kind="stable")
+    places, sums = places[order], np.zeros(len(places), dtype=np.uint64)
+    done, scale, total = 0, 1, 0
+    shifts = []
+    for low in range(0, len(values), block):
+        part = values[low : low + block].astype(np.uint64) + np.uint64(1)
+        inner = np.cumsum(part * up[: len(part)], dtype=np.uint64) * np.uint64(scale) + np.uint64(total)
+        upto = int(np.searchsorted(places, low + len(part), side="right"))
+        at = places[done:upto] - low
+        sums[done:upto] = np.where(at > 0, inner[at - 1], np.uint64(total))
+        done, total = upto, int(inner[-1])
+        shifts.append(pow(scale, -1, 1 << 64))
+        scale = scale * pow(base, block, 1 << 64) % (1 << 64)
+    shifts.append(pow(scale, -1, 1 << 64))
+    told = np.empty(len(places), dtype=np.uint64)
+    told[order] = sums
+    back = np.array(shifts, dtype=np.uint64)[starts // block] * down[starts % block]
+    return mix((told[len(starts) :] - told[: len(starts)]) * back)
+
+
+def ranged_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int, block: int = CHUNK_BYTES) -> np.ndarray:
+    """Hash of ``values[start:end]`` for each given range; equal contents hash equally.
+
+    Besides the ranges, memory for ``block`` values is taken at most."""
+    if len(values) > block:
+        return _ranged_hashes_by_block(values, starts, ends, base, block)
     up, down = _powers(base, len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
@@ -107,3 +134,41 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     room = np.repeat(words.bounds[1:], counts) - np.arange(len(words.hashes))
     starts = np.flatnonzero(room >= size)
     return starts, ranged_hashes(words.hashes, starts, starts + size, WORD_BASE)
+
+
+def rows_of(words: Words) -> np.ndarray:
+    """The row of each word, counted from the chunk's first."""
+    return np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+
+
+def repeats_in_row(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash whether its row has it at least twice, and whether it is not the row's first of its kind."""
+    keys = mix(hashes + rows.astype(np.uint64) * np.uint64(BYTE_BASE))
+    order = np.argsort(keys, kind="stable")
+    same = keys[order[1:]] == keys[order[:-1]]
+    twice, again = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=bool)
+    again[order[1:]] = twice[order[1:]] = same
+    twice[order[:-1]] |= same
+    return twice, again
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in any of the ranges."""
+    depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(depth[:size]) > 0
+
+
+def joined_words(words: Words, stays: np.ndarray) -> pa.Array:
+    """For each row the words that stay, joined by blanks, as bytes."""
+    chosen = np.flatnonzero(stays)
+    rows = np.searchsorted(chosen, words.bounds)
+    length = words.ends[chosen] - words.starts[chosen] + 1
+    last = rows[1:][rows[1:] > rows[:-1]] - 1
+    length[last] -= 1
+    stops = np.cumsum(length)
+    out = words.data[np.minimum(np.arange(length.sum()) + np.repeat(words.starts[chosen] - stops + length, length), len(words.data) - 1)]
+    gaps = np.ones(len(chosen), dtype=bool)
+    gaps[last] = False
+    out[stops[gaps] - 1] = 32
+    offsets = np.r_[0, stops][rows].astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(out)])
