@@ -1,34 +1,35 @@
 """Removal of lines that stand elsewhere in the corpus, also slightly changed.
 
-Case, digits and punctuation do not count.  Nearly equal lines share most of their
-short runs of letters.  Every line is put into a few buckets, each named by the run
-with the smallest hash of one order of all runs, so that such lines meet in some
-bucket.  There edit distance alone decides.  Lines are then grouped, and the first
-one of a group stays.
+Case, digits and punctuation do not count.  Each line has a SimHash of its words and
+short runs of letters.  Lines that share a few of its blocks meet in a bucket.  Where
+letters are changed all over a line, few blocks and words stay whole, so that lines
+also meet by some longer runs.  Those that agree in most bits are compared, and there
+edit distance alone decides.  Lines are then grouped, and the first one of a group stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daywatch.llm.links import connected_groups, linked_pairs, links_in_buckets, possible_matches, shared_buckets
-from daywatch.llm.words import BYTE_BASE, WORD_BASE, chunks_of_words, mix, ranged_hashes
-from daywatch.runtime import materialize
+from daywatch.llm.columns import unused_name
+from daywatch.llm.links import connected_groups, possible_matches
+from daywatch.llm.simhash import BLOCK_KEYS, bucket_names, candidate_pairs, simhashes
+from daywatch.llm.words import WORD_BASE, Words, chunks_of_words, joined_words, mix, ranged_hashes, split_scripts
+from daywatch.runtime import stored
 
-#: Buckets of a line.
-KEYS = 16
-#: Letters (bytes) in a run.  A change in the middle of a line of fewer than SHORT_LINE
+#: Letters (bytes) in the runs that count besides words.
+RUN = 4
+#: Buckets by longer runs, and letters in these.  A change in the middle of a line of fewer than SHORT_LINE
 #: letters spoils most of its runs, so every other bucket of such lines has shorter ones.
-RUN, SHORT_RUN, SHORT_LINE = 16, 8, 64
-#: Lines that share a fuller bucket than this meet where they share another one too.
-FULL_BUCKET = 1000
-#: Characters compared in one task, and what a line takes besides its own.
-TASK_CHARS, LINE_CHARS = 16_000_000, 2048
-#: Pairs of neighbouring characters are counted in so many slots.
-PAIR_SLOTS = 512
+RUN_KEYS, LONG_RUN, SHORT_RUN, SHORT_LINE = 6, 12, 6, 64
+KEYS = BLOCK_KEYS + RUN_KEYS
+#: One order of all runs for each of these buckets.
+ORDERS = mix(np.arange(1, RUN_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 
 #: Capitals become small letters, digits 0, and punctuation blanks; line feeds and bytes of other letters stay.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -37,57 +38,82 @@ PLAIN[ord("A") : ord("Z") + 1] += 32
 PLAIN[ord("0") : ord("9") + 1] = ord("0")
 
 
-#: One order of all runs for each bucket of a line.
-ORDERS = mix(np.arange(1, KEYS + 1, dtype=np.uint64)) | np.uint64(1)
+def _lines(words: Words) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The chunk's lines that have words, as rows of words, with the row and the number of each."""
+    feeds = np.flatnonzero(words.data == 10)
+    # Lines end at line feeds and at the ends of texts.
+    stops = np.sort(np.concatenate([feeds, words.row_ends]), kind="stable")
+    last = np.searchsorted(words.starts, stops)
+    counts = np.diff(np.r_[0, np.searchsorted(feeds, words.row_ends)]) + 1
+    row = np.repeat(np.arange(len(counts)), counts)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    some = last > np.r_[0, last[:-1]]
+    return words._replace(bounds=np.r_[0, last[some]], row_ends=stops[some]), row[some], number[some]
+
 
+def _contents(lines: Words) -> np.ndarray:
+    return ranged_hashes(lines.hashes, lines.bounds[:-1], lines.bounds[1:], WORD_BASE).view(np.int64)
 
-def _runs(letters: np.ndarray, first: np.ndarray, last: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``size`` letters within each line, and where those of each line begin."""
-    counts = np.maximum(last - first - size, 0) + 1
-    begin = np.cumsum(counts) - counts
-    at = np.arange(counts.sum()) + np.repeat(first - begin, counts)
-    return ranged_hashes(letters, at, np.minimum(at + np.repeat(size, counts), np.repeat(last, counts)), BYTE_BASE), begin
 
+def _least_runs(four: np.ndarray, line: np.ndarray, first: np.ndarray, last: np.ndarray, instead: np.ndarray) -> np.ndarray:
+    """For each order of runs the hash of each line's smallest one, one line a row, or what stands ``instead`` for lines shorter than a run.
 
-def line_keys(letters: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The buckets of every line, one line a row; lines have letters."""
-    size = np.full(len(first), RUN)
-    sides = [_runs(letters, first, last, size), _runs(letters, first, last, np.where(last - first < SHORT_LINE, SHORT_RUN, size))]
-    keys = np.empty((len(first), KEYS), dtype=np.uint64)
+    ``four`` has the four letters from each letter on, whose lines are given."""
+    none = np.uint64(2**64 - 1)
+    padded = np.r_[four, np.zeros(LONG_RUN, dtype=np.uint64)]
+    room = last[line] - np.arange(len(line))
+    short = (room >= SHORT_RUN) & ((last - first) < SHORT_LINE)[line]
+    long = np.where(room >= LONG_RUN, mix(four + mix(padded[4:][: len(four)] + (padded[8:][: len(four)] << np.uint64(32)))), none)
+    either = long.copy()
+    either[short] = mix(four[short] + (padded[2:][: len(four)][short] << np.uint64(32)))
+    keys = np.empty((len(first), RUN_KEYS), dtype=np.uint64)
     for n, order in enumerate(ORDERS):
-        runs, begin = sides[n % 2]
-        keys[:, n] = np.minimum.reduceat(runs * order, begin)
-    return keys
-
-
-def _line_hashes():
-    """Per text, for each line its content hash and buckets; 0 for lines without words, and no buckets for those shorter than a run."""
-
-    @F.arrow_udf("array<struct<content:long,keys:array<long>>>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        content, keys, sizes, ends = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)], [np.zeros(1, dtype=np.int64)]
-        for words in chunks_of_words(texts, table=PLAIN):
-            feeds = np.flatnonzero(words.data == 10)
-            # Lines end at line feeds and at the ends of texts.
-            stops = np.sort(np.concatenate([feeds, words.row_ends]), kind="stable")
-            last = np.searchsorted(words.starts, stops)
-            first = np.r_[0, last[:-1]]
-            made, some = np.zeros(len(stops), dtype=np.uint64), last > first
-            made[some] = ranged_hashes(words.hashes, first[some], last[some], WORD_BASE) | np.uint64(1)
-            inside = (words.data != 32) & ((words.data < 9) | (words.data > 13))
-            until = np.r_[0, np.cumsum(inside)][np.r_[0, stops]]
-            long = np.diff(until) >= RUN
-            if long.any():
-                keys.append(line_keys(words.data[inside], until[:-1][long], until[1:][long]).ravel())
-            content.append(made)
-            sizes.append(long * KEYS)
-            counts = np.diff(np.r_[0, np.searchsorted(feeds, words.row_ends)]) + 1
-            ends.append(ends[-1][-1] + np.cumsum(counts))
-        parted = pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), pa.array(np.concatenate(keys).view(np.int64)))
-        lines = pa.StructArray.from_arrays([pa.array(np.concatenate(content).view(np.int64)), parted], ["content", "keys"])
-        return pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), lines)
-
-    return hashed
+        runs = either if n % 2 else long
+        keys[:, n] = np.minimum.reduceat(np.where(runs == none, none, runs * order), first)
+    return np.where(keys == none, instead[:, : keys.shape[1]], keys)
+
+
+def _hashes(lines: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(SimHash bits, buckets) of each line; words count by the root of their length, runs of letters once."""
+    words = split_scripts(lines)
+    word_line = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    inside = np.flatnonzero((words.data != 32) & ((words.data < 9) | (words.data > 13)))
+    last = np.searchsorted(inside, words.row_ends)
+    first = np.r_[0, last[:-1]]
+    size = last - first
+    line = np.repeat(np.arange(len(size)), size)
+    letters = np.r_[words.data[inside], np.zeros(RUN, dtype=np.uint8)].astype(np.uint64)
+    four = sum(letters[n : n + len(line)] << np.uint64(8 * n) for n in range(RUN))
+    whole = np.flatnonzero(last[line] - np.arange(len(line)) >= RUN)
+    weight = np.concatenate([np.sqrt(words.ends - words.starts), np.ones(len(whole))])
+    bits, blocks = simhashes(np.concatenate([word_line, line[whole]]), np.concatenate([words.hashes, mix(four[whole] + np.uint64(1))]), weight, len(size))
+    blocks = blocks.astype(np.uint64)
+    return bits, bucket_names(np.concatenate([blocks, _least_runs(four, line, first, last, blocks)], axis=1), size)
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every line with words: its document and number, a hash of its content, its SimHash and buckets."""
+    for batch in batches:
+        for words in chunks_of_words(batch["text"], table=PLAIN):
+            lines, row, number = _lines(words)
+            if len(row):
+                bits, keys = _hashes(lines)
+                columns = {"doc": batch["doc"].take(pa.array(row + words.first_row)), "line": number.astype(np.int32), "id": _contents(lines), "bits": bits}
+                yield pa.RecordBatch.from_pydict(columns | {f"key{n}": keys[:, n] for n in range(KEYS)})
+
+
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The plain text of each document's lines whose content is in its list ``wanted``."""
+    for batch in batches:
+        for words in chunks_of_words(batch["text"], table=PLAIN):
+            lines, row, _ = _lines(words)
+            contents = _contents(lines)
+            wanted = batch["wanted"].slice(words.first_row, len(words.bounds) - 1)
+            wanted_row = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
+            keys = [mix(x.view(np.uint64) + mix(y.astype(np.uint64))) for x, y in ((contents, row), (wanted.flatten().to_numpy(zero_copy_only=False), wanted_row))]
+            chosen = np.isin(keys[0], keys[1])
+            texts = joined_words(lines, np.repeat(chosen, np.diff(lines.bounds))).filter(pa.array(chosen))
+            yield pa.RecordBatch.from_pydict({"id": contents[chosen], "text": texts.cast(pa.binary()).cast(pa.string())})
 
 
 def _common_start(a: str, b: str) -> int:
@@ -124,56 +150,46 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
-def _pair_counts(text: str) -> np.ndarray:
-    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-    return np.bincount((codes[:-1] * np.uint32(31) + codes[1:]) % PAIR_SLOTS, minlength=PAIR_SLOTS)
-
-
-def _links_within(least: float):
-    def compare(table: pa.Table) -> np.ndarray:
-        ids, texts = table["id"].to_numpy(), table["line"].to_pylist()
-        sizes = np.array([len(x) for x in texts])
-        pairs = np.array([_pair_counts(x) for x in texts], dtype=np.int32)
+def _alike(least: float):
+    """Whether two texts differ in at most ``1 - least`` of the longer one's characters."""
 
-        def alike(i: int, others: np.ndarray) -> np.ndarray:
-            most = (1 - least) * np.maximum(sizes[others], sizes[i]) + 1e-9
-            near = np.abs(sizes[others] - sizes[i]) <= most
-            # A changed character changes two pairs of neighbours, which are missing here and there.
-            near[near] = np.abs(pairs[others[near]] - pairs[i]).sum(axis=1) <= 4 * most[near]
-            for n in np.flatnonzero(near):
-                near[n] = edit_distance(texts[i], texts[others[n]]) <= most[n]
-            return near
+    @F.arrow_udf("boolean")
+    def alike(first: pa.Array, second: pa.Array) -> pa.Array:
+        found = []
+        for a, b in zip(first.to_pylist(), second.to_pylist(), strict=True):
+            most = (1 - least) * max(len(a), len(b)) + 1e-9
+            found.append(abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most)
+        return pa.array(found, pa.bool_())
 
-        return linked_pairs(ids, alike)
+    return alike
 
-    return compare
 
+def near_lines(lines: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between contents that are nearly equal.
 
-def _meeting_places(entries: DataFrame) -> DataFrame:
-    """(bucket, id) of the buckets that several lines share, full ones parted by what else their lines share."""
-    counted = materialize(entries.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1"))
-    other = counted.select("id", F.col("bucket").alias("other"))
-    both = F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other"))
-    parted = counted.where(F.col("n") > FULL_BUCKET).join(other, "id").where("bucket != other").select(both.alias("bucket"), "id").distinct()
-    return shared_buckets(counted.where(F.col("n") <= FULL_BUCKET).select("bucket", "id").union(parted))
+    ``lines`` are described by ``_described``; ``texts`` has ``doc`` and ``text``."""
+    hashes = [F.first(name).alias(name) for name in ("bits", *(f"key{n}" for n in range(KEYS)))]
+    pairs = stored(candidate_pairs(lines.groupBy("id").agg(*hashes), KEYS))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Of each content one document tells the text.
+    places = lines.select("id", "doc").join(wanted, "id").groupBy("id").agg(F.min("doc").alias("doc"))
+    places = stored(places.groupBy("doc").agg(F.collect_list("id").alias("wanted")))
+    read = possible_matches(texts, "doc", places.select(F.col("doc").alias("id"))).join(places, "doc")
+    read = stored(read.select("text", "wanted").mapInArrow(_wanted_lines, "id long, text string").dropDuplicates(["id"]))
+    first, second = (read.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
+    return pairs.join(first, "a").join(second, "b").where(_alike(least)("text_a", "text_b")).select("a", "b")
 
 
-def _first_lines(lines: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """(content, stays): for every content that several lines have, equal or nearly so, the place (doc, line) of the one that stays."""
-    firsts = materialize(lines.where("content != 0").groupBy("content").agg(F.min(F.struct("doc", "line", "keys")).alias("first"), (F.count("*") > 1).alias("several")))
-    members = materialize(_meeting_places(firsts.select(F.explode("first.keys").alias("bucket"), F.col("content").alias("id"))))
-    firsts = firsts.select("content", F.struct("first.doc", "first.line").alias("first"), "several")
-    wanted = materialize(firsts.join(members.select(F.col("id").alias("content")).distinct(), "content").select("content", "first.*"))
-    place = F.xxhash64("doc", "line")
-    parted = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).withColumn("place", place)
-    read = possible_matches(parted, "place", wanted.select(place.alias("id"))).join(wanted, ["doc", "line"])
-    plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
-    compared = materialize(members.join(read.select(F.col("content").alias("id"), plain.alias("line")), "id").withColumn("weight", F.length("line") + LINE_CHARS))
-    groups = connected_groups(links_in_buckets(compared, "weight", TASK_CHARS, _links_within(least)))
-    # Only contents with near ones need another first line than their own.
-    grouped = materialize(firsts.select(F.col("content").alias("node"), "first").join(groups, "node"))
-    moved = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("stays")), "group").select(F.col("node").alias("content"), "stays")
-    return firsts.join(moved, "content", "left").where("several or stays is not null").select("content", F.coalesce("stays", "first").alias("stays"))
+def _gone(lines: DataFrame, links: DataFrame) -> DataFrame:
+    """(doc, gone): the numbers of each document's lines that stand earlier."""
+    groups = connected_groups(links).select(F.col("node").alias("id"), "group")
+    contents = lines.groupBy("id").agg(F.min("doc").alias("first"), F.count("*").alias("n")).join(groups, "id", "left")
+    contents = stored(contents.where("n > 1 or group is not null").select("id", F.coalesce("group", "id").alias("group"), "first"))
+    firsts = contents.groupBy("group").agg(F.min("first").alias("first"))
+    repeated = lines.select("doc", "line", "id").join(contents.select("id", "group"), "id").groupBy("doc", "group").agg(F.sort_array(F.collect_list("line")).alias("held"))
+    # In the first document the first line of the group stays.
+    held = F.when(F.col("doc") == F.col("first"), F.slice("held", 2, F.size("held"))).otherwise(F.col("held"))
+    return repeated.join(firsts, "group").groupBy("doc").agg(F.flatten(F.collect_list(held)).alias("gone")).where("size(gone) > 0")
 
 
 def drop_repeated_lines(docs: DataFrame, *, least: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,24 +197,27 @@ def drop_repeated_lines(docs: DataFrame, *, least: float = 0.9, id_col: str = "d
 
     Lines are parted by line feeds; the earlier one is in the document with the
     smaller id, or further up.  Near lines differ in at most ``1 - least`` of their
-    characters; a few with changes all over may be missed.  Lines of fewer than 16
-    letters (bytes) go only if they are equal, and those without any stay.  Adds
-    ``lines`` and ``removed_lines``, replacing columns of these names.  A document may become empty; null texts stay null and
-    have no lines.  ``id`` must not repeat."""
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
-    lines = materialize(texts.select("doc", F.posexplode(_line_hashes()("text")).alias("line", "hash")).select("doc", "line", "hash.*"))
-    repeated = lines.drop("keys").join(_first_lines(lines, texts, least), "content")
-    gone = repeated.where(F.col("stays") != F.struct("doc", "line")).groupBy(F.col("doc").alias("id")).agg(F.collect_list("line").alias("_gone"))
-    gone = materialize(gone)
-    parted = docs.withColumn("_split", F.split(text_col, "\n"))
-    whole = possible_matches(parted, id_col, gone, "left_anti").withColumn("_gone", F.lit(None).cast("array<int>"))
-    cut = possible_matches(parted, id_col, gone).join(gone, F.col(id_col) == F.col("id"), "left").select(whole.columns)
-    left = F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), "_gone")
-    rest = F.array_join(F.transform(left, lambda i: F.get(F.col("_split"), i)), "\n")
-    return cut.unionByName(whole).withColumns(
+    characters; most with a few changed words are found, fewer of those with letters
+    changed all over.  Lines without a letter or digit stay.  Adds ``lines`` and
+    ``removed_lines``, replacing columns of these names.  A document may become
+    empty; null texts stay null and have no lines.  ``id_col`` must hold whole
+    numbers without repeats."""
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("text is not null")
+    keys = ", ".join(f"key{n} int" for n in range(KEYS))
+    lines = stored(texts.mapInArrow(_described, f"doc long, line int, id long, bits long, {keys}"))
+    doc, gone, split = (unused_name(docs, name) for name in ("_doc", "_gone", "_split"))
+    found = stored(_gone(lines, near_lines(lines, texts, least)).select(F.col("doc").alias(doc), F.col("gone").alias(gone)))
+    ids = found.select(F.col(doc).alias("id"))
+    feeds = F.length(text_col) - F.length(F.replace(F.col(text_col), F.lit("\n"), F.lit("")))
+    whole = possible_matches(docs, id_col, ids, "left_anti").withColumns({"lines": F.coalesce(feeds + 1, F.lit(0)), "removed_lines": F.lit(0)})
+    cut = possible_matches(docs, id_col, ids).join(found, F.col(id_col) == F.col(doc), "left").withColumn(split, F.split(text_col, "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), gone)
+    rest = F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n")
+    cut = cut.withColumns(
         {
-            text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(rest),
-            "lines": F.coalesce(F.size("_split"), F.lit(0)),
-            "removed_lines": F.coalesce(F.size("_gone"), F.lit(0)),
+            text_col: F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(rest),
+            "lines": F.coalesce(F.size(split), F.lit(0)),
+            "removed_lines": F.coalesce(F.size(gone), F.lit(0)),
         }
-    ).drop("_split", "_gone")
+    )
+    return cut.drop(doc, gone, split).unionByName(whole)

@@ -23,7 +23,7 @@ def possible_matches(rows: DataFrame, id_col: str, wanted: DataFrame, how: str =
     task are at most ``SLOTS`` numbers, however many ids are wanted; a join on the
     ids themselves must follow."""
     slots = wanted.select(F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(SLOTS)).alias("_slot")).distinct()
-    return rows.join(F.broadcast(slots), F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(SLOTS)) == F.col("_slot"), how)
+    return rows.join(F.broadcast(slots), F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(SLOTS)) == slots["_slot"], how)
 
 
 #: Links handled by one task.

@@ -172,3 +172,17 @@ def joined_words(words: Words, stays: np.ndarray) -> pa.Array:
     out[stops[gaps] - 1] = 32
     offsets = np.r_[0, stops][rows].astype(np.int64)
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+
+
+def split_scripts(words: Words) -> Words:
+    """The same words, but each character of three bytes or more is one: many of their scripts have no blanks."""
+    wide = np.flatnonzero(words.data >= 0xE0)
+    if not len(wide) or not len(words.starts):
+        return words
+    cuts = np.unique(np.concatenate([wide, wide + 3 + (words.data[wide] >= 0xF0)]))
+    # Only cuts within a word part it.
+    word = np.searchsorted(words.starts, cuts, side="right") - 1
+    cuts = cuts[(word >= 0) & (cuts > words.starts[word]) & (cuts < words.ends[word])]
+    starts, ends = np.sort(np.concatenate([words.starts, cuts])), np.sort(np.concatenate([words.ends, cuts]))
+    bounds = np.searchsorted(starts, np.r_[0, words.row_ends])
+    return words._replace(bounds=bounds, starts=starts, ends=ends, hashes=ranged_hashes(words.data, starts, ends, BYTE_BASE))
