@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from daywatch.llm.columns import unused_name
 from daywatch.llm.links import connected_groups, possible_matches
 from daywatch.llm.simhash import BLOCK_KEYS, bucket_names, candidate_pairs, simhashes
-from daywatch.llm.words import WORD_BASE, Words, chunks_of_words, joined_words, mix, ranged_hashes, split_scripts
+from daywatch.llm.words import WORD_BASE, Words, chunks_of_words, joined_words, mix, ranged_hashes, repeats_in_row, split_scripts
 from daywatch.runtime import stored
 
 #: Letters (bytes) in the runs that count besides words.
@@ -70,7 +70,7 @@ def _least_runs(four: np.ndarray, line: np.ndarray, first: np.ndarray, last: np.
     for n, order in enumerate(ORDERS):
         runs = either if n % 2 else long
         keys[:, n] = np.minimum.reduceat(np.where(runs == none, none, runs * order), first)
-    return np.where(keys == none, instead[:, : keys.shape[1]], keys)
+    return np.where(keys == none, instead[:, np.arange(RUN_KEYS) % instead.shape[1]], keys)
 
 
 def _hashes(lines: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +112,7 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             wanted_row = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
             keys = [mix(x.view(np.uint64) + mix(y.astype(np.uint64))) for x, y in ((contents, row), (wanted.flatten().to_numpy(zero_copy_only=False), wanted_row))]
             chosen = np.isin(keys[0], keys[1])
+            chosen &= ~repeats_in_row(contents.view(np.uint64), row)[1]
             texts = joined_words(lines, np.repeat(chosen, np.diff(lines.bounds))).filter(pa.array(chosen))
             yield pa.RecordBatch.from_pydict({"id": contents[chosen], "text": texts.cast(pa.binary()).cast(pa.string())})
 
@@ -150,6 +151,12 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def _changed_words(a: str, b: str) -> int:
+    """Characters of the words that differ between two texts with equally many: no fewer than their edit distance."""
+    a, b = a.split(" "), b.split(" ")
+    return sum(max(len(x), len(y)) for x, y in zip(a, b, strict=True) if x != y) if len(a) == len(b) else 1 << 60
+
+
 def _alike(least: float):
     """Whether two texts differ in at most ``1 - least`` of the longer one's characters."""
 
@@ -158,7 +165,7 @@ def _alike(least: float):
         found = []
         for a, b in zip(first.to_pylist(), second.to_pylist(), strict=True):
             most = (1 - least) * max(len(a), len(b)) + 1e-9
-            found.append(abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most)
+            found.append(abs(len(a) - len(b)) <= most and (_changed_words(a, b) <= most or edit_distance(a, b) <= most))
         return pa.array(found, pa.bool_())
 
     return alike
@@ -175,7 +182,7 @@ def near_lines(lines: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     places = lines.select("id", "doc").join(wanted, "id").groupBy("id").agg(F.min("doc").alias("doc"))
     places = stored(places.groupBy("doc").agg(F.collect_list("id").alias("wanted")))
     read = possible_matches(texts, "doc", places.select(F.col("doc").alias("id"))).join(places, "doc")
-    read = stored(read.select("text", "wanted").mapInArrow(_wanted_lines, "id long, text string").dropDuplicates(["id"]))
+    read = stored(read.select("text", "wanted").mapInArrow(_wanted_lines, "id long, text string"))
     first, second = (read.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
     return pairs.join(first, "a").join(second, "b").where(_alike(least)("text_a", "text_b")).select("a", "b")
 
