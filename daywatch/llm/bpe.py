@@ -3,8 +3,10 @@
 A sequence of tokens is the BPE encoding of a piece of text exactly if no merge
 could cross any border between two neighbours.  So a reader needs only, for each
 way to cut the text read so far, its last whole token and the begun one.  These
-sets are the states of a deterministic machine, built when first reached.  Tokens
-are emitted once the text has ruled out every other way, or has ended.
+sets are the states of a deterministic machine.  A step between them is built when
+it is wanted for the second time; the first time, the rest of the piece is cut
+without states, by the same rule.  Tokens are emitted once the text has ruled out
+every other way, or has ended.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ASCII_PATTERN = re.compile(SPLIT_PATTERN.replace(r"\p{L}", "A-Za-z").replace(" ?A-Za-z+", " ?[A-Za-z]+").replace(r"\p{N}", "0-9").replace(" ?0-9+", " ?[0-9]+"), re.ASCII)
 WIDE_PATTERN = regex.compile(SPLIT_PATTERN)
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces and machine states kept before the tables start anew.
-MAX_PIECES, MAX_STEPS = 150_000, 200_000
+#: Pieces, machine steps and pairs of neighbouring tokens kept before their tables start anew.
+MAX_PIECES, MAX_STEPS, MAX_PAIRS = 100_000, 50_000, 200_000
 WAYS = -1
 #: Pieces or tokens handled at once within one long text.
 RUN = 100_000
@@ -52,6 +54,7 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.begun = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self.longest = max(map(len, ranks))
         self.edges: dict[int, tuple[list, list]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.restart()
@@ -94,6 +97,8 @@ class Transducer:
         """Whether BPE leaves the border between two neighbouring tokens alone."""
         known = self.fits.get((left, right))
         if known is None:
+            if len(self.fits) >= MAX_PAIRS:
+                self.fits.clear()
             # Of equal merges the leftmost comes first: the left token's own, then the crossing one.
             known = self.fits[left, right] = not any(
                 (rank := self.ranks.get(a + b)) is not None and rank < a_until and rank <= b_until
@@ -126,32 +131,53 @@ class Transducer:
         tokens.reverse()
         return tokens.tobytes()
 
+    def finish(self, rest: bytes, ends: list[int], before: int | None) -> bytes:
+        """Packed tokens of ``rest``, whose first ones by end position are ``ends`` and follow the token ``before``."""
+        ranks, fit, known = self.ranks, self.fit, [before, *ends]
+        for end in range(len(known), len(rest) + 1):
+            for start in range(max(0, end - self.longest), end):
+                token = ranks.get(rest[start:end])
+                if token is not None and (known[start] is None or fit(known[start], token)):
+                    known.append(token)  # only one way can be whole here
+                    break
+        return self.certain(known[1:])
+
     def encode(self, piece: bytes) -> bytes:
         """Packed token ids of one piece."""
         if self.made > MAX_STEPS:
             self.restart()
-        state, ends, out = self.start, [], []
-        for byte in piece:
-            state, token, alone = state.get(byte) or self.step(state, byte)
+        state, ends, out, before, cut = self.start, [], [], None, 0
+        for at, byte in enumerate(piece):
+            step = state.get(byte)
+            if step is None:
+                if byte not in state:
+                    state[byte] = None
+                    out.append(self.finish(piece[cut:], ends, before))
+                    return b"".join(out)
+                step = self.step(state, byte)
+            state, token, alone = step
             ends.append(token)
             if alone:
                 out.append(self.certain(ends))
-                ends.clear()
+                ends, before, cut = [], token, at + 1
         out.append(self.certain(ends))
         return b"".join(out)
 
 
 class _Pieces(dict):
-    """Packed token ids of pieces met before."""
+    """Packed token ids of pieces met before; of those met long ago only the ones met again are kept."""
 
     def __init__(self, machine: Transducer):
         super().__init__()
-        self.machine = machine
+        self.machine, self.older = machine, {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = self.machine.encode(piece.encode())
+        packed = self.older.get(piece)
+        if packed is None:
+            packed = self.machine.encode(piece.encode())
         if len(piece) <= 64:
             if len(self) >= MAX_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed

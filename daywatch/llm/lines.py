@@ -28,6 +28,8 @@ RUN = 4
 #: letters spoils most of its runs, so every other bucket of such lines has shorter ones.
 RUN_KEYS, LONG_RUN, SHORT_RUN, SHORT_LINE = 6, 12, 6, 64
 KEYS = BLOCK_KEYS + RUN_KEYS
+#: Pairs of neighbouring characters are counted in so many slots.
+PAIR_SLOTS = 512
 #: One order of all runs for each of these buckets.
 ORDERS = mix(np.arange(1, RUN_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -157,15 +159,29 @@ def _changed_words(a: str, b: str) -> int:
     return sum(max(len(x), len(y)) for x, y in zip(a, b, strict=True) if x != y) if len(a) == len(b) else 1 << 60
 
 
+def _pair_counts(text: str) -> np.ndarray:
+    """How often each pair of neighbouring characters occurs, by slot."""
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    return np.bincount((codes[:-1] * np.uint32(31) + codes[1:]) % PAIR_SLOTS, minlength=PAIR_SLOTS)
+
+
+def _within(a: str, b: str, most: float) -> bool:
+    """Whether ``most`` edits make one text the other; the plain bounds spare most texts the exact count."""
+    if abs(len(a) - len(b)) > most:
+        return False
+    if _changed_words(a, b) <= most:
+        return True
+    # An edit changes two pairs of neighbours, which are then missing here and there.
+    return np.abs(_pair_counts(a) - _pair_counts(b)).sum() <= 4 * most and edit_distance(a, b) <= most
+
+
 def _alike(least: float):
     """Whether two texts differ in at most ``1 - least`` of the longer one's characters."""
 
     @F.arrow_udf("boolean")
     def alike(first: pa.Array, second: pa.Array) -> pa.Array:
-        found = []
-        for a, b in zip(first.to_pylist(), second.to_pylist(), strict=True):
-            most = (1 - least) * max(len(a), len(b)) + 1e-9
-            found.append(abs(len(a) - len(b)) <= most and (_changed_words(a, b) <= most or edit_distance(a, b) <= most))
+        texts = zip(first.to_pylist(), second.to_pylist(), strict=True)
+        found = [_within(a, b, (1 - least) * max(len(a), len(b)) + 1e-9) for a, b in texts]
         return pa.array(found, pa.bool_())
 
     return alike
