@@ -49,3 +49,9 @@ def is_malformed(raw: Column | str) -> Column:
     """True where text is present but does not parse as a timestamp."""
     c = F.col(raw) if isinstance(raw, str) else raw
     return c.isNotNull() & parse_instant(c.cast(StringType())).isNull()
+
+
+def day_first_instant(raw: Column | str) -> Column:
+    """The instant of text that is exactly ``DD/MM/YYYY HH:MM``, outer white space ignored; NULL for any other text and dates that do not exist."""
+    text = F.regexp_extract(raw, r"^\s*(\d{2}/\d{2}/\d{4} \d{2}:\d{2})\s*$", 1)
+    return F.try_to_timestamp(text, F.lit("dd/MM/yyyy HH:mm"))

@@ -15,15 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daywatch.functions.timestamps import day_first_instant, day_of
 from daywatch.operators import reports, scope, versions
 from daywatch.operators.scoring import DEFAULT, Thresholds, daily_counts, detect, flag_days, score_days, scored_events
 from daywatch.plans import feed
 from daywatch.plans.feed import ENTITY, FEED
-from daywatch.runtime import job_dir, materialize, use_utc
+from daywatch.runtime import job_dir, materialize, stored, use_utc
 from daywatch.sources.batchlog import BatchLog, due_for_snapshot, semi_join_null_safe
 from daywatch.sources.catalog import read_first_table, require_columns
 from daywatch.sources.normalise import prepare_events, quarantine_view, split_malformed
-from daywatch.sources.tables import SERVICE_TXNS_SCHEMA, read_declared, table_path
+from daywatch.sources.tables import SERVICE_TXNS_SCHEMA, read_declared, register_tables, table_path
 
 DATE = "transaction_date"
 
@@ -53,6 +54,7 @@ class DashboardReport:
     bounds: DataFrame
     picklist: DataFrame
     metrics: DataFrame
+    anomalies: DataFrame
     ranking: DataFrame
     series: DataFrame
 
@@ -82,6 +84,7 @@ def build_dashboard(
         bounds=scope.date_bounds(events),
         picklist=scope.entity_picklist(in_range, entity, pick),
         metrics=reports.summarize(scored, entity, t),
+        anomalies=flag_days(scored, t),
         ranking=reports.ranked(flag_days(scored, t, keep_exact=True), entity, limit=top),
         series=reports.annotate(scored, entity, t),
     )
@@ -101,11 +104,31 @@ def table_report(spark: SparkSession, names: Sequence[str], out: str | None = No
 
 
 def _store_dashboard(spark: SparkSession, report: DashboardReport, out: str) -> DataFrame:
-    for name in ("bounds", "picklist", "metrics", "series", "ranking"):
+    for name in ("bounds", "picklist", "metrics", "series", "anomalies", "ranking"):
         getattr(report, name).write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.schema(report.ranking.schema).parquet(f"{out}/ranking")
 
 
+def dashboard_run(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = ("missing_service_txns", FEED),
+    out: str | None = None,
+    start="2025-02-01",
+    end="2025-05-31",
+    t: Thresholds = Thresholds(z=2.5, min_days=15, min_count=3),
+    entities: Sequence[str] = (),
+) -> DataFrame:
+    """The dashboard as a user sets it: on the first table of ``names`` that exists, for their own dates, thresholds and orders.
+
+    The tables of ``data_dir`` are put into the catalog first.  Every output is
+    stored, and all flagged days in scope are returned."""
+    register_tables(spark, data_dir, [FEED])
+    out = out or job_dir(spark, "dashboard_run", data_dir)
+    table_report(spark, names, out, start=start, end=end, t=t, entities=list(entities))
+    return spark.read.parquet(f"{out}/anomalies")
+
+
 # -- nightly scan, curated load and export ---------------------------------------
 
 
@@ -144,6 +167,24 @@ def curated_load(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return _read_back(spark, f"{out}/transactions", dated).join(materialize(dated.select(DATE).distinct()), DATE, "left_semi").select(*dated.columns)
 
 
+def repair_timestamps(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rows whose timestamp was sent day first (``DD/MM/YYYY HH:MM``, read as UTC), repaired and added to the curated table.
+
+    Their days are written anew, with the readable rows of the feed and the repaired
+    ones, so that a rerun adds nothing twice.  What names no existing date or time
+    stays in the quarantine folder, with its text."""
+    use_utc(spark)
+    out = out or job_dir(spark, "curated_transactions", data_dir)
+    readable, bad = split_malformed(read_declared(spark, table_path(data_dir, FEED), SERVICE_TXNS_SCHEMA))
+    instant = day_first_instant("transaction_timestamp")
+    repaired = bad.withColumn("transaction_timestamp", instant).where("transaction_timestamp is not null")
+    repaired = stored(repaired.withColumn(DATE, day_of("transaction_timestamp")))
+    bad.where(instant.isNull()).write.mode("overwrite").parquet(f"{out}/unrepairable")
+    same_days = prepare_events(readable).join(repaired.select(DATE).distinct(), DATE, "left_semi").select(repaired.columns)
+    _write_by_day(same_days.unionByName(repaired), f"{out}/transactions", replace="dynamic")
+    return repaired
+
+
 def flagged_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the transactions behind every flagged order-day to a folder
     partitioned by day, replacing an earlier export."""

@@ -386,6 +386,44 @@ FROM detector_settings s LEFT JOIN cm USING (setting_id)"""
 CURATED_ROWS = f"WITH {EV} SELECT * FROM ev WHERE transaction_date IS NOT NULL"
 
 
+DASHBOARD_RUN = _detector(where="transaction_date BETWEEN DATE '2025-02-01' AND DATE '2025-05-31'", z=2.5, min_days=15, min_count=3)
+
+REPAIRED_ROWS = """SELECT txn_id, revision, orderservice, t AS transaction_timestamp, workshop_id, vehicle_id, service_code,
+  item_description, quantity, amount, payment_method, channel, status, timezone('UTC', ingested_at) AS ingested_at,
+  CAST(t AS DATE) AS transaction_date
+FROM (SELECT *, try_strptime(regexp_extract(transaction_timestamp, '^\\s*([0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2})\\s*$', 1), '%d/%m/%Y %H:%M') AS t
+      FROM service_txns) WHERE t IS NOT NULL"""
+
+EXPLANATIONS = f"""WITH flagged AS ({ANOMALIES}), {EV},
+long AS (SELECT orderservice, transaction_date, 'service_code' AS dimension, service_code AS value FROM ev WHERE transaction_date IS NOT NULL
+         UNION ALL SELECT orderservice, transaction_date, 'workshop_id', CAST(workshop_id AS VARCHAR) FROM ev WHERE transaction_date IS NOT NULL),
+total AS (SELECT orderservice, dimension, value, COUNT(*) AS total FROM long GROUP BY ALL),
+day AS (SELECT orderservice, transaction_date, dimension, value, COUNT(*) AS c FROM long GROUP BY ALL),
+told AS (SELECT f.orderservice, f.transaction_date, t.dimension, t.value, coalesce(d.c, 0) AS c, t.total, f.days_observed AS n, f.z_score
+  FROM flagged f JOIN total t ON t.orderservice IS NOT DISTINCT FROM f.orderservice
+  LEFT JOIN day d ON d.orderservice IS NOT DISTINCT FROM f.orderservice AND d.transaction_date = f.transaction_date
+    AND d.dimension = t.dimension AND d.value IS NOT DISTINCT FROM t.value)
+SELECT orderservice, transaction_date, dimension, value, CAST(c AS BIGINT) AS day_txns, total / n AS mean_txns, c - total / n AS excess_txns
+FROM told WHERE sign(c * n - total) = sign(z_score)"""
+
+_BILLS = f"""SELECT *, CAST(({TS}) AS DATE) AS transaction_date FROM ({LATEST_VERSIONS}) WHERE status NOT IN ('cancelled', 'reversed')"""
+
+REPEAT_BILLING = f"""WITH b AS (SELECT * FROM ({_BILLS}) WHERE coalesce(amount, 0) >= 0 AND vehicle_id IS NOT NULL
+  AND service_code IS NOT NULL AND workshop_id IS NOT NULL AND transaction_date IS NOT NULL)
+SELECT a.txn_id, a.orderservice, a.vehicle_id, a.service_code, a.workshop_id, a.transaction_date, a.amount,
+       COUNT(*) AS other_billings, max(o.transaction_date) AS latest_other_date
+FROM b a JOIN b o ON o.vehicle_id = a.vehicle_id AND o.service_code = a.service_code AND o.workshop_id <> a.workshop_id
+  AND o.transaction_date BETWEEN a.transaction_date - 30 AND a.transaction_date GROUP BY ALL"""
+
+OVERPRICED = f"""WITH b AS (SELECT *, amount / quantity AS unit_price FROM ({LATEST_VERSIONS}) WHERE status NOT IN ('cancelled', 'reversed')
+  AND service_code IS NOT NULL AND quantity >= 1 AND amount > 0 AND isfinite(amount)),
+s AS (SELECT *, avg(unit_price) OVER w AS mean_price, stddev_pop(unit_price) OVER w AS std_price, COUNT(*) OVER w AS bills_observed
+      FROM b WINDOW w AS (PARTITION BY service_code))
+SELECT txn_id, orderservice, workshop_id, service_code, unit_price, mean_price, std_price, bills_observed,
+       (unit_price - mean_price) / std_price AS z_score
+FROM s WHERE bills_observed >= 10 AND std_price > 0 AND (unit_price - mean_price) / std_price >= 3"""
+
+
 def _shared(table: str, key: str, ts: str, z: float = 3.0) -> str:
     return f"""WITH daily AS (
   SELECT {key}, CAST({ts} AS DATE) AS transaction_date, COUNT(*) AS txn_count FROM {table}

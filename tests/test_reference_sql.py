@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from daywatch.plans import detector, feed, jobs, shared_tables, sweeps
+from daywatch.plans import cases, detector, feed, jobs, shared_tables, sweeps
 from daywatch.plans import reference_sql as R
 from tests.compare import duck, same_rows, spark_rows
 
@@ -64,6 +64,9 @@ CASES = [
     (detector.late_profile, R.LATE_PROFILE),
     (detector.anomalies_as_of, R.ANOMALIES_AS_OF),
     (detector.restatements, R.RESTATEMENTS),
+    (cases.anomaly_explanations, R.EXPLANATIONS),
+    (cases.repeat_billing, R.REPEAT_BILLING),
+    (cases.overpriced_bills, R.OVERPRICED),
     (sweeps.review_labels, R.LATEST_REVIEW_LABELS),
     (sweeps.settings_sweep, R.SETTINGS_SWEEP),
     (sweeps.settings_metrics, R.SETTINGS_METRICS),
@@ -84,6 +87,8 @@ if hasattr(jobs, "curated_load"):
         (jobs.dashboard_report, R.TOP_ANOMALIES),
         (jobs.incremental_refresh, R.ANOMALIES),
         (jobs.state_merge, R.LATEST_VERSIONS),
+        (jobs.dashboard_run, R.DASHBOARD_RUN),
+        (jobs.repair_timestamps, R.REPAIRED_ROWS),
     ]
 
 
