@@ -388,6 +388,18 @@ CURATED_ROWS = f"WITH {EV} SELECT * FROM ev WHERE transaction_date IS NOT NULL"
 
 DASHBOARD_RUN = _detector(where="transaction_date BETWEEN DATE '2025-02-01' AND DATE '2025-05-31'", z=2.5, min_days=15, min_count=3)
 
+AUDIT_LOG = f"""WITH {EV}, arrived AS (SELECT *, CAST(date_trunc('month', ingested_at) AS DATE) AS month FROM ev),
+runs AS (SELECT month AS run_month, lag(month) OVER (ORDER BY month) AS before FROM (SELECT DISTINCT month FROM arrived)),
+daily AS (SELECT run_month, orderservice, transaction_date, COUNT(*) AS txn_count
+          FROM runs JOIN arrived ON month <= run_month WHERE transaction_date IS NOT NULL GROUP BY ALL),
+{_scored("daily", "run_month, orderservice")},
+told AS (SELECT *, days_observed >= 10 AND {_reach(3.0)} AS flagged FROM sc)
+SELECT n.run_month, n.orderservice, n.transaction_date, CASE WHEN n.flagged THEN 'raised' ELSE 'withdrawn' END AS action,
+       n.txn_count, n.mean_count, n.z_score
+FROM told n JOIN runs r USING (run_month) LEFT JOIN told b
+  ON b.run_month = r.before AND b.orderservice IS NOT DISTINCT FROM n.orderservice AND b.transaction_date = n.transaction_date
+WHERE n.flagged <> coalesce(b.flagged, false)"""
+
 REPAIRED_ROWS = """SELECT txn_id, revision, orderservice, t AS transaction_timestamp, workshop_id, vehicle_id, service_code,
   item_description, quantity, amount, payment_method, channel, status, timezone('UTC', ingested_at) AS ingested_at,
   CAST(t AS DATE) AS transaction_date

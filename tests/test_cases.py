@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from daywatch.operators.billing import overpriced, repeated_elsewhere
 from daywatch.operators.explanations import explain_days
 from daywatch.operators.scoring import detect
-from daywatch.plans import jobs
+from daywatch.plans import audit, jobs
+from daywatch.sources.batchlog import BatchLog
+from tests.compare import same_rows, spark_rows
 
 BILL = "txn_id long, vehicle_id long, service_code string, workshop_id long, transaction_date date, amount double, quantity int"
 
@@ -61,3 +63,19 @@ def test_dashboard_run_keeps_the_chosen_orders(spark, data_root, tmp_path):
     assert every and some == {r for r in every if r[0] in chosen}
     empty = jobs.dashboard_run(spark, data_dir, out=str(tmp_path / "none"), start="2025-03-02", end="2025-03-01")
     assert empty.count() == 0 and spark.read.parquet(str(tmp_path / "none" / "metrics")).first()[0] == 0
+
+
+def test_a_stopped_audit_logs_each_entry_once(spark, data_root, tmp_path):
+    data_dir, whole, parts = os.path.join(data_root, "sf0.01"), str(tmp_path / "whole"), str(tmp_path / "parts")
+    every = spark_rows(audit.audit_log(spark, data_dir, whole))
+    first = spark_rows(audit.audit_log(spark, data_dir, parts, runs=3))
+    # A fourth run that wrote some entries and stopped before its commit.
+    BatchLog(spark, parts).write("log", audit.audit_log(spark, data_dir, parts, runs=0).limit(2), 4)
+    assert spark_rows(audit.audit_log(spark, data_dir, parts, runs=0)) == first
+    ok, why = same_rows(spark_rows(audit.audit_log(spark, data_dir, parts)), every)
+    assert ok, why
+    last = {}
+    for entry in sorted(every, key=lambda x: x[0]):
+        last[entry[1:3]] = entry[3]
+    events = jobs.feed.dated_events(spark, data_dir)
+    assert {k for k, action in last.items() if action == "raised"} == {tuple(r) for r in detect(events, "orderservice").select("orderservice", "transaction_date").collect()}

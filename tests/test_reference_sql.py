@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from daywatch.plans import cases, detector, feed, jobs, shared_tables, sweeps
+from daywatch.plans import audit, cases, detector, feed, jobs, shared_tables, sweeps
 from daywatch.plans import reference_sql as R
 from tests.compare import duck, same_rows, spark_rows
 
@@ -64,6 +64,7 @@ CASES = [
     (detector.late_profile, R.LATE_PROFILE),
     (detector.anomalies_as_of, R.ANOMALIES_AS_OF),
     (detector.restatements, R.RESTATEMENTS),
+    (audit.audit_log, R.AUDIT_LOG),
     (cases.anomaly_explanations, R.EXPLANATIONS),
     (cases.repeat_billing, R.REPEAT_BILLING),
     (cases.overpriced_bills, R.OVERPRICED),
