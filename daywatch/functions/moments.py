@@ -61,12 +61,12 @@ def reaches(dev: Column, v: Column, z: Column | float) -> Column:
 
 
 def extremity(dev: Column, v: Column) -> list[Column]:
-    """Sort keys that order ``dev^2 / v`` exactly to 24 decimals: its whole part and two runs of 12 digits.
+    """Sort keys that order ``dev^2 / v`` exactly to 24 decimals: its whole part and four runs of 6 digits.
 
     Equal scores have equal keys, where the last bit of a floating-point score may
     differ.  All are 0 when ``v`` is 0."""
     keys, rest = [], (dev * dev).cast(EXACT)
-    for _ in range(3):
+    for _ in range(5):
         keys.append(F.when(v > 0, ((rest - rest % v) / v).cast(EXACT)).otherwise(0))
-        rest = ((rest % v) * F.lit(10**12).cast("decimal(13,0)")).cast(EXACT)
+        rest = ((rest % v) * F.lit(10**6).cast("decimal(7,0)")).cast(EXACT)
     return keys

@@ -36,6 +36,14 @@ class Thresholds:
 DEFAULT = Thresholds()
 
 
+def dated_counts(events: DataFrame, entity: str, date_col: str = DATE) -> DataFrame:
+    """Daily counts of the rows that have a day.
+
+    A filter on the day would move below its computation, and each timestamp would
+    be parsed once for the filter and once for the day.  Counting days needs none."""
+    return events.groupBy(entity, date_col).agg(F.count(date_col).alias(COUNT)).where(F.col(COUNT) > 0)
+
+
 def daily_counts(events: DataFrame, entity: str, date_col: str = DATE) -> DataFrame:
     """Rows per (entity, day) that has any; repeated rows each count, NULL keys
     are values of their own, and days without rows do not appear."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.operators.scoring import COUNT
-from daywatch.runtime import materialize
 
 
 def approx_distinct(events: DataFrame, entity: str, rsd: float = 0.01) -> DataFrame:
@@ -30,19 +29,16 @@ def approx_count_quantiles(
     )
 
 
-def heavy_entities(events: DataFrame, entity: str, share: float = 0.01) -> DataFrame:
-    """Entities carrying at least ``share`` of all rows, with their volume.
+def heavy_entities(events: DataFrame, entity: str, share: float = 0.01, tracked: int = 50_000) -> DataFrame:
+    """Entities carrying at least ``share`` of all rows, with their estimated volume.
 
-    One scan of the events: a partial aggregate per task folds each entity's
-    rows before the shuffle, and the per-entity counts are materialized.  The
-    total is the sum of those counts (read from the materialized result, not
-    from the events), and the threshold is applied as a literal.
-    """
-    per = materialize(events.groupBy(entity).agg(F.count(F.lit(1)).alias("_c")))
-    total = per.agg(F.sum("_c")).collect()[0][0] or 0
-    heavy = per.where(F.col(entity).isNotNull() & (F.col("_c") >= F.lit(share * total)))
-    return heavy.select(
-        entity,
-        F.col("_c").cast("double").alias("approx_txns"),
-        (F.col("_c") / F.lit(float(total) if total else 1.0)).alias("share"),
+    One scan builds a sketch of the most frequent values on each task; the sketches
+    are merged.  Each keeps about ``tracked`` values, so its size does not grow with
+    the number of entities, and no estimate is off by more than some 4 in ``tracked``
+    of all rows.  Entities up to 5 % below ``share`` are returned too."""
+    most = int(1 / share) + 10
+    found = events.agg(F.expr(f"approx_top_k(`{entity}`, {most}, {tracked}) filter (where `{entity}` is not null)").alias("top"), F.count("*").alias("n"))
+    each = found.select("n", F.inline("top"))
+    return each.where(F.col("count") >= 0.95 * share * F.col("n")).select(
+        F.col("item").alias(entity), F.col("count").cast("double").alias("approx_txns"), (F.col("count") / F.col("n")).alias("share")
     )

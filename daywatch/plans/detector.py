@@ -14,11 +14,11 @@ from daywatch.operators.scoring import (
     DEFAULT,
     Thresholds,
     daily_counts,
+    dated_counts,
     detect,
     flag_changes,
     flag_days,
     score_days,
-    scored_events,
 )
 from daywatch.plans import feed
 from daywatch.plans.feed import ENTITY, SELECTED_ORDERS
@@ -28,8 +28,15 @@ from daywatch.sources.tables import read_table
 AS_OF = "2025-04-01 00:00:00"
 
 
+def _daily(spark, data_dir, start=None, end=None, orders=None) -> DataFrame:
+    """Rows per (order, day) in scope."""
+    if start is None and end is None:
+        return dated_counts(scope.only_entities(feed.events(spark, data_dir), ENTITY, orders), ENTITY)
+    return daily_counts(feed.dated_events(spark, data_dir, start, end, orders), ENTITY)
+
+
 def _scored(spark, data_dir, **scope_args) -> DataFrame:
-    return scored_events(feed.dated_events(spark, data_dir, **scope_args), ENTITY)
+    return score_days(_daily(spark, data_dir, **scope_args), ENTITY, keep_exact=True)
 
 
 # -- daily counts and scores ---------------------------------------------------
@@ -37,7 +44,7 @@ def _scored(spark, data_dir, **scope_args) -> DataFrame:
 
 def order_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (order, day) over the full date range."""
-    return daily_counts(feed.dated_events(spark, data_dir), ENTITY)
+    return _daily(spark, data_dir)
 
 
 def order_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +77,7 @@ def undated_scores(spark: SparkSession, data_dir: str, t: Thresholds = DEFAULT)
 
 def order_anomalies(spark: SparkSession, data_dir: str, t: Thresholds = DEFAULT, **scope_args) -> DataFrame:
     """Flagged order-days: two-sided, inclusive, exact threshold."""
-    return detect(feed.dated_events(spark, data_dir, **scope_args), ENTITY, t)
+    return flag_days(_scored(spark, data_dir, **scope_args), t)
 
 
 def anomalies_at_z2(spark: SparkSession, data_dir: str) -> DataFrame:

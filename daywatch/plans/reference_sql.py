@@ -400,6 +400,20 @@ FROM told n JOIN runs r USING (run_month) LEFT JOIN told b
   ON b.run_month = r.before AND b.orderservice IS NOT DISTINCT FROM n.orderservice AND b.transaction_date = n.transaction_date
 WHERE n.flagged <> coalesce(b.flagged, false)"""
 
+WEEKDAY_ANOMALIES = f"""WITH {EV},
+daily AS (SELECT orderservice, dayofweek(transaction_date) AS weekday, transaction_date, COUNT(*) AS txn_count
+          FROM ev WHERE transaction_date IS NOT NULL GROUP BY ALL),
+{_scored("daily", "orderservice, weekday")}
+SELECT {ANOMALY_COLS.format(k="orderservice")} FROM sc WHERE days_observed >= 10 AND {_reach(3.0)}"""
+
+CHANNEL_PAYMENT_ANOMALIES = f"""WITH {EV},
+daily AS (SELECT 'channel' AS dimension, orderservice, channel AS value, transaction_date, COUNT(*) AS txn_count
+          FROM ev WHERE transaction_date IS NOT NULL GROUP BY ALL
+          UNION ALL SELECT 'payment_method', orderservice, payment_method, transaction_date, COUNT(*)
+          FROM ev WHERE transaction_date IS NOT NULL GROUP BY ALL),
+{_scored("daily", "dimension, orderservice, value")}
+SELECT {ANOMALY_COLS.format(k="dimension, orderservice, value")} FROM sc WHERE days_observed >= 10 AND {_reach(3.0)}"""
+
 REPAIRED_ROWS = """SELECT txn_id, revision, orderservice, t AS transaction_timestamp, workshop_id, vehicle_id, service_code,
   item_description, quantity, amount, payment_method, channel, status, timezone('UTC', ingested_at) AS ingested_at,
   CAST(t AS DATE) AS transaction_date

@@ -30,6 +30,11 @@ def test_detector_has_two_exchanges_and_no_python(spark, data_root):
     assert "partial_count" in plan
 
 
+def test_each_timestamp_is_parsed_once(spark, data_root):
+    plan = detector.order_anomalies(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("transaction_timestamp") and plan.lower().count("cast(transaction_timestamp") + plan.lower().count("cast(trim(transaction_timestamp") == 1, plan
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(detector.order_anomalies(spark, os.path.join(data_root, "sf0.01")))
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from daywatch.operators import reports, scope
-from daywatch.operators.scoring import Thresholds, detect, scored_events
+from daywatch.operators.scoring import Thresholds, detect, flag_days, score_days, scored_events
 
 D0 = dt.date(2025, 1, 1)
 ENTITIES = st.sampled_from(["a", "B", "b ", "c", None])
@@ -96,3 +96,12 @@ def test_daily_counts_sum_to_rows(spark, spec):
     assert m["total_txns"] == len(rows)
     for r in scored.collect():
         assert r["z_score"] ** 2 <= r["days_observed"] - 1 + 1e-9
+
+
+def test_huge_counts_are_ranked(spark):
+    """A thousand days of about 10**11 rows each, one of them twice as many."""
+    rows = [("big", dt.date(2022, 1, 1) + dt.timedelta(i), 10**11 * (1 + (i == 500)) + i) for i in range(1000)]
+    rows += [("small", dt.date(2022, 1, 1) + dt.timedelta(i), 1 + 8 * (i == 3)) for i in range(20)]
+    daily = spark.createDataFrame(rows, "k string, transaction_date date, txn_count long")
+    found = reports.ranked(flag_days(score_days(daily, "k", keep_exact=True), keep_exact=True), "k", limit=5).collect()
+    assert [r["k"] for r in found] == ["big", "small"]

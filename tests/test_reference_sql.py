@@ -64,6 +64,8 @@ CASES = [
     (detector.late_profile, R.LATE_PROFILE),
     (detector.anomalies_as_of, R.ANOMALIES_AS_OF),
     (detector.restatements, R.RESTATEMENTS),
+    (detector.weekday_anomalies, R.WEEKDAY_ANOMALIES),
+    (detector.channel_payment_anomalies, R.CHANNEL_PAYMENT_ANOMALIES),
     (audit.audit_log, R.AUDIT_LOG),
     (cases.anomaly_explanations, R.EXPLANATIONS),
     (cases.repeat_billing, R.REPEAT_BILLING),
