@@ -6,13 +6,14 @@ Readers only see batches up to the last commit, so a run that stops midway
 leaves nothing visible, and its rerun overwrites exactly the same folders.  A batch replaces, per key, whatever
 earlier batches held for that key: the current state of a key is its rows in
 the latest committed batch that touched it.  Nothing is ever rewritten in
-place, so a batch costs what it changes, not the size of the table.
+place, so a batch writes what it changes; to find the current state of its keys it
+reads the stored table.
 
 Every few batches the current state of every key is written as a snapshot
 under ``_snapshots/<table>/batch=<k>`` and the commit record of batch
 ``k`` names it as the base.  Readers open the base snapshot and the batch
-folders after it by path, so neither listing nor reading grows with the number
-of batches that have run.
+folders after it by path, so only the small commit records grow in number with
+the batches that have run.
 """
 
 from __future__ import annotations
