@@ -1,11 +1,13 @@
 """Operators on documents against brute force, on made-up rows with the odd cases: nulls, empty and repeated texts, extra columns."""
 
+import math
 import os
 import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from daywatch.llm import bpe, decontaminate, domain_score, language, lines, near_duplicates, passages, quality
 from daywatch.llm.links import connected_groups
@@ -225,8 +227,45 @@ def test_domain_score_tells_words_of_the_same_letters_apart(spark):
     model = domain_score.fit_domain(docs)
     scored = {r.doc_id: r.score for r in domain_score.score_domain(docs, model).collect()}
     assert min(scored[i] for i in range(1, 20, 2)) > 0 > max(scored[i] for i in range(0, 20, 2))
-    # Six words (each character of the last ones is one) and all their pairs but none across the two groups.
-    assert model.grams.count() == 2 * (4 + 10)
+    # Each character of the last words is one.
+    assert len(model.words) == 8
+
+
+def test_domain_losses_equal_a_plain_model(spark, monkeypatch):
+    """Losses from counts in dictionaries, of texts with frequent, rare and unique words and a copy."""
+    chance = random.Random(31)
+    odd = ["".join(chance.choices("abcdefgh", k=chance.randint(1, 9))) for _ in range(3000)]
+    texts = {i: " ".join(chance.choices(WORDS, k=1500) + chance.choices(odd, k=60)) for i in range(60)}
+    texts |= {60: texts[7], 61: None, 62: " .", 63: "one", 64: "Ba, BA! ba"}
+    inside = {i: i % 3 == 0 or None for i in texts}
+    docs = spark.createDataFrame([(i, t, inside[i], "kept") for i, t in texts.items()], "doc_id long, text string, in_target boolean, _id string")
+    monkeypatch.setattr(domain_score, "FREQUENT", 1 << 12)
+    model = domain_score.fit_domain(docs.repartition(3), prior=20.0)
+    got = {r.doc_id: r for r in domain_score.score_domain(docs, model).collect()}
+
+    words = {i: re.findall("[a-z]+", (t or "").lower()) for i, t in texts.items()}
+    times = Counter(w for ws in words.values() for w in ws)
+    least = sum(times.values()) / 65536
+    assert least > 1 and model.rare.count() > 0 and len(model.pairs) > 0
+    spelled = {w: [w] if n > least else [(w[k : k + 2],) for k in range(0, len(w), 2)] for w, n in times.items()}
+    rings = {i: [None, *(x for w in ws for x in spelled[w])] if ws else [] for i, ws in words.items()}
+    pairs = {i: Counter(zip(ring, ring[1:] + ring[:1], strict=True)) for i, ring in rings.items()}
+    every, target = sum(pairs.values(), Counter()), sum((n for i, n in pairs.items() if inside[i]), Counter())
+    scale = target.total() / every.total()
+    for side, counts, share, own in (("target_loss", target, 1, inside), ("background_loss", every, scale, dict.fromkeys(texts, True))):
+        single, symbols = Counter(), {b for _, b in every}
+        for (_, b), n in counts.items():
+            single[b] += n * share
+        for i, told in pairs.items():
+            before, bits = Counter(rings[i]), 0
+            for (a, b), n in told.items():
+                p = (single[b] + 1) / (single.total() + len(symbols))
+                seen, whole = counts[a, b] * share, single[a]
+                if own[i]:
+                    seen, whole = seen - n * share, whole - before[a] * share
+                bits -= n * math.log2((seen + 20 * p) / (whole + 20))
+            assert got[i][side] == pytest.approx(bits / max(told.total(), 1), abs=1e-9), (i, side)
+    assert all(r._id == "kept" and r.score == r.background_loss - r.target_loss for r in got.values())
 
 
 def test_empty_tables_give_empty_results(spark, nothing):
@@ -239,7 +278,7 @@ def test_empty_tables_give_empty_results(spark, nothing):
         decontaminate.find_passages(nothing, items),
         nothing.select(bpe.encode("text")),
         quality.score_rules(nothing, quality.fit_rules(nothing, labels)),
-        domain_score.score_domain(nothing, domain_score.fit_domain(nothing.selectExpr("text", "true as in_target"))),
+        domain_score.score_domain(nothing.withColumn("in_target", F.lit(True)), domain_score.fit_domain(nothing.selectExpr("text", "true as in_target"))),
         language.identify_languages(nothing, language.fit_languages(nothing.selectExpr("doc_id", "text", "text as lang"))),
     ):
         assert result.count() == 0
