@@ -61,6 +61,8 @@ class DomainModel(NamedTuple):
     pair_counts: np.ndarray
     #: The other pairs that the corpus has twice or more: ``pair``, ``target``, ``every``; tasks go without.
     rare: DataFrame | None
+    #: Ids of the target's documents; tasks go without.
+    members: DataFrame | None
     #: Weight of single symbols against pairs.
     prior: float
 
@@ -146,16 +148,20 @@ def _pair_counts(vocabulary: np.ndarray):
     return count
 
 
-def fit_domain(texts: DataFrame, *, text_col: str = "text", target_col: str = "in_target", prior: float = 100.0) -> DomainModel:
-    """Count all texts, and among them those whose ``target_col`` is true.  Null texts count as empty.
+def fit_domain(docs: DataFrame, target: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", prior: float = 100.0) -> DomainModel:
+    """Count all documents, and among them those of the target, whose ids are in the column ``id_col`` of ``target``.
 
-    A symbol that was seen ``prior`` times is predicted half by what follows it and half by how frequent single symbols are."""
-    rows = texts.select(F.col(text_col).alias("text"), F.coalesce(F.col(target_col), F.lit(False)).alias("chosen"))
+    Null texts count as empty; repeated and unknown ids in ``target`` do no harm.  A
+    symbol that was seen ``prior`` times is predicted half by what follows it and half
+    by how frequent single symbols are."""
+    members = stored(target.select(F.col(id_col).cast("long").alias("id")).distinct())
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     words = stored(rows.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total = words.agg(F.sum("n")).first()[0] or 0
     frequent = words.where(F.col("n") > total / SPELLED).select("word").toArrow()
     vocabulary = np.sort(frequent["word"].to_numpy().view(np.uint64))
 
+    rows = rows.join(members.withColumn("chosen", F.lit(True)), "id", "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
     counted = rows.mapInArrow(_pair_counts(vocabulary), "pair long, every long, target long")
     counted = stored(counted.groupBy("pair").agg(F.sum("every").alias("every"), F.sum("target").alias("target")).where(F.col("every") > F.when(F.col("pair") < SINGLE, 1).otherwise(0)))
     single = counted.where(F.col("pair") >= SINGLE).toArrow()
@@ -169,7 +175,7 @@ def fit_domain(texts: DataFrame, *, text_col: str = "text", target_col: str = "i
     pairs = counted.where(F.col("pair") < SINGLE)
     top = pairs.where(F.col("every") > least).orderBy("pair").toArrow()
     counts = np.stack([top["target"].to_numpy(), top["every"].to_numpy()])
-    return DomainModel(vocabulary, target, every * scale, scale, top["pair"].to_numpy(), counts, pairs.where(F.col("every") <= least), prior)
+    return DomainModel(vocabulary, target, every * scale, scale, top["pair"].to_numpy(), counts, pairs.where(F.col("every") <= least), members, prior)
 
 
 def _gain(log2: Callable, n, count, chance):
@@ -196,57 +202,64 @@ def _rare_pairs(model: DomainModel):
         for batch in batches:
             for row, pair, n in _document_pairs(batch["text"], model.words):
                 rare = np.flatnonzero(~_found(model, pair)[1])
-                at = pa.array(row[rare])
-                yield pa.RecordBatch.from_pydict({"id": batch["id"].take(at), "chosen": batch["chosen"].take(at), "pair": pair[rare], "own": n[rare]})
+                yield pa.RecordBatch.from_pydict({"id": batch["id"].take(pa.array(row[rare])), "pair": pair[rare], "own": n[rare]})
 
     return cut
 
 
 def _known_losses(model: DomainModel):
-    """Bits of each text in both models, as if no other document had its rare pairs, and its number of symbols."""
+    """Bits of each text as if no other document had its rare pairs, and its number of symbols.
 
-    @F.arrow_udf("struct<target double, background double, n long>")
-    def losses(texts: pa.Array, chosen: pa.Array) -> pa.Array:
-        inside = chosen.to_numpy(zero_copy_only=False).astype(np.int64)
-        bits, size = np.zeros((2, len(texts))), np.zeros(len(texts), dtype=np.int64)
+    ``inside`` and ``outside`` are those of the target's model if the text is part of the target or not."""
+
+    @F.arrow_udf("struct<background double, inside double, outside double, n long>")
+    def losses(texts: pa.Array) -> pa.Array:
+        bits, size = np.zeros((3, len(texts))), np.zeros(len(texts))
+        in_target, in_corpus = model.chances()
         for row, pair, n in _document_pairs(texts, model.words):
             before, after = pair >> SYMBOL_BITS, pair & (SYMBOLS - 1)
             new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (before[1:] != before[:-1])])
             own = np.repeat(np.add.reduceat(n, new), np.diff(np.r_[new, len(n)]))
             at, known = _found(model, pair)
-            at = at[known]
-            sides = (model.target, inside[row], model.pair_counts[0], 1.0), (model.background, np.full(len(row), model.scale), model.pair_counts[1], model.scale)
-            for told, (whole, share, counts, scale), chance in zip(bits, sides, model.chances(), strict=True):
+            target, every = model.pair_counts[:, at[known]]
+            sides = (model.background, every * model.scale, in_corpus, model.scale), (model.target, target, in_target, 1), (model.target, target, in_target, 0)
+            for told, (whole, count, chance, share) in zip(bits, sides, strict=True):
+                # What a text outside the target would have taken off may be more than there is.
                 lost = n * (np.log2(np.maximum(whole[before] - own * share, 0) + model.prior) - np.log2(chance[after]))
-                lost[known] -= _gain(np.log2, n[known], counts[at] * scale - n[known] * share[known], chance[after[known]])
+                lost[known] -= _gain(np.log2, n[known], np.maximum(count - n[known] * share, 0), chance[after[known]])
                 told += np.bincount(row, lost, minlength=len(texts))
-            size += np.bincount(row, n, minlength=len(texts)).astype(np.int64)
-        return pa.StructArray.from_arrays([pa.array(bits[0]), pa.array(bits[1]), pa.array(size)], ["target", "background", "n"])
+            size += np.bincount(row, n, minlength=len(texts))
+        return pa.StructArray.from_arrays([*map(pa.array, bits), pa.array(size.astype(np.int64))], ["background", "inside", "outside", "n"])
 
     return losses
 
 
-def score_domain(docs: DataFrame, model: DomainModel, *, id_col: str = "doc_id", text_col: str = "text", target_col: str = "in_target") -> DataFrame:
+def score_domain(docs: DataFrame, model: DomainModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``target_loss``, ``background_loss`` (mean bits of a symbol) and ``score``, their difference: the higher, the closer to the target.
 
-    ``docs`` are documents that the model was fitted on, with the same ``target_col``.
-    Columns of the added names are replaced.  Texts without words get 0 in all three.
-    ``id`` must be a whole number without repeats."""
-    sent = model._replace(rare=None)
-    chosen = F.coalesce(F.col(target_col), F.lit(False))
+    ``docs`` are documents that the model was fitted on.  Columns of the added names
+    are replaced.  Texts without words get 0 in all three.  ``id`` must be a whole
+    number without repeats.  Whether a document is part of the target is looked up
+    once its losses are known, so texts are not shuffled for it."""
+    sent = model._replace(rare=None, members=None)
     chances = model.chances()
-    seen = np.flatnonzero(model.background > 0) if model.scale else np.empty(0, dtype=np.int64)
+    seen = np.flatnonzero(model.background > 0)
     single = docs.sparkSession.createDataFrame(pa.table({"after": seen, "in_target": chances[0][seen], "in_corpus": chances[1][seen]}))
     known = model.rare.withColumn("after", F.col("pair").bitwiseAND(SYMBOLS - 1)).join(F.broadcast(single), "after")
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), chosen.alias("chosen"))
-    met = rows.mapInArrow(_rare_pairs(sent), "id long, chosen boolean, pair long, own long").join(known, "pair")
-    target = _gain(F.log2, F.col("own"), F.col("target") - F.when(F.col("chosen"), F.col("own")).otherwise(0), F.col("in_target"))
-    background = _gain(F.log2, F.col("own"), (F.col("every") - F.col("own")) * model.scale, F.col("in_corpus"))
-    key, saved, losses = (unused_name(docs, name) for name in ("_id", "_saved", "_losses"))
-    gains = met.groupBy(F.col("id").alias(key)).agg(F.struct(F.sum(target).alias("target"), F.sum(background).alias("background")).alias(saved))
-
-    told = docs.withColumn(losses, _known_losses(sent)(F.col(text_col), chosen)).join(gains, F.col(id_col).cast("long") == F.col(key), "left")
-    size = F.greatest(F.col(f"{losses}.n"), F.lit(1))
-    target, background = ((F.col(f"{losses}.{side}") - F.coalesce(f"{saved}.{side}", F.lit(0.0))) / size for side in ("target", "background"))
-    return told.withColumns({"target_loss": target, "background_loss": background, "score": background - target}).drop(key, saved, losses)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    met = rows.mapInArrow(_rare_pairs(sent), "id long, pair long, own long").join(known, "pair")
+    own = F.col("own")
+    saved = {
+        "background": _gain(F.log2, own, (F.col("every") - own) * model.scale, F.col("in_corpus")),
+        "inside": _gain(F.log2, own, F.greatest(F.col("target") - own, F.lit(0)), F.col("in_target")),
+        "outside": _gain(F.log2, own, F.col("target"), F.col("in_target")),
+    }
+    key, member, gain, losses = (unused_name(docs, name) for name in ("_id", "_member", "_gain", "_losses"))
+    gains = met.groupBy(F.col("id").alias(key)).agg(F.struct(*(F.sum(bits).alias(side) for side, bits in saved.items())).alias(gain))
+
+    told = docs.withColumn(losses, _known_losses(sent)(F.col(text_col)))
+    told = told.join(gains, F.col(id_col).cast("long") == F.col(key), "left").join(model.members.withColumnRenamed("id", member), F.col(id_col).cast("long") == F.col(member), "left")
+    background, inside, outside = ((F.col(f"{losses}.{side}") - F.coalesce(f"{gain}.{side}", F.lit(0.0))) / F.greatest(F.col(f"{losses}.n"), F.lit(1)) for side in saved)
+    target = F.when(F.col(member).isNull(), outside).otherwise(inside)
+    return told.withColumns({"target_loss": target, "background_loss": background, "score": background - target}).drop(key, member, gain, losses)

@@ -88,9 +88,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much closer every document is to those labelled good than to the corpus as a whole."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target"))
-    docs = docs.join(good, "doc_id", "left")
-    return domain_score.score_domain(docs, domain_score.fit_domain(docs)).select("doc_id", "score", "target_loss", "background_loss")
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return domain_score.score_domain(docs, domain_score.fit_domain(docs, good)).select("doc_id", "score", "target_loss", "background_loss")
 
 
 def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:

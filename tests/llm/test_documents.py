@@ -7,7 +7,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from daywatch.llm import bpe, decontaminate, domain_score, language, lines, near_duplicates, passages, quality
 from daywatch.llm.links import connected_groups
@@ -214,7 +213,7 @@ def test_domain_score_prefers_the_target(spark):
     near, far = WORDS[:30], WORDS[30:]
     rows = [(i, prose(i, 200, near if i % 2 else far), bool(i % 2) and i < 20) for i in range(40)] + [(40, None, None), (41, "", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, in_target boolean")
-    scored = {r.doc_id: r.score for r in domain_score.score_domain(docs, domain_score.fit_domain(docs)).collect()}
+    scored = {r.doc_id: r.score for r in domain_score.score_domain(docs, domain_score.fit_domain(docs, docs.where("in_target"))).collect()}
     assert min(scored[i] for i in range(1, 40, 2)) > 0 > max(scored[i] for i in range(0, 40, 2))
     assert scored[40] == scored[41] == 0
 
@@ -224,7 +223,7 @@ def test_domain_score_tells_words_of_the_same_letters_apart(spark):
     near, far = (["a1", "b2", "漢字"], ["a3", "b4", "仮名"])
     rows = [(i, " ".join(random.Random(i).choices(near if i % 2 else far, k=100)), bool(i % 2) and i < 10) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, in_target boolean")
-    model = domain_score.fit_domain(docs)
+    model = domain_score.fit_domain(docs, docs.where("in_target"))
     scored = {r.doc_id: r.score for r in domain_score.score_domain(docs, model).collect()}
     assert min(scored[i] for i in range(1, 20, 2)) > 0 > max(scored[i] for i in range(0, 20, 2))
     # Each character of the last words is one.
@@ -237,10 +236,11 @@ def test_domain_losses_equal_a_plain_model(spark, monkeypatch):
     odd = ["".join(chance.choices("abcdefgh", k=chance.randint(1, 9))) for _ in range(3000)]
     texts = {i: " ".join(chance.choices(WORDS, k=1500) + chance.choices(odd, k=60)) for i in range(60)}
     texts |= {60: texts[7], 61: None, 62: " .", 63: "one", 64: "Ba, BA! ba"}
-    inside = {i: i % 3 == 0 or None for i in texts}
-    docs = spark.createDataFrame([(i, t, inside[i], "kept") for i, t in texts.items()], "doc_id long, text string, in_target boolean, _id string")
+    inside = {i: i % 3 == 0 for i in texts}
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in texts.items()], "doc_id long, text string, _id string")
+    target = spark.createDataFrame([(i,) for i in texts if inside[i]], "doc_id long")
     monkeypatch.setattr(domain_score, "FREQUENT", 1 << 12)
-    model = domain_score.fit_domain(docs.repartition(3), prior=20.0)
+    model = domain_score.fit_domain(docs.repartition(3), target.union(target), prior=20.0)
     got = {r.doc_id: r for r in domain_score.score_domain(docs, model).collect()}
 
     words = {i: re.findall("[a-z]+", (t or "").lower()) for i, t in texts.items()}
@@ -278,7 +278,7 @@ def test_empty_tables_give_empty_results(spark, nothing):
         decontaminate.find_passages(nothing, items),
         nothing.select(bpe.encode("text")),
         quality.score_rules(nothing, quality.fit_rules(nothing, labels)),
-        domain_score.score_domain(nothing.withColumn("in_target", F.lit(True)), domain_score.fit_domain(nothing.selectExpr("text", "true as in_target"))),
+        domain_score.score_domain(nothing, domain_score.fit_domain(nothing, nothing)),
         language.identify_languages(nothing, language.fit_languages(nothing.selectExpr("doc_id", "text", "text as lang"))),
     ):
         assert result.count() == 0
