@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daywatch.llm.columns import unused_name
@@ -61,7 +61,7 @@ class DomainModel(NamedTuple):
     pair_counts: np.ndarray
     #: The other pairs that the corpus has twice or more: ``pair``, ``target``, ``every``; tasks go without.
     rare: DataFrame | None
-    #: Ids of the target's documents; tasks go without.
+    #: Which ids are the target's: ``slot``, and a bit in ``bits`` for each of 64 neighbouring ids; tasks go without.
     members: DataFrame | None
     #: Weight of single symbols against pairs.
     prior: float
@@ -148,20 +148,28 @@ def _pair_counts(vocabulary: np.ndarray):
     return count
 
 
+def _slot(id_col: str) -> tuple[Column, Column]:
+    """The slot of an id, and its bit there.  Ids without large gaps take little room this way."""
+    id_ = F.col(id_col).cast("long")
+    return F.shiftright(id_, 6), F.call_function("shiftleft", F.lit(1).cast("long"), id_.bitwiseAND(63).cast("int"))
+
+
 def fit_domain(docs: DataFrame, target: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", prior: float = 100.0) -> DomainModel:
     """Count all documents, and among them those of the target, whose ids are in the column ``id_col`` of ``target``.
 
     Null texts count as empty; repeated and unknown ids in ``target`` do no harm.  A
     symbol that was seen ``prior`` times is predicted half by what follows it and half
     by how frequent single symbols are."""
-    members = stored(target.select(F.col(id_col).cast("long").alias("id")).distinct())
+    slot, bit = _slot(id_col)
+    members = stored(target.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     words = stored(rows.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total = words.agg(F.sum("n")).first()[0] or 0
     frequent = words.where(F.col("n") > total / SPELLED).select("word").toArrow()
     vocabulary = np.sort(frequent["word"].to_numpy().view(np.uint64))
 
-    rows = rows.join(members.withColumn("chosen", F.lit(True)), "id", "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
+    slot, bit = _slot("id")
+    rows = rows.join(members, slot == F.col("slot"), "left").select("text", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False)).alias("chosen"))
     counted = rows.mapInArrow(_pair_counts(vocabulary), "pair long, every long, target long")
     counted = stored(counted.groupBy("pair").agg(F.sum("every").alias("every"), F.sum("target").alias("target")).where(F.col("every") > F.when(F.col("pair") < SINGLE, 1).otherwise(0)))
     single = counted.where(F.col("pair") >= SINGLE).toArrow()
@@ -255,11 +263,12 @@ def score_domain(docs: DataFrame, model: DomainModel, *, id_col: str = "doc_id",
         "inside": _gain(F.log2, own, F.greatest(F.col("target") - own, F.lit(0)), F.col("in_target")),
         "outside": _gain(F.log2, own, F.col("target"), F.col("in_target")),
     }
-    key, member, gain, losses = (unused_name(docs, name) for name in ("_id", "_member", "_gain", "_losses"))
-    gains = met.groupBy(F.col("id").alias(key)).agg(F.struct(*(F.sum(bits).alias(side) for side, bits in saved.items())).alias(gain))
+    key, place, bits, gain, losses = (unused_name(docs, name) for name in ("_id", "_slot", "_bits", "_gain", "_losses"))
+    gains = met.groupBy(F.col("id").alias(key)).agg(F.struct(*(F.sum(of).alias(side) for side, of in saved.items())).alias(gain))
 
     told = docs.withColumn(losses, _known_losses(sent)(F.col(text_col)))
-    told = told.join(gains, F.col(id_col).cast("long") == F.col(key), "left").join(model.members.withColumnRenamed("id", member), F.col(id_col).cast("long") == F.col(member), "left")
+    slot, bit = _slot(id_col)
+    told = told.join(gains, F.col(id_col).cast("long") == F.col(key), "left").join(model.members.toDF(place, bits), slot == F.col(place), "left")
     background, inside, outside = ((F.col(f"{losses}.{side}") - F.coalesce(f"{gain}.{side}", F.lit(0.0))) / F.greatest(F.col(f"{losses}.n"), F.lit(1)) for side in saved)
-    target = F.when(F.col(member).isNull(), outside).otherwise(inside)
-    return told.withColumns({"target_loss": target, "background_loss": background, "score": background - target}).drop(key, member, gain, losses)
+    target = F.when(F.col(bits).bitwiseAND(bit) != 0, inside).otherwise(outside)
+    return told.withColumns({"target_loss": target, "background_loss": background, "score": background - target}).drop(key, place, bits, gain, losses)
