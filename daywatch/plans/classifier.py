@@ -73,10 +73,13 @@ def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def cross_validated_auc(train: DataFrame) -> dict:
-    """Held-out area under the ROC curve, pooled over folds split by order."""
+    """Held-out area under the ROC curve, pooled over folds split by order.
+
+    A fold whose days all have one verdict has no area of its own and is reported as None.
+    So is one that leaves a single verdict to learn from; its days are not in the pooled figure."""
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score")
     held_out = None
-    per_fold = {}
+    per_fold = dict.fromkeys(range(FOLDS))
     for k in range(FOLDS):
         fit_on = train.where(F.col("fold") != k)
         test_on = train.where(F.col("fold") == k)
