@@ -27,6 +27,18 @@ def test_top_products_equal_all_products(spark, monkeypatch):
     assert vectors.top_products(points.limit(0), points.limit(0), 7).count() == 0
 
 
+def test_query_blocks_are_not_broadcast_once_per_shard(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 60)
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 10)
+    points = spark.range(300).selectExpr("id", "array(id % 7, id % 11, -id) as vector")
+    found = vectors.top_products(points, points.where("id % 20 = 0"), 7)
+    assert found.count() == 15 * 7
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [shard" in plan
+    assert "BroadcastHashJoin [shard" not in plan
+
+
 def test_archives_give_back_every_payload(spark):
     long = "<p>déjà vu</p>" * 200
     payloads = {1: long, 2: long, 3: "short", 4: "short", 5: None, 6: "", 7: long + "!", 8: "\r\n\r\nWARC/1.1\r\n" * 100}
