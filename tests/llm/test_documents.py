@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daywatch.llm import bpe, decontaminate, domain_score, language, lines, near_duplicates, passages, quality
 from daywatch.llm.links import connected_groups
@@ -137,6 +139,30 @@ def test_slightly_changed_lines_go(spark):
     assert len(near) > 280 and gone <= near and len(gone) >= 0.97 * len(near)
 
 
+def test_lines_are_compared_with_all_near_ones_of_a_bucket(spark):
+    """The nearest line by SimHash is another text, and the next one is the same but for a letter."""
+    line = "the quick brown fox jumps over the lazy dog while old men are watching from a distance"
+    texts = spark.createDataFrame([(1, line), (2, line[::-1]), (3, line.replace("fox", "fix"))], "doc long, text string")
+    keys = ", ".join(f"key{n} int" for n in range(lines.KEYS))
+    described = texts.mapInArrow(lines._described, f"doc long, line int, id long, bits long, {keys}")
+    described = described.withColumns({"bits": F.expr("shiftleft(1L, int(doc)) - 2")} | {f"key{n}": F.lit(n) for n in range(lines.KEYS)})
+    ids = {r.doc: r.id for r in described.collect()}
+    assert [{r.a, r.b} for r in lines.near_lines(described, texts, 0.9).collect()] == [{ids[1], ids[3]}]
+
+
+def test_edits_of_many_pairs_are_told_like_those_of_one():
+    pick = random.Random(5)
+    texts = ["".join(pick.choices("ab\u00f1\U0001f600", k=pick.randrange(1, 40))) for _ in range(400)]
+    texts += [x[:5] + "b" + x[7:] or "a" for x in texts]
+    pairs = np.array([(x, (x + 400) % 800) for x in range(800)] + [(x, x + 1) for x in range(700)]).T
+    sizes = np.array([len(x) for x in texts])
+    letters = np.r_[np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32), 0, 0].astype(np.int64)
+    three = letters[:-2] | letters[1:-1] << 21 | letters[2:] << 42
+    edits = np.array([pick.randrange(12) for _ in pairs[0]])
+    got = lines.within_edits(np.r_[three, 0], (np.cumsum(sizes) - sizes)[pairs], sizes[pairs], edits)
+    assert got.tolist() == [lines.edit_distance(texts[x], texts[y]) <= n for x, y, n in zip(*pairs, edits, strict=True)]
+
+
 def test_edit_distance_equals_table():
     def table(a, b):
         row = list(range(len(b) + 1))
