@@ -150,6 +150,18 @@ def test_lines_are_compared_with_all_near_ones_of_a_bucket(spark):
     assert [{r.a, r.b} for r in lines.near_lines(described, texts, 0.9).collect()] == [{ids[1], ids[3]}]
 
 
+def test_near_lines_of_a_large_bucket_are_linked(spark):
+    """All SimHashes are near each other, but only two of the texts are."""
+    rows = [(n, prose(n, 12)) for n in range(100)]
+    rows[60] = (60, rows[40][1][:-1] + "x")
+    texts = spark.createDataFrame(rows, "doc long, text string")
+    keys = ", ".join(f"key{n} int" for n in range(lines.KEYS))
+    described = texts.mapInArrow(lines._described, f"doc long, line int, id long, bits long, {keys}")
+    described = described.withColumns({"bits": F.col("doc")} | {f"key{n}": F.lit(n) for n in range(lines.KEYS)})
+    ids = {r.doc: r.id for r in described.collect()}
+    assert [{r.a, r.b} for r in lines.near_lines(described, texts, 0.9).collect()] == [{ids[40], ids[60]}]
+
+
 def test_edits_of_many_pairs_are_told_like_those_of_one():
     pick = random.Random(5)
     texts = ["".join(pick.choices("ab\u00f1\U0001f600", k=pick.randrange(1, 40))) for _ in range(400)]
