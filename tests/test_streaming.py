@@ -99,3 +99,19 @@ def test_alerts_drop_rows_beyond_watermark(spark, tmp_path):
     assert [(r["orderservice"], r["transaction_date"], r["txn_count"]) for r in alerts] == [
         ("A", (T0 + dt.timedelta(days=12)).date(), 32)
     ]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Tables that a stream writes, with the data frames written to them."""
+    frames, write = {}, BatchLog.write
+    monkeypatch.setattr(BatchLog, "write", lambda log, table, df, batch: (frames.setdefault(table, df), write(log, table, df, batch))[1])
+    return frames
+
+
+def test_alerts_join_the_stored_days_once(spark, tmp_path, written, capsys):
+    _write(spark, _rows(_history("A", 3, 2), T0), str(tmp_path / "in"))
+    daily.start_alerts(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    capsys.readouterr()
+    written["alerts"].explain()
+    assert capsys.readouterr().out.count("Join ") == 1
