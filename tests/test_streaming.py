@@ -109,6 +109,12 @@ def written(monkeypatch):
     return frames
 
 
+def test_a_micro_batch_is_aggregated_once(spark, tmp_path, written):
+    _write(spark, _rows(_history("A", 3, 2), T0), str(tmp_path / "in"))
+    daily.start_anomaly_state(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert written["touched"].inputFiles()
+
+
 def test_alerts_join_the_stored_days_once(spark, tmp_path, written, capsys):
     _write(spark, _rows(_history("A", 3, 2), T0), str(tmp_path / "in"))
     daily.start_alerts(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"))
