@@ -3,6 +3,7 @@ double-count rows, flags follow the latest counts, and late rows beyond the
 watermark are dropped."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -101,6 +102,14 @@ def test_alerts_drop_rows_beyond_watermark(spark, tmp_path):
     ]
 
 
+def test_totals_of_all_days_are_kept_on_disk(spark, tmp_path):
+    _write(spark, _rows(_history("A", 3, 2), T0), str(tmp_path / "in"))
+    query = daily.start_daily_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    states = [s for p in query.recentProgress for s in json.loads(p.json)["stateOperators"]]
+    assert states and all(any("rocksdb" in name for name in s["customMetrics"]) for s in states)
+    assert all(spark.conf.get(name, None) is None for name in daily.DISK_STATE)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """Tables that a stream writes, with the data frames written to them."""
