@@ -22,6 +22,7 @@ from daywatch.operators.scoring import (
 )
 from daywatch.plans import feed
 from daywatch.plans.feed import ENTITY, SELECTED_ORDERS
+from daywatch.runtime import brought_together
 from daywatch.sources.normalise import normalise_transactions, with_local_days
 from daywatch.sources.tables import read_table
 
@@ -346,8 +347,10 @@ def channel_payment_anomalies(spark: SparkSession, data_dir: str, t: Thresholds
     channel, or by one payment method.
 
     The feed is counted once by both; the counts are then summed for each."""
-    both = feed.dated_events(spark, data_dir).groupBy(ENTITY, "channel", "payment_method", DATE).agg(F.count(F.lit(1)).alias("n"))
+    rows = feed.raw_feed(spark, data_dir).count()
+    events = feed.dated_events(spark, data_dir).select(ENTITY, "channel", "payment_method", DATE)
+    both = brought_together(events, *events.columns, rows=rows).groupBy(events.columns).agg(F.count(F.lit(1)).alias("n"))
     kinds = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in ("channel", "payment_method")])
-    each = both.select(ENTITY, DATE, "n", F.inline(kinds))
+    each = brought_together(both.select(ENTITY, DATE, "n", F.inline(kinds)), "dimension", ENTITY, "value", rows=2 * rows)
     daily = each.groupBy("dimension", ENTITY, "value", DATE).agg(F.sum("n").alias("txn_count"))
     return flag_days(score_days(daily, ["dimension", ENTITY, "value"], keep_exact=True), t)

@@ -10,9 +10,12 @@ from math import sqrt
 
 import pytest
 
+from daywatch import runtime
 from daywatch.functions.keys import canonical_key
 from daywatch.operators import baselines, sketches, versions
 from daywatch.operators.scoring import daily_counts
+from daywatch.plans import detector
+from daywatch.sources.tables import SERVICE_TXNS_SCHEMA
 
 D0 = dt.date(2025, 1, 1)
 
@@ -174,3 +177,19 @@ def test_latest_versions_and_redeliveries(spark):
     assert latest == {(1, 2), (2, 1), (3, 1)}
     rep = {r["ingested_date"]: (r["txn_rows"], r["extra_copies"]) for r in versions.redeliveries(df).collect()}
     assert rep == {dt.date(2025, 1, 1): (3, 1), dt.date(2025, 1, 2): (3, 2), dt.date(2025, 1, 3): (1, 0)}
+
+
+def _partitioned_by(df, capsys):
+    """The plan's shuffles by keys, as text."""
+    df.explain()
+    return [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+
+
+def test_tasks_of_channel_and_payment_counts_do_not_grow_with_the_feed(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 10)
+    made = {"orderservice": "cast(id as string)", "transaction_timestamp": "'2025-01-05 10:00:00'"}
+    columns = [f"cast({made.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in SERVICE_TXNS_SCHEMA]
+    spark.range(200).selectExpr(columns).write.parquet(f"{tmp_path}/service_txns.parquet")
+    shuffles = _partitioned_by(detector.channel_payment_anomalies(spark, str(tmp_path)), capsys)
+    # The second one has a row for the channel and one for the payment method.
+    assert [", 20)" in s or ", 40)" in s for s in shuffles] == [True, True]
