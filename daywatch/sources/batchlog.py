@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 BATCH = "batch"
 # Version of the folder layout below; state written under another layout is
@@ -75,9 +75,12 @@ class BatchLog:
         return f"{self.root}/layout-{LAYOUT}"
 
     def _last(self) -> tuple[int, object, int]:
-        commits = _read(self.spark, f"{self.home}/_commits")
-        if commits is None:
-            return 0, None, 0
+        try:
+            commits = self.spark.read.schema(StructType([*COMMIT_SCHEMA, StructField(BATCH, IntegerType())])).parquet(f"{self.home}/_commits")
+        except AnalysisException as err:
+            if _missing(err):
+                return 0, None, 0
+            raise
         row = commits.orderBy(F.col(BATCH).desc()).select(BATCH, "high_water", "base").limit(1).collect()
         if not row:
             return 0, None, 0
@@ -138,6 +141,10 @@ class BatchLog:
             out = out.unionByName(p)
         return out
 
+    def _in_one_folder(self, upto: int) -> bool:
+        """Whether a snapshot or the first batch holds the whole state, so that no row of it was replaced."""
+        return upto == max(self.base(), 1)
+
     def current(self, table: str, touched: str, keys: list[str], upto: int) -> DataFrame | None:
         """Rows of ``table`` from the latest committed batch that touched each key.
 
@@ -145,6 +152,8 @@ class BatchLog:
         no rows), so a key whose rows all disappeared shows as empty.
         """
         rows = self.batches(table, upto)
+        if rows is not None and self._in_one_folder(upto):
+            return rows.drop(BATCH)
         marks = self.batches(touched, upto)
         if rows is None or marks is None:
             return None
@@ -158,6 +167,8 @@ class BatchLog:
         rows = self.batches(table, upto)
         if rows is None:
             return None
+        if self._in_one_folder(upto):
+            return rows.drop(BATCH)
         w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
         return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH)
 
@@ -166,8 +177,8 @@ def due_for_snapshot(log: BatchLog, every: int | None) -> bool:
     """True when ``every`` batches have been committed since the base snapshot."""
     if not every:
         return False
-    last, _ = log.last_commit()
-    return last - log.base() >= every
+    last, _, base = log._last()
+    return last - base >= every
 
 
 def semi_join_null_safe(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:

@@ -160,3 +160,15 @@ def test_curated_load_keeps_days_it_does_not_cover(spark, small, tmp_path):
     stored = spark.read.parquet(f"{out}/transactions")
     assert stored.count() == n + 3
     assert stored.where(F.col("transaction_date") == F.lit(dt.date(1999, 1, 1))).count() == 3
+
+
+def test_a_snapshot_is_read_without_a_shuffle(spark, tmp_path, capsys):
+    # made-up transaction revisions arriving in two batches
+    t0, root = dt.datetime(2025, 1, 1), str(tmp_path / "snapshot")
+    for n in (1, 2):
+        rows = [(1, n, t0 + dt.timedelta(days=n)), (n + 1, 1, t0 + dt.timedelta(days=n))]
+        jobs.merge_once(spark.createDataFrame(rows, "txn_id long, revision int, ingested_at timestamp"), root, snapshot_every=2)
+    state = jobs.stored_state(spark, root)
+    assert {(r["txn_id"], r["revision"]) for r in state.collect()} == {(1, 2), (2, 1), (3, 1)}
+    state.explain()
+    assert "Exchange" not in capsys.readouterr().out
