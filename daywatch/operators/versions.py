@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywatch.operators.scoring import DATE
+from daywatch.runtime import brought_together
 
 
-def latest_versions(txns: DataFrame, key: str = "txn_id", version: str = "revision") -> DataFrame:
+def latest_versions(txns: DataFrame, key: str = "txn_id", version: str = "revision", rows: int | None = None) -> DataFrame:
     """One row per transaction: its highest revision.  Rows equal in key and
     revision are identical copies, so redeliveries collapse to one.  The shuffle
-    is on the transaction id, which is close to unique and cannot be skewed."""
+    is on the transaction id, which is close to unique and cannot be skewed.
+    ``rows`` is the number of rows, where it is known."""
     w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    return txns.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return brought_together(txns, key, rows=rows).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def redeliveries(txns: DataFrame) -> DataFrame:

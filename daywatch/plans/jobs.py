@@ -304,11 +304,11 @@ def merge_once(
     log = BatchLog(spark, root)
     last, high_water = log.last_commit()
     new = _next_rows(raw, high_water, until)
-    bound = new.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    bound, rows = new.agg(F.unix_micros(F.max("ingested_at")), F.count("*")).first()
     if bound is None:
         return False
     batch = last + 1
-    incoming = versions.latest_versions(new, key, version)
+    incoming = versions.latest_versions(new, key, version, rows=rows)
     stored = log.latest_row("state", [key], last)
     if stored is not None:
         old = stored.select(F.col(key).alias("_k"), F.col(version).alias("_v"))

@@ -185,6 +185,13 @@ def _partitioned_by(df, capsys):
     return [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
 
 
+def test_tasks_of_latest_versions_do_not_grow_with_the_table(spark, monkeypatch, capsys):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 10)
+    txns = spark.range(200).selectExpr("id as txn_id", "1 as revision")
+    shuffles = _partitioned_by(versions.latest_versions(txns), capsys)
+    assert len(shuffles) == 1 and ", 20)" in shuffles[0]
+
+
 def test_tasks_of_channel_and_payment_counts_do_not_grow_with_the_feed(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(runtime, "TASK_ROWS", 10)
     made = {"orderservice": "cast(id as string)", "transaction_timestamp": "'2025-01-05 10:00:00'"}
