@@ -25,7 +25,7 @@ def redeliveries(txns: DataFrame) -> DataFrame:
     One shuffle of three columns brings the copies together; the grouping and the
     window both use it.
     """
-    together = txns.select("txn_id", "revision", "ingested_at").repartition("txn_id", "revision")
+    together = brought_together(txns.select("txn_id", "revision", "ingested_at"), "txn_id", "revision")
     per_day = together.groupBy("txn_id", "revision", F.to_date("ingested_at").alias("ingested_date")).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("ingested_at").alias("_first")
     )

@@ -192,6 +192,13 @@ def test_tasks_of_latest_versions_do_not_grow_with_the_table(spark, monkeypatch,
     assert len(shuffles) == 1 and ", 20)" in shuffles[0]
 
 
+def test_tasks_of_redeliveries_do_not_grow_with_the_table(spark, monkeypatch, capsys):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 10)
+    txns = spark.range(200).selectExpr("id as txn_id", "1 as revision", "timestamp'2025-01-01' as ingested_at")
+    by_key = [s for s in _partitioned_by(versions.redeliveries(txns), capsys) if "txn_id" in s]
+    assert len(by_key) == 1 and ", 20)" in by_key[0]
+
+
 def test_tasks_of_channel_and_payment_counts_do_not_grow_with_the_feed(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(runtime, "TASK_ROWS", 10)
     made = {"orderservice": "cast(id as string)", "transaction_timestamp": "'2025-01-05 10:00:00'"}
