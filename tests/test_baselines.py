@@ -194,7 +194,7 @@ def test_tasks_of_latest_versions_do_not_grow_with_the_table(spark, monkeypatch,
 
 def test_tasks_of_redeliveries_do_not_grow_with_the_table(spark, monkeypatch, capsys):
     monkeypatch.setattr(runtime, "TASK_ROWS", 10)
-    txns = spark.range(200).selectExpr("id as txn_id", "1 as revision", "timestamp'2025-01-01' as ingested_at")
+    txns = spark.range(200).selectExpr("id as txn_id", "id % 3 as revision", "timestamp'2025-01-01' as ingested_at")
     by_key = [s for s in _partitioned_by(versions.redeliveries(txns), capsys) if "txn_id" in s]
     assert len(by_key) == 1 and ", 20)" in by_key[0]
 
