@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daywatch.llm import bpe, decontaminate, domain_score, language, lines, near_duplicates, passages, quality
+from daywatch.llm import bpe, decontaminate, domain_score, language, lines, near_duplicates, passages, quality, queries
 from daywatch.llm.links import connected_groups
 
 WORDS = [a + b for a in "bcdfghklmnprst" for b in ("a", "e", "io", "un", "ash")]
@@ -229,6 +229,32 @@ def test_transducer_equals_merging():
         assert list(memoryview(machine.encode(piece.encode())).cast("I")) == peer.encode_ordinary(piece)
 
 
+def test_small_tables_give_the_same_tokens(monkeypatch):
+    ranks, chance = bpe.read_ranks(bpe.rank_file()), random.Random(5)
+    pieces = ["".join(chance.choices("aetino rshl", k=40)).encode() for _ in range(50)]
+    whole = [bpe.Transducer(ranks).encode(piece) for piece in pieces]
+    monkeypatch.setattr(bpe, "MAX_PAIRS", 3)
+    small = bpe.Transducer(ranks)
+    assert [small.encode(piece) for piece in pieces] == whole
+    assert sum(map(len, small.states.values())) <= 3 + 1
+
+
+def test_token_digests_encode_each_text_once(spark, sf001, capsys):
+    queries.document_tokens(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("packed(text") == plan.count("ArrowEvalPython") == 1
+
+
+def test_kept_tokens_stand_beside_their_text(docs):
+    coded = docs.select(bpe.encode("text").alias("tokens"), bpe.decode(bpe.encode("text"), keep=True).alias("both"), F.coalesce("text", F.lit("")).alias("text"))
+    assert coded.where("both.tokens <=> tokens and both.text <=> text").count() == docs.count() > 0
+
+
+def test_unknown_ids_are_refused():
+    with pytest.raises((IndexError, ValueError)):
+        bpe.decode_tokens((1 << 20).to_bytes(4, "little"), bpe._vocabulary(bpe.rank_file()))
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     found = language.identify_languages(docs.where("doc_id % 4 = 0").withColumn("score", docs.n_chars), language.fit_languages(docs.where("doc_id % 4 != 0")))
